@@ -1,7 +1,7 @@
 """ISO-8601 UTC text, timestamps and epoch microseconds as Spark columns.
 
 Nothing here reads the session time zone: parsing builds the instant from its
-fields with ``make_date``/``unix_date`` and integer arithmetic, and formatting
+fields with integer arithmetic, and formatting
 splits epoch microseconds into a DATE and a time of day, so results are the same
 in every session zone.
 """
@@ -25,20 +25,51 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def _parts(text: Column) -> dict[str, Column]:
-    pieces = F.split(text, "[-Tt:.Zz]", -1)
+    """The numeric fields of a time text in the accepted layout, else nulls.
+
+    Every step is total (``try_`` forms), because Spark may evaluate shared
+    sub-expressions before the surrounding condition; text outside the layout
+    never reaches a cast, which keeps failed casts (slow) off the common path.
+    """
+    in_layout = F.when(text.rlike(ISO_UTC_PATTERN), text)
+    pieces = F.split(in_layout, "[-Tt:.Zz]", -1)
     has_fraction = F.size(pieces) == 8
-    fraction = F.when(has_fraction, pieces[6]).otherwise(F.lit(""))
+    fraction = F.when(has_fraction, F.try_element_at(pieces, F.lit(7))).otherwise(F.lit(""))
+
+    def field(i: int) -> Column:
+        return F.try_element_at(pieces, F.lit(i)).try_cast("int")
+
     return {
-        "year": pieces[0].cast("int"),
-        "month": pieces[1].cast("int"),
-        "day": pieces[2].cast("int"),
-        "hour": pieces[3].cast("int"),
-        "minute": pieces[4].cast("int"),
-        "second": pieces[5].cast("int"),
-        "micros": F.rpad(fraction, 6, "0").cast("long"),
+        "year": field(1),
+        "month": field(2),
+        "day": field(3),
+        "hour": field(4),
+        "minute": field(5),
+        "second": field(6),
+        "micros": F.rpad(F.coalesce(fraction, F.lit("")), 6, "0").try_cast("long"),
     }
 
 
+def _quotient(a: Column, b: int) -> Column:
+    """Floor of ``a / b`` for small integers (exact in DOUBLE)."""
+    return F.floor(a / F.lit(b)).cast("long")
+
+
+def days_from_civil(year: Column, month: Column, day: Column) -> Column:
+    """Days since 1970-01-01 of a proleptic Gregorian date, in integer arithmetic.
+
+    The usual era/day-of-era computation with March as the first month, so the
+    leap day is the last day of the shifted year.
+    """
+    y = year.cast("long") - F.when(month <= 2, 1).otherwise(0)
+    era = _quotient(y, 400)
+    year_of_era = y - era * 400
+    shifted_month = F.pmod(month.cast("long") + 9, F.lit(12))
+    day_of_year = _quotient(153 * shifted_month + 2, 5) + day.cast("long") - 1
+    day_of_era = year_of_era * 365 + _quotient(year_of_era, 4) - _quotient(year_of_era, 100) + day_of_year
+    return era * 146097 + day_of_era - 719468
+
+
 def is_iso_utc_text(text: Column) -> Column:
     """True when ``text`` has the accepted ISO-8601 UTC layout (fields not range-checked)."""
     return text.rlike(ISO_UTC_PATTERN)
@@ -75,7 +106,7 @@ def iso_to_usecs(text: Column) -> Column:
     """
     p = _parts(text)
     valid = is_iso_utc_text(text) & iso_fields_exist(text)
-    day_number = F.unix_date(F.make_date(p["year"], p["month"], p["day"])).cast("long")
+    day_number = days_from_civil(p["year"], p["month"], p["day"])
     micros = (
         day_number * MICROS_PER_DAY
         + p["hour"].cast("long") * MICROS_PER_HOUR
@@ -86,12 +117,14 @@ def iso_to_usecs(text: Column) -> Column:
     return F.when(valid, micros)
 
 
-def iso_reject_reason(text: Column) -> Column:
-    """``bad_format`` or ``bad_date`` for a time text that is not accepted, else null."""
-    return (
-        F.when(~is_iso_utc_text(text), F.lit("bad_format"))
-        .when(~iso_fields_exist(text), F.lit("bad_date"))
-    )
+def iso_reject_reason(text: Column, usecs: Column | None = None) -> Column:
+    """``bad_format`` or ``bad_date`` for a time text that is not accepted, else null.
+
+    Pass the already computed ``iso_to_usecs(text)`` column as ``usecs`` to avoid
+    deriving the fields twice.
+    """
+    usecs = iso_to_usecs(text) if usecs is None else usecs
+    return F.when(~is_iso_utc_text(text), F.lit("bad_format")).when(usecs.isNull(), F.lit("bad_date"))
 
 
 def timestamp_to_usecs(ts: Column) -> Column:
@@ -113,10 +146,12 @@ def usecs_to_iso(usecs: Column) -> Column:
     """Epoch microseconds as ``YYYY-MM-DDTHH:MM:SS.ffffffZ`` in UTC, six fraction digits.
 
     Integer arithmetic only, so values before 1970 and far-future values are exact.
+    ``usecs`` is referenced several times, so pass a column (or a column computed
+    in an earlier projection), not a large expression.
     """
-    usecs = usecs.cast("long")
-    time_of_day = F.pmod(usecs, F.lit(MICROS_PER_DAY))
-    day_number = _exact_quotient(usecs - time_of_day, MICROS_PER_DAY)
+    exact = usecs.cast("decimal(20,0)")
+    time_of_day = F.pmod(usecs.cast("long"), F.lit(MICROS_PER_DAY))
+    day_number = _exact_quotient(exact - time_of_day, MICROS_PER_DAY)
     date = F.date_add(F.lit("1970-01-01").cast("date"), day_number.cast("int"))
     second_of_day = _exact_quotient(time_of_day - F.pmod(time_of_day, F.lit(MICROS_PER_SECOND)), MICROS_PER_SECOND)
     return F.when(usecs.isNotNull(), F.format_string(
@@ -132,8 +167,3 @@ def usecs_to_iso(usecs: Column) -> Column:
 def timestamp_to_iso(ts: Column) -> Column:
     """A TIMESTAMP as ISO-8601 UTC text with six fraction digits."""
     return usecs_to_iso(timestamp_to_usecs(ts))
-
-
-def canonical_iso(text: Column) -> Column:
-    """The accepted time text rewritten as zero-padded ``YYYY-MM-DDTHH:MM:SS.ffffffZ``."""
-    return usecs_to_iso(iso_to_usecs(text))

@@ -45,8 +45,8 @@ def strict_object(value: Column | str, fields: list[str]) -> Column:
     null when the key holds JSON ``null``.
     """
     value = F.col(value) if isinstance(value, str) else value
-    members = ", ".join(f"`{name}`: variant" for name in fields)
-    schema = f"array<struct<{members}, `{_SENTINEL_KEY}`: int>>"
+    members = [f"`{name}`: variant" for name in fields] + [f"`{_SENTINEL_KEY}`: int"]
+    schema = f"array<struct<{', '.join(members)}>>"
     wrapped = F.from_json(F.concat(F.lit("["), value, F.lit(_SENTINEL_JSON)), schema, _STRICT_OPTIONS)
     is_one_object = (
         (F.size(wrapped) == 2)

@@ -44,7 +44,7 @@ def time_messages(topic: DataFrame) -> DataFrame:
     """
     fields = time_field(topic)
     return fields.withColumn("usecs", clock.iso_to_usecs(F.col("time"))).withColumn(
-        "reason", F.coalesce(F.col("reason"), clock.iso_reject_reason(F.col("time")))
+        "reason", F.coalesce(F.col("reason"), clock.iso_reject_reason(F.col("time"), F.col("usecs")))
     )
 
 

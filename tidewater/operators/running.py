@@ -27,6 +27,11 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_WIDTH = 1 << 20
 
 
+def _block_of(order: str, block_width: int):
+    """Block number of an order value: monotone in the value, so blocks are contiguous ranges."""
+    return F.floor(F.col(order).cast("double") / F.lit(float(block_width))).cast("long")
+
+
 def running_sum(
     df: DataFrame,
     value: str,
@@ -46,8 +51,7 @@ def running_sum(
     """
     keys = list(keys)
     order = list(order)
-    block_of = F.floor(F.col(order[0]).cast("double") / F.lit(float(block_width))).cast("long")
-    blocked = df.withColumn("_block", block_of)
+    blocked = df.withColumn("_block", _block_of(order[0], block_width))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order, *( [drop_copies_of] if drop_copies_of else []))
     if drop_copies_of:
         blocked = blocked.withColumn(
@@ -72,7 +76,14 @@ def running_sum(
     )
 
 
-def running_max_before(df: DataFrame, value: str, order: Sequence[str], out: str, keys: Sequence[str] = ()) -> DataFrame:
+def running_max_before(
+    df: DataFrame,
+    value: str,
+    order: Sequence[str],
+    out: str,
+    keys: Sequence[str] = (),
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> DataFrame:
     """Add ``out``: the largest ``value`` among earlier rows of the same key, null for the first.
 
     Used per topic partition, whose rows are spread over many offsets; the
@@ -80,8 +91,7 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[str], out: str
     """
     keys = list(keys)
     order = list(order)
-    block_of = F.floor(F.col(order[0]).cast("double") / F.lit(float(DEFAULT_BLOCK_WIDTH))).cast("long")
-    blocked = df.withColumn("_block", block_of)
+    blocked = df.withColumn("_block", _block_of(order[0], block_width))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_max", F.max(value).over(in_block))
     block_max = local.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
@@ -94,3 +104,36 @@ def running_max_before(df: DataFrame, value: str, order: Sequence[str], out: str
         .withColumn(out, F.greatest(F.col("_prior_max"), F.col("_local_max")))
         .drop("_block", "_local_max", "_prior_max")
     )
+
+
+def previous_in_order(
+    df: DataFrame,
+    value: str,
+    order: Sequence[str],
+    out: str,
+    keys: Sequence[str] = (),
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the row just before in ``order`` within the same key, null for the first.
+
+    The blocked form of ``lag``: inside a block the window's ``lag`` answers;
+    the first row of a block takes the last value of the nearest earlier
+    non-empty block, from a table with one row per block.
+    """
+    keys = list(keys)
+    order = list(order)
+    blocked = df.withColumn("_block", _block_of(order[0], block_width))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    local = blocked.withColumn("_local_prev", F.lag(value).over(in_block)).withColumn(
+        "_first_in_block", F.row_number().over(in_block) == 1
+    )
+    last_of_block = local.groupBy(*keys, "_block").agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_block_last")
+    )
+    by_block = (Window.partitionBy(*keys) if keys else Window).orderBy("_block")
+    carried = last_of_block.select(*keys, "_block", F.lag("_block_last").over(by_block).alias("_carried"))
+    return (
+        local.join(carried, [*keys, "_block"])
+        .withColumn(out, F.when(F.col("_first_in_block"), F.col("_carried")).otherwise(F.col("_local_prev")))
+        .drop("_block", "_local_prev", "_first_in_block", "_carried")
+    )

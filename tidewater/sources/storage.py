@@ -6,6 +6,7 @@ globbing and small marker files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,9 +33,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the SparkContext's."""
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the SparkContext's.
+
+    Only a local-mode session without one gets a fresh folder of its own.
+    """
     sc = spark.sparkContext
-    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        root = sc.getCheckpointDir()
+    return root
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:

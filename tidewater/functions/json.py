@@ -16,7 +16,7 @@ told apart (string ``"12"`` versus number ``12``, JSON null versus a missing key
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Key of the sentinel object appended after the value; it starts with NUL so no
@@ -135,3 +135,71 @@ def json_integer(field: Column) -> Column:
         t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
         F.try_variant_get(field, "$", "bigint"),
     )
+
+
+# JSON white space, a string with no escapes or control characters, and an
+# integer without leading zeros: the pieces of the plain messages producers write.
+_WS = "[ \\t\\n\\r]*"
+_PLAIN_STRING = '("[^"\\\\\\x00-\\x1F]*")'
+_PLAIN_INTEGER = "(-?(?:0|[1-9][0-9]*))"
+_NUMBER = "-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_FLAT_VALUE = f'(?:"[^"\\\\\\x00-\\x1F]*"|{_NUMBER}|true|false|null)'
+_FLAT_MEMBER = f'"[^"\\\\\\x00-\\x1F]*"{_WS}:{_WS}{_FLAT_VALUE}'
+
+# A JSON object whose members are all plain strings, numbers, booleans or nulls.
+FLAT_OBJECT_PATTERN = f"^{_WS}\\{{{_WS}(?:{_FLAT_MEMBER}(?:{_WS},{_WS}{_FLAT_MEMBER})*)?{_WS}\\}}{_WS}\\z"
+
+
+def plain_string_pattern(key: str) -> str:
+    """Regex for exactly ``{"key": "<string without escapes>"}``; group 1 is the string with its quotes."""
+    return f'^{_WS}\\{{{_WS}"{key}"{_WS}:{_WS}{_PLAIN_STRING}{_WS}\\}}{_WS}\\z'
+
+
+def plain_integer_pattern(key: str) -> str:
+    """Regex for exactly ``{"key": <integer>}``; group 1 is the integer text."""
+    return f"^{_WS}\\{{{_WS}\"{key}\"{_WS}:{_WS}{_PLAIN_INTEGER}{_WS}\\}}{_WS}\\z"
+
+
+def with_field(df: DataFrame, value: str, key: str, prefix: str) -> DataFrame:
+    """Add columns describing the field ``key`` of a JSON-object message in ``value``.
+
+    * ``{prefix}_fast``: the string when ``value`` is exactly ``{"key": "<plain string>"}``;
+    * ``{prefix}_msg``: otherwise, :func:`strict_object` of ``value`` (null for fast rows);
+    * ``{prefix}_type``: ``schema_of_variant`` of the field on the slow path.
+
+    Each is its own projection, so the full JSON parse only runs for messages the
+    regular expression does not settle. The fast path is exact: such a value is a
+    strict JSON object whose field decodes to the text between the quotes.
+    """
+    quoted = F.regexp_extract(F.col(value), plain_string_pattern(key), 1)
+    fast = F.when(quoted != "", F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+    out = df.withColumn(f"{prefix}_fast", fast)
+    out = out.withColumn(
+        f"{prefix}_msg", F.when(F.col(f"{prefix}_fast").isNull(), strict_object(F.col(value), [key]))
+    )
+    return out.withColumn(f"{prefix}_type", F.schema_of_variant(F.col(f"{prefix}_msg")[key]))
+
+
+def kind_of_type(type_name: Column) -> Column:
+    """JSON type name from a ``schema_of_variant`` string (null stays null)."""
+    t = type_name
+    return (
+        F.when(t == "STRING", "string")
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), "number")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t == "VOID", "null")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t.isNotNull(), "other")
+    )
+
+
+def text_of_typed(field: Column, type_name: Column) -> Column:
+    """:func:`text_of` for a field whose ``schema_of_variant`` is already known."""
+    kind = kind_of_type(type_name)
+    return (
+        F.when(kind == "string", F.try_variant_get(field, "$", "string"))
+        .when(kind.isin("number", "boolean"), field.cast("string"))
+        .when(kind == "null", F.lit("null"))
+        .when(kind.isin("object", "array"), F.lit(""))
+    )

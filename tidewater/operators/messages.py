@@ -4,6 +4,10 @@ Each function takes a topic DataFrame and returns it with decoded columns and a
 ``reason`` column that is null for an accepted record and names the first
 rejection rule that applies otherwise. All of it is narrow (no shuffle) and runs
 in the JVM.
+
+Messages in the plain form producers write (``{"name": "..."}`` with no escapes)
+are settled by one regular expression; only the rest go through the strict JSON
+parse of :func:`tidewater.functions.json.strict_object`.
 """
 
 from __future__ import annotations
@@ -12,15 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import clock, text
-from tidewater.functions.json import integral_number, json_integer, json_kind, number_form, string_value, strict_object, text_of
+from tidewater.functions.json import (
+    integral_number,
+    json_integer,
+    kind_of_type,
+    number_form,
+    plain_integer_pattern,
+    string_value,
+    strict_object,
+    text_of_typed,
+    with_field,
+)
 
-
-def _field_reason(value_col: str, message_col: str, field: str) -> F.Column:
-    return (
-        F.when(F.col(value_col).isNull(), F.lit("null_value"))
-        .when(F.col(message_col).isNull(), F.lit("bad_json"))
-        .when(F.col(message_col)[field].isNull(), F.lit("missing_field"))
-    )
+_HELPERS = ["_f_fast", "_f_msg", "_f_type"]
 
 
 def time_field(topic: DataFrame) -> DataFrame:
@@ -29,10 +37,17 @@ def time_field(topic: DataFrame) -> DataFrame:
     Reasons, first that applies: ``null_value``, ``bad_json``, ``missing_field``,
     ``not_string`` (JSON null, a number or any other non-string).
     """
-    parsed = topic.withColumn("_message", strict_object("value", ["time"]))
-    with_time = parsed.withColumn("time", string_value(F.col("_message")["time"]))
-    reason = _field_reason("value", "_message", "time").when(F.col("time").isNull(), F.lit("not_string"))
-    return with_time.withColumn("reason", reason).drop("_message")
+    df = with_field(topic, "value", "time", "_f")
+    slow_time = F.when(F.col("_f_type") == "STRING", F.try_variant_get(F.col("_f_msg")["time"], "$", "string"))
+    df = df.withColumn("time", F.coalesce(F.col("_f_fast"), slow_time))
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(F.col("_f_fast").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("_f_msg").isNull(), F.lit("bad_json"))
+        .when(F.col("_f_msg")["time"].isNull(), F.lit("missing_field"))
+        .when(F.col("time").isNull(), F.lit("not_string"))
+    )
+    return df.withColumn("reason", reason).drop(*_HELPERS)
 
 
 def time_messages(topic: DataFrame) -> DataFrame:
@@ -49,10 +64,15 @@ def time_messages(topic: DataFrame) -> DataFrame:
 
 
 def name_field(topic: DataFrame) -> DataFrame:
-    """Add ``kind`` (JSON type of ``name``) and ``name_text`` (its text as a JSON tree gives it)."""
-    parsed = topic.withColumn("_message", strict_object("value", ["name"]))
-    field = F.col("_message")["name"]
-    return parsed.withColumn("kind", json_kind(field)).withColumn("name_text", text_of(field)).drop("_message")
+    """Add ``kind`` (JSON type of ``name``) and ``name_text`` (its text as a JSON tree gives it).
+
+    Both are null when the record is not a strict JSON object or has no ``name`` key.
+    """
+    df = with_field(topic, "value", "name", "_f")
+    kind = F.when(F.col("_f_fast").isNotNull(), F.lit("string")).otherwise(kind_of_type(F.col("_f_type")))
+    name_text = F.coalesce(F.col("_f_fast"), text_of_typed(F.col("_f_msg")["name"], F.col("_f_type")))
+    df = df.withColumn("kind", kind).withColumn("name_text", name_text)
+    return df.withColumn("_is_object", F.col("_f_fast").isNotNull() | F.col("_f_msg").isNotNull()).drop(*_HELPERS)
 
 
 def name_messages(topic: DataFrame) -> DataFrame:
@@ -62,29 +82,17 @@ def name_messages(topic: DataFrame) -> DataFrame:
     ``blank_name`` (a string of U+0020 spaces only). Any other JSON type of
     ``name`` is accepted and read as text.
     """
-    parsed = topic.withColumn("_message", strict_object("value", ["name"]))
-    field = F.col("_message")["name"]
-    staged = (
-        parsed.withColumn("kind", json_kind(field))
-        .withColumn("name_text", text_of(field))
-        .withColumn(
-            "reason",
-            F.when(F.col("value").isNull(), F.lit("null_value"))
-            .when(F.col("_message").isNull(), F.lit("bad_json"))
-            .when(field.isNull(), F.lit("missing_field")),
-        )
-        .drop("_message")
-    )
-    staged = staged.withColumn(
-        "reason",
-        F.when(F.col("reason").isNull() & (F.col("kind") == "string") & text.is_blank_name(F.col("name_text")), F.lit("blank_name"))
-        .otherwise(F.col("reason")),
+    fields = name_field(topic)
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.col("_is_object"), F.lit("bad_json"))
+        .when(F.col("kind").isNull(), F.lit("missing_field"))
+        .when((F.col("kind") == "string") & text.is_blank_name(F.col("name_text")), F.lit("blank_name"))
     )
-    first = text.first_token_upper(F.col("name_text"))
+    staged = fields.withColumn("reason", reason).drop("_is_object")
     accepted = F.col("reason").isNull()
-    return staged.withColumn("firstname", F.when(accepted, first)).withColumn(
-        "length", F.when(accepted, text.utf16_length(F.col("firstname")))
-    )
+    staged = staged.withColumn("firstname", F.when(accepted, text.first_token_upper(F.col("name_text"))))
+    return staged.withColumn("length", text.utf16_length(F.col("firstname")))
 
 
 def usecs_messages(topic: DataFrame) -> DataFrame:
@@ -93,25 +101,55 @@ def usecs_messages(topic: DataFrame) -> DataFrame:
     ``form`` is one of ``null_value``, ``bad_json``, ``missing``, ``integer``,
     ``float``, ``string``, ``null`` and ``other``.
     """
-    parsed = topic.withColumn("_message", strict_object("value", ["usecs"]))
-    field = F.col("_message")["usecs"]
-    kind = json_kind(field)
+    pattern = plain_integer_pattern("usecs")
+    value = F.col("value")
+    digits = F.regexp_extract(value, pattern, 1)
+    df = topic.withColumn("_f_fast", F.when(digits != "", digits))
+    df = df.withColumn("_f_msg", F.when(F.col("_f_fast").isNull(), strict_object(value, ["usecs"])))
+    field = F.col("_f_msg")["usecs"]
+    df = df.withColumn("_f_type", F.schema_of_variant(field))
+    kind = kind_of_type(F.col("_f_type"))
     form = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_message").isNull(), F.lit("bad_json"))
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(F.col("_f_fast").isNotNull(), F.lit("integer"))
+        .when(F.col("_f_msg").isNull(), F.lit("bad_json"))
         .when(field.isNull(), F.lit("missing"))
         .when(kind == "number", number_form(field))
         .when(kind.isin("string", "null"), kind)
         .otherwise(F.lit("other"))
     )
-    return parsed.withColumn("usecs", integral_number(field)).withColumn("form", form).drop("_message")
+    usecs = F.when(F.col("_f_fast").isNotNull(), F.col("_f_fast").try_cast("long")).otherwise(integral_number(field))
+    return df.withColumn("usecs", usecs).withColumn("form", form).drop(*_HELPERS)
+
+
+# The first-name job's compact output, {"firstname":"...","totalchars":n}.
+_FIRSTNAME_PLAIN = (
+    r'\A\{"firstname":"([^"\\\x00-\x1F]*)","totalchars":(-?(?:0|[1-9][0-9]*))\}\z'
+)
 
 
 def firstname_messages(topic: DataFrame) -> DataFrame:
     """Add ``firstname`` (a JSON string, else null) and ``totalchars`` (a JSON integer, else null)."""
-    parsed = topic.withColumn("_message", strict_object("value", ["firstname", "totalchars"]))
+    value = F.col("value")
+    plain = value.rlike(_FIRSTNAME_PLAIN)
+    df = topic.withColumn(
+        "_f_fast",
+        F.when(
+            plain,
+            F.struct(
+                F.regexp_extract(value, _FIRSTNAME_PLAIN, 1).alias("firstname"),
+                F.regexp_extract(value, _FIRSTNAME_PLAIN, 2).try_cast("long").alias("totalchars"),
+            ),
+        ),
+    )
+    df = df.withColumn("_f_msg", F.when(F.col("_f_fast").isNull(), strict_object(value, ["firstname", "totalchars"])))
     return (
-        parsed.withColumn("firstname", string_value(F.col("_message")["firstname"]))
-        .withColumn("totalchars", json_integer(F.col("_message")["totalchars"]))
-        .drop("_message")
+        df.withColumn("firstname", F.coalesce(F.col("_f_fast.firstname"), string_value(F.col("_f_msg")["firstname"])))
+        .withColumn(
+            "totalchars",
+            F.when(F.col("_f_fast").isNotNull(), F.col("_f_fast.totalchars")).otherwise(
+                json_integer(F.col("_f_msg")["totalchars"])
+            ),
+        )
+        .drop("_f_fast", "_f_msg")
     )

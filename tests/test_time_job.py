@@ -66,8 +66,12 @@ def test_demo_flow_round_trip(spark, odd):
 
 def test_canonical_is_fixed_point(spark, odd):
     canon = time_queries.canonical_time_text(spark, odd)
-    parsed = canon.withColumn("u", clock.iso_to_usecs(F.col("canonical")))
+    parsed = canon.withColumn("u", clock.iso_to_usecs(F.col("canonical"))).withColumn(
+        "u0", clock.iso_to_usecs(F.col("original"))
+    )
     again = parsed.withColumn("twice", clock.usecs_to_iso(F.col("u")))
-    assert again.where(F.col("canonical") != F.col("twice")).count() == 0
-    original = canon.withColumn("u", clock.iso_to_usecs(F.col("original")))
-    assert parsed.join(original.select("seq", F.col("u").alias("u0")), "seq").where(F.col("u") != F.col("u0")).count() == 0
+    rows = again.select("original", "canonical", "changed", "u", "u0", "twice").collect()
+    assert rows
+    for r in rows:
+        assert r["twice"] == r["canonical"] and r["u"] == r["u0"]
+        assert r["changed"] == (r["canonical"] != r["original"])

@@ -1,9 +1,16 @@
 """ISO-8601 UTC text, timestamps and epoch microseconds as Spark columns.
 
-Nothing here reads the session time zone: parsing builds the instant from its
-fields with integer arithmetic, and formatting
-splits epoch microseconds into a DATE and a time of day, so results are the same
-in every session zone.
+Nothing here reads the session time zone: the date of a time text becomes a DATE
+(``try_to_date`` then ``unix_date``, both zone-free), the time of day is integer
+arithmetic, and formatting splits epoch microseconds into a DATE and a time of
+day, so results are the same in every session zone.
+
+Two rules shape the expressions. Every sub-expression is total (``try_`` forms,
+no casts of unchecked text), because Spark may evaluate shared sub-expressions
+before the condition that guards them. And each function refers to its input
+only a few times, because nesting these functions (or letting the optimizer
+inline one into a pushed-down filter) copies the input expression at every
+reference.
 """
 
 from __future__ import annotations
@@ -15,7 +22,7 @@ from pyspark.sql import functions as F
 # one or two digits; an optional fraction of 1 to 6 digits; a final Z. T and Z in
 # either case.
 ISO_UTC_PATTERN = (
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?[Zz]$"
+    r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?[Zz]\z"
 )
 
 MICROS_PER_SECOND = 1_000_000
@@ -24,106 +31,40 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def _parts(text: Column) -> dict[str, Column]:
-    """The numeric fields of a time text in the accepted layout, else nulls.
-
-    Every step is total (``try_`` forms), because Spark may evaluate shared
-    sub-expressions before the surrounding condition; text outside the layout
-    never reaches a cast, which keeps failed casts (slow) off the common path.
-    """
-    in_layout = F.when(text.rlike(ISO_UTC_PATTERN), text)
-    pieces = F.split(in_layout, "[-Tt:.Zz]", -1)
-    has_fraction = F.size(pieces) == 8
-    fraction = F.when(has_fraction, F.try_element_at(pieces, F.lit(7))).otherwise(F.lit(""))
-
-    def field(i: int) -> Column:
-        return F.try_element_at(pieces, F.lit(i)).try_cast("int")
-
-    return {
-        "year": field(1),
-        "month": field(2),
-        "day": field(3),
-        "hour": field(4),
-        "minute": field(5),
-        "second": field(6),
-        "micros": F.rpad(F.coalesce(fraction, F.lit("")), 6, "0").try_cast("long"),
-    }
-
-
-def _quotient(a: Column, b: int) -> Column:
-    """Floor of ``a / b`` for small integers (exact in DOUBLE)."""
-    return F.floor(a / F.lit(b)).cast("long")
-
-
-def days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a proleptic Gregorian date, in integer arithmetic.
-
-    The usual era/day-of-era computation with March as the first month, so the
-    leap day is the last day of the shifted year.
-    """
-    y = year.cast("long") - F.when(month <= 2, 1).otherwise(0)
-    era = _quotient(y, 400)
-    year_of_era = y - era * 400
-    shifted_month = F.pmod(month.cast("long") + 9, F.lit(12))
-    day_of_year = _quotient(153 * shifted_month + 2, 5) + day.cast("long") - 1
-    day_of_era = year_of_era * 365 + _quotient(year_of_era, 4) - _quotient(year_of_era, 100) + day_of_year
-    return era * 146097 + day_of_era - 719468
-
-
 def is_iso_utc_text(text: Column) -> Column:
     """True when ``text`` has the accepted ISO-8601 UTC layout (fields not range-checked)."""
     return text.rlike(ISO_UTC_PATTERN)
 
 
-def _days_in_month(year: Column, month: Column) -> Column:
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month.isin(1, 3, 5, 7, 8, 10, 12), 31)
-        .when(month.isin(4, 6, 9, 11), 30)
-        .when(month == 2, F.when(leap, 29).otherwise(28))
-    )
-
-
-def iso_fields_exist(text: Column) -> Column:
-    """For text in the accepted layout: whether its date and time of day exist."""
-    p = _parts(text)
-    return (
-        (p["year"] >= 1)
-        & p["month"].between(1, 12)
-        & (p["day"] >= 1)
-        & (p["day"] <= _days_in_month(p["year"], p["month"]))
-        & (p["hour"] < 24)
-        & (p["minute"] < 60)
-        & (p["second"] < 60)
-    )
-
-
 def iso_to_usecs(text: Column) -> Column:
     """Epoch microseconds of an ISO-8601 UTC text, or null when the text is not accepted.
 
     A missing fraction is read as zero and a short one is right-padded, so
-    ``...09.4Z`` is 400000 microseconds past the second.
+    ``...09.4Z`` is 400000 microseconds past the second. The date must exist
+    (no February 30, no month 13) and the time must be below 24:00:00.
     """
-    p = _parts(text)
-    valid = is_iso_utc_text(text) & iso_fields_exist(text)
-    day_number = days_from_civil(p["year"], p["month"], p["day"])
+    halves = F.split(F.when(is_iso_utc_text(text), text), "[Tt]", 2)
+    day_number = F.unix_date(F.try_to_date(F.try_element_at(halves, F.lit(1)), "yyyy-M-d"))
+    clock = F.split(F.try_element_at(halves, F.lit(2)), "[:.Zz]", -1)
+    hour = F.try_element_at(clock, F.lit(1)).try_cast("long")
+    minute = F.try_element_at(clock, F.lit(2)).try_cast("long")
+    second = F.try_element_at(clock, F.lit(3)).try_cast("long")
+    fraction = F.when(F.size(clock) == 5, F.try_element_at(clock, F.lit(4))).otherwise(F.lit(""))
     micros = (
-        day_number * MICROS_PER_DAY
-        + p["hour"].cast("long") * MICROS_PER_HOUR
-        + p["minute"].cast("long") * MICROS_PER_MINUTE
-        + p["second"].cast("long") * MICROS_PER_SECOND
-        + p["micros"]
+        day_number.cast("long") * MICROS_PER_DAY
+        + hour * MICROS_PER_HOUR
+        + minute * MICROS_PER_MINUTE
+        + second * MICROS_PER_SECOND
+        + F.rpad(fraction, 6, "0").try_cast("long")
     )
-    return F.when(valid, micros)
+    return F.when((hour < 24) & (minute < 60) & (second < 60), micros)
 
 
-def iso_reject_reason(text: Column, usecs: Column | None = None) -> Column:
+def iso_reject_reason(text: Column, usecs: Column) -> Column:
     """``bad_format`` or ``bad_date`` for a time text that is not accepted, else null.
 
-    Pass the already computed ``iso_to_usecs(text)`` column as ``usecs`` to avoid
-    deriving the fields twice.
+    ``usecs`` is the column holding ``iso_to_usecs(text)``.
     """
-    usecs = iso_to_usecs(text) if usecs is None else usecs
     return F.when(~is_iso_utc_text(text), F.lit("bad_format")).when(usecs.isNull(), F.lit("bad_date"))
 
 
@@ -137,31 +78,36 @@ def usecs_to_timestamp(usecs: Column) -> Column:
     return F.timestamp_micros(usecs)
 
 
-def _exact_quotient(multiple: Column, divisor: int) -> Column:
-    """``multiple / divisor`` for an exact multiple, without a trip through DOUBLE."""
-    return (multiple.cast("decimal(20,0)") / F.lit(divisor).cast("decimal(20,0)")).cast("long")
+def _floor_quotient(value: Column, divisor: int) -> Column:
+    """Floor of ``value / divisor`` for ``0 <= value < 2**53`` (exact in DOUBLE)."""
+    return F.floor(value / F.lit(float(divisor))).cast("long")
 
 
 def usecs_to_iso(usecs: Column) -> Column:
     """Epoch microseconds as ``YYYY-MM-DDTHH:MM:SS.ffffffZ`` in UTC, six fraction digits.
 
-    Integer arithmetic only, so values before 1970 and far-future values are exact.
-    ``usecs`` is referenced several times, so pass a column (or a column computed
-    in an earlier projection), not a large expression.
+    Exact before 1970 and far into the future: the day number is an exact decimal
+    quotient, and the time-of-day parts are quotients of values below 2**53.
     """
-    exact = usecs.cast("decimal(20,0)")
     time_of_day = F.pmod(usecs.cast("long"), F.lit(MICROS_PER_DAY))
-    day_number = _exact_quotient(exact - time_of_day, MICROS_PER_DAY)
+    day_number = ((usecs.cast("decimal(20,0)") - time_of_day) / F.lit(MICROS_PER_DAY)).cast("long")
     date = F.date_add(F.lit("1970-01-01").cast("date"), day_number.cast("int"))
-    second_of_day = _exact_quotient(time_of_day - F.pmod(time_of_day, F.lit(MICROS_PER_SECOND)), MICROS_PER_SECOND)
-    return F.when(usecs.isNotNull(), F.format_string(
-        "%sT%02d:%02d:%02d.%06dZ",
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
         date.cast("string"),
-        _exact_quotient(second_of_day - F.pmod(second_of_day, F.lit(3600)), 3600),
-        _exact_quotient(F.pmod(second_of_day, F.lit(3600)) - F.pmod(second_of_day, F.lit(60)), 60),
-        F.pmod(second_of_day, F.lit(60)),
-        F.pmod(time_of_day, F.lit(MICROS_PER_SECOND)),
-    ))
+        F.lit("T"),
+        two(_floor_quotient(time_of_day, MICROS_PER_HOUR)),
+        F.lit(":"),
+        two(F.pmod(_floor_quotient(time_of_day, MICROS_PER_MINUTE), F.lit(60))),
+        F.lit(":"),
+        two(F.pmod(_floor_quotient(time_of_day, MICROS_PER_SECOND), F.lit(60))),
+        F.lit("."),
+        F.lpad(F.pmod(time_of_day, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0"),
+        F.lit("Z"),
+    )
 
 
 def timestamp_to_iso(ts: Column) -> Column:

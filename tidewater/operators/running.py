@@ -11,10 +11,13 @@ fixed width:
 3. a small table of block sums gets an exclusive running sum per key;
 4. that block offset is joined back on ``(key, block)`` and added.
 
-Only steps 2 and 4 move row data, both hash-partitioned by ``(key, block)``, so a
-hot key is spread over as many tasks as it has blocks. The block table holds one
-row per non-empty block; its only window has one partition per key, with at most
-one row per block.
+Only step 2 moves row data, hash-partitioned by ``(key, block)``, so a hot key
+is spread over as many tasks as it has blocks. The block sums are aggregated on
+top of the step-2 window without another shuffle, and the join back uses
+null-safe equality so no filter is inferred on one side only: both uses of the
+windowed rows then share one exchange, and the input is read and parsed once.
+The block table holds one row per non-empty block; its window has one partition
+per key, with at most one row per block.
 """
 
 from __future__ import annotations
@@ -24,6 +27,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
+def _join_on_block(local: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-block values back to the rows on ``(keys, _block)`` with null-safe equality."""
+    renamed = per_block
+    for k in [*keys, "_block"]:
+        renamed = renamed.withColumnRenamed(k, f"_pb_{k}")
+    cond = [local[k].eqNullSafe(renamed[f"_pb_{k}"]) for k in [*keys, "_block"]]
+    return local.join(renamed, cond).drop(*[f"_pb_{k}" for k in [*keys, "_block"]])
+
 DEFAULT_BLOCK_WIDTH = 1 << 20
 
 
@@ -62,7 +74,7 @@ def running_sum(
         "_local",
         F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    block_sums = local.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
+    block_sums = local.groupBy(*keys, "_block").agg(F.max_by("_local", F.struct(*order)).alias("_block_sum"))
     before_block = (Window.partitionBy(*keys) if keys else Window).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -70,7 +82,7 @@ def running_sum(
         *keys, "_block", F.coalesce(F.sum("_block_sum").over(before_block), F.lit(0)).alias("_offset")
     )
     return (
-        local.join(offsets, [*keys, "_block"])
+        _join_on_block(local, offsets, keys)
         .withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_block", "_local", "_offset")
     )
@@ -94,13 +106,15 @@ def running_max_before(
     blocked = df.withColumn("_block", _block_of(order[0], block_width))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_max", F.max(value).over(in_block))
-    block_max = local.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
+    block_max = local.groupBy(*keys, "_block").agg(
+        F.greatest(F.max("_local_max"), F.max_by(F.col(value), F.struct(*order))).alias("_block_max")
+    )
     earlier_blocks = (Window.partitionBy(*keys) if keys else Window).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = block_max.select(*keys, "_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
     return (
-        local.join(offsets, [*keys, "_block"])
+        _join_on_block(local, offsets, keys)
         .withColumn(out, F.greatest(F.col("_prior_max"), F.col("_local_max")))
         .drop("_block", "_local_max", "_prior_max")
     )
@@ -133,7 +147,7 @@ def previous_in_order(
     by_block = (Window.partitionBy(*keys) if keys else Window).orderBy("_block")
     carried = last_of_block.select(*keys, "_block", F.lag("_block_last").over(by_block).alias("_carried"))
     return (
-        local.join(carried, [*keys, "_block"])
+        _join_on_block(local, carried, keys)
         .withColumn(out, F.when(F.col("_first_in_block"), F.col("_carried")).otherwise(F.col("_local_prev")))
         .drop("_block", "_local_prev", "_first_in_block", "_carried")
     )

@@ -15,15 +15,24 @@ def _topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return topics.read_topic(spark, topics.table_path(tables_dir, name))
 
 
+def _decoded_usecs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = messages.usecs_messages(_topic(spark, tables_dir, "usecs_topic"))
+    return decoded.select("seq", "msg_partition", "msg_offset", "usecs")
+
+
 def read_usecs_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the usecs topic from its earliest record; undecodable records keep a null ``usecs``."""
-    decoded = messages.usecs_messages(_topic(spark, tables_dir, "usecs_topic"))
-    return topics.one_per_seq(decoded.select("seq", "msg_partition", "msg_offset", "usecs"))
+    return topics.one_per_seq(_decoded_usecs(spark, tables_dir))
+
+
+def _usecs_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a decoded ``usecs``, one per seq."""
+    return topics.one_per_seq_where(_decoded_usecs(spark, tables_dir), F.col("usecs").isNotNull())
 
 
 def usecs_to_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded usecs results rendered back as ISO-8601 UTC text."""
-    decoded = read_usecs_results(spark, tables_dir).where(F.col("usecs").isNotNull())
+    decoded = _usecs_values(spark, tables_dir)
     return decoded.select("seq", "usecs", clock.usecs_to_iso(F.col("usecs")).alias("iso"))
 
 
@@ -36,7 +45,7 @@ def usecs_value_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usecs_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded results per UTC day of their usecs value."""
-    decoded = read_usecs_results(spark, tables_dir).where(F.col("usecs").isNotNull())
+    decoded = _usecs_values(spark, tables_dir)
     day = F.to_date(F.substring(clock.usecs_to_iso(F.col("usecs")), 1, 10))
     return decoded.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("results"))
 
@@ -49,9 +58,10 @@ def read_firstname_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _decodable_with_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable first-name results with ``prev_total``, ``run_start`` and ``run_no`` per partition."""
-    decoded = read_firstname_results(spark, tables_dir).where(
-        F.col("firstname").isNotNull() & F.col("totalchars").isNotNull()
+    decoded = messages.firstname_messages(_topic(spark, tables_dir, "firstname_topic")).select(
+        "seq", "msg_partition", "msg_offset", "firstname", "totalchars"
     )
+    decoded = topics.one_per_seq_where(decoded, F.col("firstname").isNotNull() & F.col("totalchars").isNotNull())
     with_prev = previous_in_order(decoded, "totalchars", ["msg_offset"], "prev_total", keys=["msg_partition"])
     starts = with_prev.withColumn(
         "run_start", (F.col("prev_total").isNull() | (F.col("totalchars") < F.col("prev_total"))).cast("long")

@@ -31,12 +31,12 @@ def _time_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _accepted(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Accepted time records, one per seq: ``seq``, ``usecs`` and the given topic columns.
 
-    Copies are dropped before rejected records are filtered out: a filter placed
-    above the per-seq aggregate stays there, so the JSON is parsed once per row.
+    Copies are dropped and rejected records filtered in one aggregate, so the
+    JSON is parsed once per row.
     """
     classified = messages.time_messages(_time_topic(spark, tables_dir))
-    one = topics.one_per_seq(classified.select("seq", "usecs", "reason", *columns))
-    return one.where(F.col("reason").isNull()).drop("reason")
+    narrow = classified.select("seq", "usecs", "reason", *columns)
+    return topics.one_per_seq_where(narrow, F.col("reason").isNull(), drop=("reason",))
 
 
 def parse_time_field(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,10 +48,8 @@ def parse_time_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 def iso_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time texts as UTC instants; null where the text is not in the accepted form."""
     fields = messages.time_field(_time_topic(spark, tables_dir))
-    one = topics.one_per_seq(
-        fields.select("seq", clock.usecs_to_timestamp(clock.iso_to_usecs(F.col("time"))).alias("ts"), "reason")
-    )
-    return one.where(F.col("reason").isNull()).drop("reason")
+    narrow = fields.select("seq", clock.usecs_to_timestamp(clock.iso_to_usecs(F.col("time"))).alias("ts"), "reason")
+    return topics.one_per_seq_where(narrow, F.col("reason").isNull(), drop=("reason",))
 
 
 def timestamp_to_usecs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def canonical_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_report(classified: DataFrame) -> DataFrame:
     """Per rejection reason: distinct records and the smallest seq, from classified records."""
-    per_record = classified.where(F.col("reason").isNotNull()).select("reason", "seq").distinct()
+    per_record = topics.one_per_seq_where(classified.select("reason", "seq"), F.col("reason").isNotNull())
     return per_record.groupBy("reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq")
     )

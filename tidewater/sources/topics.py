@@ -92,12 +92,29 @@ def read_text_lines_stream(spark: SparkSession, path: str, max_files_per_trigger
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``. Rows with equal ``seq`` are exact copies, so any one will do.
+    """Keep one row per ``seq``.
+
+    Rows with equal ``seq`` are exact copies, and every column derived from a row
+    is deterministic, so copies stay identical after any projection and plain
+    ``distinct`` removes them: a hash aggregate on all columns with map-side
+    combine, where ``dropDuplicates(["seq"])`` would keep ``first`` of each
+    string column and be planned as a sort-based aggregate. Call it after
+    narrowing to the output columns so the one shuffle carries few bytes.
+    """
+    return df.distinct()
+
+
+def one_per_seq_where(df: DataFrame, keep: Column, drop: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`one_per_seq`, keeping only rows where ``keep`` holds.
 
-    One hash shuffle on ``seq``; call it after narrowing to the output columns so
-    the shuffle carries as few bytes as possible.
+    The condition becomes an aggregated flag, so the optimizer cannot push the
+    filter below the de-duplicating aggregate into the expressions that produce
+    its columns (which would evaluate the message parse twice). Columns in
+    ``drop`` (such as the ``reason`` the condition reads) are left out.
     """
-    return df.dropDuplicates(["seq"])
+    columns = [c for c in df.columns if c not in drop]
+    flagged = df.select(*columns, keep.cast("int").alias("_keep"))
+    return flagged.groupBy(*columns).agg(F.max("_keep").alias("_keep")).where(F.col("_keep") == 1).drop("_keep")
 
 
 def from_time(topic: DataFrame, start: Column) -> DataFrame:

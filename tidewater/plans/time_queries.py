@@ -17,6 +17,9 @@ from tidewater.operators.running import previous_in_order, running_max_before
 from tidewater.plans import time_job
 from tidewater.sources import sinks, storage, topics
 
+# Record create times as epoch microseconds, one row per record.
+TIMESTAMP_TO_USECS_SQL = "SELECT DISTINCT seq, epoch_us(msg_ts) AS usecs FROM time_topic"
+
 LATE_AFTER_US = 60_000_000
 SILENCE_OVER_US = 600_000_000
 LATENCY_QUANTILES = (0.5, 0.9, 0.99)

@@ -12,6 +12,23 @@ from tidewater.operators.running import previous_in_order
 from tidewater.sources import storage, topics
 
 TOPIC_TABLES = ("time_topic", "name_topic", "usecs_topic", "firstname_topic")
+
+# Ranges of absent offsets between each partition's smallest and largest offset.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT msg_partition, msg_offset FROM name_topic),
+l AS (SELECT msg_partition, msg_offset,
+             lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS prev FROM o)
+SELECT msg_partition, prev + 1 AS gap_start, msg_offset - 1 AS gap_end, msg_offset - prev - 1 AS missing
+FROM l WHERE msg_offset - prev > 1
+"""
+
+# Records whose non-null value equals the value of the record just before them in their partition.
+RETRY_DUPLICATES_SQL = """
+WITH r AS (SELECT DISTINCT seq, msg_partition, msg_offset, value FROM name_topic),
+l AS (SELECT *, lag(value) OVER w AS prev_value, lag(seq) OVER w AS prev_seq
+      FROM r WINDOW w AS (PARTITION BY msg_partition ORDER BY msg_offset, seq))
+SELECT seq, msg_partition, msg_offset, prev_seq FROM l WHERE value IS NOT NULL AND value = prev_value
+"""
 DEFAULT_START = _dt.datetime(2026, 3, 16, tzinfo=_dt.timezone.utc)
 
 
@@ -29,7 +46,7 @@ def read_topic_from_offsets(spark: SparkSession, tables_dir: str, start: _dt.dat
     topic = _topic(spark, tables_dir, "time_topic")
     epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
     start_ts = F.timestamp_micros(F.lit((start - epoch) // _dt.timedelta(microseconds=1)))
-    return topics.one_per_seq(topics.from_time(topic, start_ts))
+    return topics.one_per_seq(topics.from_time(topic, start_ts)).select(*topics.TOPIC_COLUMNS)
 
 
 def topic_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,22 @@ SELECT word, count(*)::BIGINT AS count FROM (
 ) GROUP BY word
 """
 
+# Word counts per landed file.
+WORD_COUNT_BY_FILE_SQL = r"""
+SELECT file_path, word, count(*)::BIGINT AS count FROM (
+  SELECT file_path, unnest(regexp_extract_all(lower(text), '[A-Za-z0-9_]+')) AS word FROM text_lines
+  UNION ALL
+  SELECT file_path, '' FROM text_lines
+  WHERE text = '' OR regexp_matches(lower(text), '^[^A-Za-z0-9_]+[A-Za-z0-9_]')
+) GROUP BY file_path, word
+"""
+
+# The 100 most frequent words, ties by word.
+TOP_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, word, count
+FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100
+"""
+
 # Every line measured in UTF-16 code units, code points and UTF-8 bytes.
 LINE_LENGTHS_SQL = r"""
 SELECT line_id,

@@ -1,3 +1,5 @@
+import json
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def test_retry_duplicates(spark, odd):
     assert sorted(got) == sorted(expected)
 
 
+def _reject(name):
+    raise ValueError(name)
+
+
+def _is_object(value):
+    try:
+        return isinstance(json.loads(value, parse_constant=_reject), dict)
+    except ValueError:
+        return False
+
+
 def test_landing_audit(spark, odd):
     got = {r["topic"]: r for r in topic_queries.topic_landing_audit(spark, odd).collect()}
     for name in topic_queries.TOPIC_TABLES:
@@ -59,6 +72,9 @@ def test_landing_audit(spark, odd):
         assert row["rows"] == len(raw) and row["records"] == raw["seq"].nunique()
         assert row["copies"] == len(raw) - raw["seq"].nunique()
         assert row["seq_conflicts"] == 0
+        records = raw.drop_duplicates("seq")
+        assert row["tombstones"] == records["value"].isna().sum()
+        assert row["not_json"] == sum(1 for v in records["value"] if v is not None and not _is_object(v))
 
 
 def test_read_from_offsets(spark, odd):

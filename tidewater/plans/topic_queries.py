@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import strict_object
+from tidewater.functions.json import FLAT_OBJECT_PATTERN, strict_object
 from tidewater.operators.running import previous_in_order
 from tidewater.sources import storage, topics
 
@@ -112,13 +112,27 @@ def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_audit(topic: DataFrame, name: str) -> DataFrame:
-    """One audit row for a topic: rows, records, copies, tombstones, non-JSON values and seq conflicts."""
-    row = F.struct(*[F.col(c) for c in topics.TOPIC_COLUMNS])
-    per_seq = topic.groupBy("seq").agg(
+    """One audit row for a topic: rows, records, copies, tombstones, non-JSON values and seq conflicts.
+
+    Rows of one seq conflict when they differ in any column; two independent
+    hashes of the whole row (96 bits together) stand for the row, so the per-seq
+    aggregate keeps fixed-width buffers and stays a hash aggregate.
+    """
+    columns = [F.col(c) for c in topics.TOPIC_COLUMNS]
+    hashed = topic.select(
+        "seq",
+        "value",
+        F.xxhash64(*columns).alias("_h1"),
+        F.hash(*columns).alias("_h2"),
+    )
+    not_object = F.col("value").isNotNull() & ~F.col("value").rlike(FLAT_OBJECT_PATTERN) & strict_object(
+        "value", []
+    ).isNull()
+    per_seq = hashed.groupBy("seq").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col("value").isNull().cast("int")).alias("tombstone"),
-        F.max((F.col("value").isNotNull() & strict_object("value", []).isNull()).cast("int")).alias("not_json"),
-        (F.min(row) != F.max(row)).cast("int").alias("conflict"),
+        F.max(not_object.cast("int")).alias("not_json"),
+        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).cast("int").alias("conflict"),
     )
     return per_seq.agg(
         F.lit(name).alias("topic"),

@@ -21,6 +21,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.sources import storage
@@ -113,3 +114,24 @@ def read_state(spark: SparkSession, sink_dir: str, before: int | None = None) ->
 def print_console(df: DataFrame, rows: int = 20) -> None:
     """Console sink: print the first rows of a result."""
     df.show(rows, truncate=False)
+
+
+def publish_to_kafka(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str | None = None):
+    """Publish the ``value`` column of ``df`` to a Kafka topic, with no key.
+
+    A batch DataFrame is written once; a streaming one starts a query (which
+    needs ``checkpoint_dir``). Needs the Kafka connector on the classpath. Kafka
+    delivery is at least once: consumers should drop repeated ``seq`` values,
+    which is what the topic readers in this package do.
+    """
+    messages = df.select(F.col("value").cast("string").alias("value"))
+    if df.isStreaming:
+        return (
+            messages.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .option("checkpointLocation", checkpoint_dir)
+            .start()
+        )
+    messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
+    return None

@@ -61,17 +61,7 @@ def json_kind(field: Column) -> Column:
 
     Null when the field itself is SQL null (key absent or record not an object).
     """
-    t = F.schema_of_variant(field)
-    return (
-        F.when(field.isNull(), F.lit(None).cast("string"))
-        .when(t == "STRING", "string")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"), "number")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .otherwise("other")
-    )
+    return kind_of_type(F.schema_of_variant(field))
 
 
 def number_form(field: Column) -> Column:
@@ -94,13 +84,7 @@ def text_of(field: Column) -> Column:
     A string as decoded; a number or boolean as its JSON text; JSON null as
     ``"null"``; an object or array as ``""``; SQL null when the field is absent.
     """
-    kind = json_kind(field)
-    return (
-        F.when(kind == "string", F.try_variant_get(field, "$", "string"))
-        .when(kind.isin("number", "boolean"), field.cast("string"))
-        .when(kind == "null", F.lit("null"))
-        .when(kind.isin("object", "array"), F.lit(""))
-    )
+    return text_of_typed(field, F.schema_of_variant(field))
 
 
 def integral_number(field: Column) -> Column:

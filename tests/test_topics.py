@@ -119,6 +119,9 @@ def test_usecs_decoding(spark, odd):
     forms = result_queries.usecs_value_forms(spark, odd).toPandas()
     assert forms["records"].sum() == _topic(spark, odd, "usecs_topic")["seq"].nunique()
     iso = result_queries.usecs_to_iso(spark, odd).toPandas()
+    per_day = iso["iso"].str[:10].value_counts().to_dict()
+    daily = {str(r["day"]): r["results"] for r in result_queries.usecs_daily_counts(spark, odd).collect()}
+    assert daily == per_day
     for u, text in zip(iso["usecs"][:500], iso["iso"][:500]):
         ts = pd.Timestamp(u, unit="us")
         assert text == ts.strftime("%Y-%m-%dT%H:%M:%S.%fZ")

@@ -110,6 +110,13 @@ def usecs_to_iso(usecs: Column) -> Column:
     )
 
 
+def usecs_to_date(usecs: Column) -> Column:
+    """The UTC calendar date of epoch microseconds, as a DATE."""
+    time_of_day = F.pmod(usecs.cast("long"), F.lit(MICROS_PER_DAY))
+    day_number = ((usecs.cast("decimal(20,0)") - time_of_day) / F.lit(MICROS_PER_DAY)).cast("long")
+    return F.date_add(F.lit("1970-01-01").cast("date"), day_number.cast("int"))
+
+
 def timestamp_to_iso(ts: Column) -> Column:
     """A TIMESTAMP as ISO-8601 UTC text with six fraction digits."""
     return usecs_to_iso(timestamp_to_usecs(ts))

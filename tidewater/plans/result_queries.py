@@ -46,7 +46,7 @@ def usecs_value_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usecs_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded results per UTC day of their usecs value."""
     decoded = _usecs_values(spark, tables_dir)
-    day = F.to_date(F.substring(clock.usecs_to_iso(F.col("usecs")), 1, 10))
+    day = clock.usecs_to_date(F.col("usecs"))
     return decoded.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("results"))
 
 

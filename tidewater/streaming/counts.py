@@ -32,9 +32,8 @@ def minute_counts(batch: DataFrame) -> DataFrame:
     can be read back from its output; rejected records are kept as quarantine rows.
     """
     classified = topics.one_per_seq(messages.time_messages(batch).select("seq", "usecs", "reason"))
-    minute = clock.usecs_to_timestamp(
-        F.col("usecs") - F.pmod(F.col("usecs"), F.lit(clock.MICROS_PER_MINUTE))
-    )
+    # A one-minute tumbling event-time window over the payload time.
+    minute = F.window(clock.usecs_to_timestamp(F.col("usecs")), "1 minute").start
     counted = (
         classified.where(F.col("reason").isNull())
         .groupBy(minute.alias("minute"))

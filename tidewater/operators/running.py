@@ -53,9 +53,14 @@ def running_sum(
     block_width: int = DEFAULT_BLOCK_WIDTH,
     start: int = 0,
     drop_copies_of: str | None = None,
+    start_by_key: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``start`` plus the running sum of ``value`` per ``keys`` in ``order``.
 
+    ``start_by_key`` (the ``keys`` columns and ``_start``) adds a per-key starting
+    total, such as the totals carried from an earlier batch; it is joined to the
+    small block table, never to the rows.
+
     ``order`` lists columns whose first entry is numeric and cut into blocks of
     ``block_width`` order units; the rest break ties. With ``drop_copies_of``
     (a column such as ``seq`` whose equal values mark exact copies), only one row
@@ -81,6 +86,10 @@ def running_sum(
     offsets = block_sums.select(
         *keys, "_block", F.coalesce(F.sum("_block_sum").over(before_block), F.lit(0)).alias("_offset")
     )
+    if start_by_key is not None:
+        offsets = offsets.join(start_by_key, keys, "left").select(
+            *keys, "_block", (F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).alias("_offset")
+        )
     return (
         _join_on_block(local, offsets, keys)
         .withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long"))

@@ -40,10 +40,13 @@ def run_batch(
     spark = batch.sparkSession
     previous = sinks.read_state(spark, sink_dir, before=batch_id)
     state = dict(initial_state) if previous is None else previous[1]
-    attempt = sinks.committed_batches(spark, sink_dir).get(batch_id)
+    committed = sinks.committed_batches(spark, sink_dir)
+    attempt = committed.get(batch_id)
     if attempt is None:
         fresh = batch if state.get("hwm") is None else batch.where(F.col("seq") > F.lit(state["hwm"]))
-        attempt = sinks.write_batch(transform(fresh, state), sink_dir, batch_id)
+        # The transform may read the previous batch's committed output (e.g. carried state rows).
+        context = dict(state, previous_attempt=committed.get(previous[0]) if previous else None)
+        attempt = sinks.write_batch(transform(fresh, context), sink_dir, batch_id)
         if console_rows and published_schema is not None:
             sinks.print_console(sinks.read_batch_status(spark, attempt, sinks.PUBLISHED, published_schema), console_rows)
     stored = sinks.read_state(spark, sink_dir, before=batch_id + 1)

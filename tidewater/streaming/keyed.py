@@ -1,20 +1,26 @@
 """Per-first-name running totals as a stream, with keyed state that survives restarts.
 
-``applyInPandasWithState`` keeps one ``(total, last_seq)`` per first name in
+Two forms. :func:`start_keyed_total_stream` runs each micro-batch through the
+blocked running sum keyed by first name and carries one total per first name
+from batch to batch in a state table committed with the batch's output, so a
+first name holding a large share of the records is spread over its seq blocks
+and no task sees all of its rows. :func:`start_keyed_total_stream_in_state_store`
+is the same computation as a custom stateful operator,
+``applyInPandasWithState``, which keeps one ``(total, last_seq)`` per first name in
 Spark's checkpointed state store and never expires it. Within a micro-batch a
 key's rows may arrive unordered and in several chunks; they are gathered,
 sorted by ``seq`` and summed, so totals follow ``seq`` order. A record whose
 ``seq`` is at or below the key's ``last_seq`` is a redelivered copy and is
 skipped. Output goes to Spark's file sink, which commits each micro-batch once.
 
-A hot first name sends its rows of one micro-batch to one Python worker; the
-micro-batch size (``max_files_per_trigger``) bounds that group.
+There a hot first name sends its rows of one micro-batch to one Python worker,
+so that form requires a bounded micro-batch (``max_files_per_trigger``).
 """
 
 from __future__ import annotations
 
 import sys
-
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,8 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pyspark.sql import functions as F
+
 from tidewater.operators import messages
-from tidewater.sources import topics
+from tidewater.operators.running import DEFAULT_BLOCK_WIDTH, running_sum
+from tidewater.sources import sinks, topics
+from tidewater.streaming.batches import run_batch
 
 # Functions here run in Python workers; ship them by value so workers need not
 # have this package installed.
@@ -64,15 +74,18 @@ def keyed_totals(names: DataFrame) -> DataFrame:
     )
 
 
-def start_keyed_total_stream(
+def start_keyed_total_stream_in_state_store(
     spark: SparkSession,
     source_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 16,
     available_now: bool = True,
 ):
-    """Start the per-first-name running total over a folder of landed name-topic files."""
+    """Start the per-first-name total over landed name-topic files with Spark's state store.
+
+    Output goes to Spark's file sink; read it with :func:`keyed_totals_written`.
+    """
     stream = keyed_totals(topics.read_topic_stream(spark, source_dir, max_files_per_trigger))
     writer = (
         stream.writeStream.format("parquet")
@@ -87,3 +100,92 @@ def start_keyed_total_stream(
 def keyed_totals_written(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The committed output of a keyed-total stream (read through the file sink's log)."""
     return spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir)
+
+
+SINK_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("firstname", StringType()),
+        StructField("name_total", LongType()),
+        StructField("reason", StringType()),
+    ]
+)
+STATE = "state"
+
+
+def keyed_batch(batch: DataFrame, previous_attempt: str | None, sink_dir: str,
+                block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """One micro-batch of per-first-name totals, with the per-name state it leaves.
+
+    Rows with status ``published`` are the results, ``quarantined`` the rejected
+    records, and ``state`` one row per first name seen so far with its total.
+    The classified batch is staged once in the sink folder, since three outputs
+    read it.
+    """
+    spark = batch.sparkSession
+    stage = f"{sink_dir}/_stage/{uuid.uuid4().hex[:12]}"
+    classified = messages.name_messages(batch).select(
+        "seq", "firstname", "length", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    )
+    classified.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    previous = (
+        sinks.read_batch_status(spark, previous_attempt, STATE, SINK_SCHEMA)
+        if previous_attempt
+        else spark.createDataFrame([], SINK_SCHEMA)
+    ).select("firstname", F.col("name_total").alias("_start"))
+    accepted = staged.where(F.col("reason").isNull()).select("seq", "firstname", "length")
+    rows = running_sum(
+        accepted, "length", ["seq"], "name_total", keys=["firstname"], block_width=block_width,
+        drop_copies_of="seq", start_by_key=previous,
+    )
+    published = rows.select(
+        "seq", "firstname", "name_total", F.lit(None).cast("string").alias("reason"), F.lit(sinks.PUBLISHED).alias("status")
+    )
+    batch_totals = rows.groupBy("firstname").agg(F.max("name_total").alias("name_total"))
+    state = (
+        batch_totals.unionByName(previous.select("firstname", F.col("_start").alias("name_total")))
+        .groupBy("firstname")
+        .agg(F.max("name_total").alias("name_total"))
+        .select(F.lit(None).cast("long").alias("seq"), "firstname", "name_total",
+                F.lit(None).cast("string").alias("reason"), F.lit(STATE).alias("status"))
+    )
+    rejected = topics.one_per_seq(staged.where(F.col("reason").isNotNull()).select("seq", "reason")).select(
+        "seq", F.lit(None).cast("string").alias("firstname"), F.lit(None).cast("long").alias("name_total"), "reason",
+        F.lit(sinks.QUARANTINED).alias("status"),
+    )
+    return published.unionByName(state).unionByName(rejected)
+
+
+def start_keyed_total_stream(
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+    available_now: bool = True,
+):
+    """Start the per-first-name running total over a folder of landed name-topic files.
+
+    Each micro-batch is committed once under its batch id together with the
+    per-name totals it leaves; the next batch starts from those totals, so a
+    restart or a retried batch neither resets nor doubles a total.
+    """
+    stream = topics.read_topic_stream(spark, source_dir, max_files_per_trigger)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        run_batch(
+            batch, batch_id, sink_dir,
+            lambda df, context: keyed_batch(df, context.get("previous_attempt"), sink_dir, block_width),
+            {"hwm": None},
+        )
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def keyed_totals_published(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Results of :func:`start_keyed_total_stream`: ``seq``, ``firstname``, ``name_total``."""
+    return sinks.read_status(spark, sink_dir, sinks.PUBLISHED, SINK_SCHEMA).select("seq", "firstname", "name_total")

@@ -45,13 +45,18 @@ def committed_batches(spark: SparkSession, sink_dir: str) -> dict[int, str]:
 
 def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> str:
     """Write ``df`` (with a ``status`` column) as batch ``batch_id`` unless already committed."""
+    return write_batch_once(df, sink_dir, batch_id)[0]
+
+
+def write_batch_once(df: DataFrame, sink_dir: str, batch_id: int) -> tuple[str, bool]:
+    """Like :func:`write_batch`; also says whether this call did the write."""
     spark = df.sparkSession
     done = committed_batches(spark, sink_dir).get(batch_id)
     if done:
-        return done
+        return done, False
     path = f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
     df.write.partitionBy("status").parquet(path)
-    return path
+    return path, True
 
 
 def read_status(spark: SparkSession, sink_dir: str, status: str, schema: StructType) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,22 @@ from tidewater.sources import sinks
 Transform = Callable[[DataFrame, dict], DataFrame]
 
 
+def _summary_columns(columns: list[str]) -> list:
+    stats = [F.max("seq").alias("hwm")]
+    if "totalchars" in columns:
+        stats.append(F.max("totalchars").alias("total"))
+    return stats
+
+
+def _next_state(state: dict, summary: dict) -> dict:
+    new_state = dict(state)
+    if summary.get("hwm") is not None:
+        new_state["hwm"] = max(summary["hwm"], state["hwm"]) if state.get("hwm") is not None else summary["hwm"]
+    if summary.get("total") is not None:
+        new_state["total"] = max(summary["total"], state.get("total") or 0)
+    return new_state
+
+
 def run_batch(
     batch: DataFrame,
     batch_id: int,
@@ -42,25 +58,26 @@ def run_batch(
     state = dict(initial_state) if previous is None else previous[1]
     committed = sinks.committed_batches(spark, sink_dir)
     attempt = committed.get(batch_id)
+    observed = None
     if attempt is None:
         fresh = batch if state.get("hwm") is None else batch.where(F.col("seq") > F.lit(state["hwm"]))
         # The transform may read the previous batch's committed output (e.g. carried state rows).
         context = dict(state, previous_attempt=committed.get(previous[0]) if previous else None)
-        attempt = sinks.write_batch(transform(fresh, context), sink_dir, batch_id)
+        out = transform(fresh, context)
+        # The state this batch leaves is observed while it is written: no second pass.
+        observation = Observation(f"batch-{batch_id}")
+        out = out.observe(observation, *_summary_columns(out.columns))
+        attempt, wrote = sinks.write_batch_once(out, sink_dir, batch_id)
+        if wrote:
+            observed = observation.get
         if console_rows and published_schema is not None:
             sinks.print_console(sinks.read_batch_status(spark, attempt, sinks.PUBLISHED, published_schema), console_rows)
     stored = sinks.read_state(spark, sink_dir, before=batch_id + 1)
     if stored is not None and stored[0] == batch_id:
         return stored[1]
-    written = spark.read.parquet(attempt)
-    summary = written.agg(
-        F.max("seq").alias("hwm"),
-        *([F.max("totalchars").alias("total")] if "totalchars" in written.columns else []),
-    ).first()
-    new_state = dict(state)
-    if summary["hwm"] is not None:
-        new_state["hwm"] = max(summary["hwm"], state.get("hwm") if state.get("hwm") is not None else summary["hwm"])
-    if "totalchars" in written.columns and summary["total"] is not None:
-        new_state["total"] = max(summary["total"], state.get("total", 0))
+    if observed is None:
+        written = spark.read.parquet(attempt)
+        observed = written.agg(*_summary_columns(written.columns)).first().asDict()
+    new_state = _next_state(state, observed)
     sinks.write_state(spark, sink_dir, batch_id, new_state)
     return new_state

@@ -93,3 +93,54 @@ def test_name_kinds(spark, odd):
         assert got[seq][0] == kind, value
         if text is not None:
             assert got[seq][1] == text, value
+
+
+def _load_typed(value):
+    """Parse strictly, tagging numbers with their token kind (integer or float) and text."""
+    try:
+        obj = json.loads(value, parse_constant=_reject, parse_int=lambda s: ("integer", s),
+                         parse_float=lambda s: ("float", s))
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def usecs_form_and_value(value):
+    if value is None:
+        return "null_value", None
+    obj = _load_typed(value)
+    if obj is None:
+        return "bad_json", None
+    if "usecs" not in obj:
+        return "missing", None
+    v = obj["usecs"]
+    if isinstance(v, tuple):
+        from decimal import Decimal
+        number = Decimal(v[1])
+        integral = number == number.to_integral_value() and -(2**63) <= number < 2**63
+        return v[0], int(number) if integral else None
+    if isinstance(v, str):
+        return "string", None
+    if v is None:
+        return "null", None
+    return "other", None
+
+
+def test_usecs_forms(spark, odd):
+    values = _values(spark, odd, "usecs_topic")
+    decoded = messages.usecs_messages(topics.read_topic(spark, topics.table_path(odd, "usecs_topic")))
+    got = {r["seq"]: (r["form"], r["usecs"]) for r in decoded.select("seq", "form", "usecs").collect()}
+    for seq, value in values.items():
+        assert got[seq] == usecs_form_and_value(value), value
+
+
+def test_firstname_results(spark, odd):
+    values = _values(spark, odd, "firstname_topic")
+    decoded = messages.firstname_messages(topics.read_topic(spark, topics.table_path(odd, "firstname_topic")))
+    got = {r["seq"]: (r["firstname"], r["totalchars"]) for r in decoded.select("seq", "firstname", "totalchars").collect()}
+    for seq, value in values.items():
+        obj = None if value is None else _load_typed(value)
+        name = obj.get("firstname") if obj else None
+        total = obj.get("totalchars") if obj else None
+        expected_total = int(total[1]) if isinstance(total, tuple) and total[0] == "integer" and -(2**63) <= int(total[1]) < 2**63 else None
+        assert got[seq] == (name if isinstance(name, str) else None, expected_total), value

@@ -64,13 +64,25 @@ def json_kind(field: Column) -> Column:
     return kind_of_type(F.schema_of_variant(field))
 
 
-def number_form(field: Column) -> Column:
+def field_as_text(value: Column, key: str) -> Column:
+    """The field ``key`` of a JSON object read as text: strings decoded, other values as JSON.
+
+    Numbers keep their token type in the text (``1.0`` stays ``1.0``, ``1e3``
+    becomes ``1000.0``, integers stay integers), which a VARIANT does not: it
+    stores ``1.0`` as the decimal 1. A repeated key keeps its last value.
+    """
+    return F.from_json(value, f"`{key}` STRING", _STRICT_OPTIONS)[key]
+
+
+_INTEGER_TEXT = r"^-?[0-9]+$"
+
+
+def number_form(number_text: Column) -> Column:
     """``integer`` for a JSON number written without fraction or exponent, else ``float``.
 
-    Only meaningful where :func:`json_kind` is ``number``.
+    ``number_text`` is :func:`field_as_text` of a field whose kind is ``number``.
     """
-    t = F.schema_of_variant(field)
-    return F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer").otherwise("float")
+    return F.when(number_text.rlike(_INTEGER_TEXT), "integer").otherwise("float")
 
 
 def string_value(field: Column) -> Column:
@@ -112,12 +124,15 @@ def integral_number(field: Column) -> Column:
     )
 
 
-def json_integer(field: Column) -> Column:
-    """A JSON integer (no fraction, no exponent) within BIGINT range, else null."""
-    t = F.schema_of_variant(field)
+def json_integer(field: Column, number_text: Column) -> Column:
+    """A JSON integer (no fraction, no exponent) within BIGINT range, else null.
+
+    ``number_text`` is :func:`field_as_text` of the same field.
+    """
     return F.when(
-        t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"),
-        F.try_variant_get(field, "$", "bigint"),
+        (F.schema_of_variant(field).isin("BIGINT", "INT", "SMALLINT", "TINYINT") | F.schema_of_variant(field).startswith("DECIMAL"))
+        & number_text.rlike(_INTEGER_TEXT),
+        number_text.try_cast("long"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import clock, text
 from tidewater.functions.json import (
     integral_number,
+    field_as_text,
     json_integer,
     kind_of_type,
     number_form,
@@ -108,18 +109,19 @@ def usecs_messages(topic: DataFrame) -> DataFrame:
     df = df.withColumn("_f_msg", F.when(F.col("_f_fast").isNull(), strict_object(value, ["usecs"])))
     field = F.col("_f_msg")["usecs"]
     df = df.withColumn("_f_type", F.schema_of_variant(field))
+    df = df.withColumn("_f_text", F.when(F.col("_f_type").isNotNull(), field_as_text(value, "usecs")))
     kind = kind_of_type(F.col("_f_type"))
     form = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.col("_f_fast").isNotNull(), F.lit("integer"))
         .when(F.col("_f_msg").isNull(), F.lit("bad_json"))
         .when(field.isNull(), F.lit("missing"))
-        .when(kind == "number", number_form(field))
+        .when(kind == "number", number_form(F.col("_f_text")))
         .when(kind.isin("string", "null"), kind)
         .otherwise(F.lit("other"))
     )
     usecs = F.when(F.col("_f_fast").isNotNull(), F.col("_f_fast").try_cast("long")).otherwise(integral_number(field))
-    return df.withColumn("usecs", usecs).withColumn("form", form).drop(*_HELPERS)
+    return df.withColumn("usecs", usecs).withColumn("form", form).drop(*_HELPERS, "_f_text")
 
 
 # The first-name job's compact output, {"firstname":"...","totalchars":n}.
@@ -143,13 +145,16 @@ def firstname_messages(topic: DataFrame) -> DataFrame:
         ),
     )
     df = df.withColumn("_f_msg", F.when(F.col("_f_fast").isNull(), strict_object(value, ["firstname", "totalchars"])))
+    df = df.withColumn(
+        "_f_text", F.when(F.col("_f_msg")["totalchars"].isNotNull(), field_as_text(value, "totalchars"))
+    )
     return (
         df.withColumn("firstname", F.coalesce(F.col("_f_fast.firstname"), string_value(F.col("_f_msg")["firstname"])))
         .withColumn(
             "totalchars",
             F.when(F.col("_f_fast").isNotNull(), F.col("_f_fast.totalchars")).otherwise(
-                json_integer(F.col("_f_msg")["totalchars"])
+                json_integer(F.col("_f_msg")["totalchars"], F.col("_f_text"))
             ),
         )
-        .drop("_f_fast", "_f_msg")
+        .drop("_f_fast", "_f_msg", "_f_text")
     )

@@ -44,6 +44,19 @@ def time_reason(value):
     return None
 
 
+def java_double_text(x):
+    """A double as Java's Double.toString writes it (what a JSON tree's asText gives)."""
+    from decimal import Decimal
+    if x == 0:
+        return "-0.0" if str(x).startswith("-") else "0.0"
+    if 1e-3 <= abs(x) < 1e7:
+        return repr(x)
+    sign, digits, exponent = Decimal(repr(x)).normalize().as_tuple()
+    text = "".join(map(str, digits))
+    power = exponent + len(text) - 1
+    return ("-" if sign else "") + text[0] + "." + (text[1:] or "0") + "E" + str(power)
+
+
 def name_kind_text(value):
     obj = None if value is None else _load(value)
     if obj is None or "name" not in obj:
@@ -56,7 +69,7 @@ def name_kind_text(value):
     if isinstance(v, int):
         return "number", str(v)
     if isinstance(v, float):
-        return "number", None
+        return "number", java_double_text(v)
     if v is None:
         return "null", "null"
     return ("object" if isinstance(v, dict) else "array"), ""

@@ -71,8 +71,14 @@ def name_field(topic: DataFrame) -> DataFrame:
     """
     df = with_field(topic, "value", "name", "_f")
     kind = F.when(F.col("_f_fast").isNotNull(), F.lit("string")).otherwise(kind_of_type(F.col("_f_type")))
-    name_text = F.coalesce(F.col("_f_fast"), text_of_typed(F.col("_f_msg")["name"], F.col("_f_type")))
-    df = df.withColumn("kind", kind).withColumn("name_text", name_text)
+    df = df.withColumn("kind", kind)
+    # Numbers and booleans read as their JSON text; a number keeps its token type
+    # (1.0 stays "1.0"), as a JSON tree's asText renders it.
+    scalar_text = F.when(F.col("kind").isin("number", "boolean"), field_as_text(F.col("value"), "name"))
+    name_text = F.coalesce(
+        F.col("_f_fast"), scalar_text, text_of_typed(F.col("_f_msg")["name"], F.col("_f_type"))
+    )
+    df = df.withColumn("name_text", name_text)
     return df.withColumn("_is_object", F.col("_f_fast").isNotNull() | F.col("_f_msg").isNotNull()).drop(*_HELPERS)
 
 

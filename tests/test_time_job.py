@@ -75,3 +75,14 @@ def test_canonical_is_fixed_point(spark, odd):
     for r in rows:
         assert r["twice"] == r["canonical"] and r["u"] == r["u0"]
         assert r["changed"] == (r["canonical"] != r["original"])
+
+
+def test_quarantine_queries_match_reject_reports(spark, odd):
+    from tidewater.plans import name_queries
+
+    for quarantine, report in ((time_queries.time_job_quarantine, time_queries.time_reject_report),
+                               (name_queries.name_job_quarantine, name_queries.name_reject_report)):
+        counts = {}
+        for row in quarantine(spark, odd).collect():
+            counts[row["reason"]] = counts.get(row["reason"], 0) + 1
+        assert counts == {r["reason"]: r["records"] for r in report(spark, odd).collect()}

@@ -198,3 +198,10 @@ def usecs_results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = storage.shared_work_dir(spark, "usecs-results")
     results = time_job.published(spark, sink).select("seq", "usecs")
     return tables.upsert_new_keys(spark, table, results, "seq").select("seq", "usecs")
+
+
+def time_job_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the time job rejects, one per seq, with the reason and the landed value."""
+    sink = storage.shared_work_dir(spark, "usecs-topic")
+    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console_rows=0)
+    return time_job.quarantined(spark, sink).select("seq", "reason", "value")

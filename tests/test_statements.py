@@ -12,6 +12,9 @@ CASES = [
     (time_queries.timestamp_to_usecs, time_queries.TIMESTAMP_TO_USECS_SQL),
     (topic_queries.offset_gaps, topic_queries.OFFSET_GAPS_SQL),
     (topic_queries.retry_duplicates, topic_queries.RETRY_DUPLICATES_SQL),
+    (topic_queries.topic_dedupe, topic_queries.TOPIC_DEDUPE_SQL),
+    (topic_queries.topic_partition_summary, topic_queries.TOPIC_PARTITION_SUMMARY_SQL),
+    (topic_queries.read_topic_from_offsets, topic_queries.READ_TOPIC_FROM_OFFSETS_SQL),
 ]
 TABLES = ("time_topic", "name_topic", "text_lines")
 

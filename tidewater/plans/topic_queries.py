@@ -29,6 +29,33 @@ l AS (SELECT *, lag(value) OVER w AS prev_value, lag(seq) OVER w AS prev_seq
       FROM r WINDOW w AS (PARTITION BY msg_partition ORDER BY msg_offset, seq))
 SELECT seq, msg_partition, msg_offset, prev_seq FROM l WHERE value IS NOT NULL AND value = prev_value
 """
+
+# One row per distinct seq of the name topic (rows equal in seq are exact copies).
+TOPIC_DEDUPE_SQL = """
+SELECT DISTINCT seq, msg_partition, msg_offset, CAST(msg_ts AS TIMESTAMP) AS msg_ts, value FROM name_topic
+"""
+
+# Per partition of the time topic: records, copies, offset range, absent offsets, create-time range, tombstones.
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT msg_partition,
+       count(DISTINCT seq) AS records,
+       count(*) - count(DISTINCT seq) AS copies,
+       min(msg_offset) AS min_offset,
+       max(msg_offset) AS max_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing_offsets,
+       CAST(min(msg_ts) AS TIMESTAMP) AS first_ts,
+       CAST(max(msg_ts) AS TIMESTAMP) AS last_ts,
+       count(DISTINCT seq) FILTER (WHERE value IS NULL) AS tombstones
+FROM time_topic GROUP BY msg_partition
+"""
+
+# Time-topic records from each partition's first offset created at or after 2026-03-16T00:00:00Z.
+READ_TOPIC_FROM_OFFSETS_SQL = """
+WITH s AS (SELECT msg_partition, min(msg_offset) AS start_offset FROM time_topic
+           WHERE msg_ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY msg_partition)
+SELECT DISTINCT t.seq, t.msg_partition, t.msg_offset, CAST(t.msg_ts AS TIMESTAMP) AS msg_ts, t.value
+FROM time_topic t JOIN s ON t.msg_partition = s.msg_partition AND t.msg_offset >= s.start_offset
+"""
 DEFAULT_START = _dt.datetime(2026, 3, 16, tzinfo=_dt.timezone.utc)
 
 

@@ -135,9 +135,8 @@ def word_frequency_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
     they are never below the true count and within any allowed excess.
     """
     counts = word_count(spark, tables_dir)
-    total = counts.agg(F.sum("count").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("count") >= F.col("_n") * F.lit(SKETCH_SHARE))
-        .select("word", F.col("count").alias("est_count"))
+    # The token total is a scalar subquery: one value computed once, no join.
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= total * F.lit(SKETCH_SHARE)).select(
+        "word", F.col("count").alias("est_count")
     )

@@ -44,7 +44,23 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed topic from its earliest record, every row, with the declared schema."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    return spread_thin_scan(spark.read.schema(TOPIC_SCHEMA).parquet(path), "seq")
+
+
+def spread_thin_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by ``key`` when it has fewer splits than the cluster has cores.
+
+    A table landed as a few large files with one row group each is read by a
+    few tasks, and the per-record JSON work after the scan would run on those
+    few cores. Spreading it by ``seq`` puts copies of a record in one partition,
+    which the de-duplicating aggregate keyed on ``seq`` then reuses without a
+    second exchange. A scan with at least as many splits as cores (any large
+    table) is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -122,8 +138,9 @@ def from_time(topic: DataFrame, start: Column) -> DataFrame:
 
     A partition whose records were all created before ``start`` contributes
     nothing. Late records past the start offset are kept whatever their create
-    time. The start offsets are one small aggregate (one row per partition),
-    joined back by partition.
+    time. The start offsets are one small aggregate with one row per topic
+    partition, so the broadcast side is bounded by the topic's partition count
+    (hundreds to a few thousand), not by its records.
     """
     starts = (
         topic.where(F.col("msg_ts") >= start)

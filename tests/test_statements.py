@@ -9,6 +9,8 @@ from tidewater.sources import topics
 CASES = [
     (word_queries.word_count_by_file, word_queries.WORD_COUNT_BY_FILE_SQL),
     (word_queries.top_words, word_queries.TOP_WORDS_SQL),
+    (word_queries.word_count_unicode, word_queries.WORD_COUNT_UNICODE_SQL),
+    (word_queries.tokenize_lines, word_queries.TOKENIZE_LINES_SQL),
     (time_queries.timestamp_to_usecs, time_queries.TIMESTAMP_TO_USECS_SQL),
     (topic_queries.offset_gaps, topic_queries.OFFSET_GAPS_SQL),
     (topic_queries.retry_duplicates, topic_queries.RETRY_DUPLICATES_SQL),

@@ -45,6 +45,24 @@ SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, word, c
 FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100
 """
 
+# Every token occurrence with its 0-based position in its line's token list.
+TOKENIZE_LINES_SQL = r"""
+WITH t AS (
+  SELECT line_id,
+         CASE WHEN text = '' OR regexp_matches(lower(text), '^[^A-Za-z0-9_]+[A-Za-z0-9_]')
+              THEN list_prepend('', regexp_extract_all(lower(text), '[A-Za-z0-9_]+'))
+              ELSE regexp_extract_all(lower(text), '[A-Za-z0-9_]+') END AS words
+  FROM text_lines)
+SELECT line_id, unnest(range(len(words)))::INTEGER AS pos, unnest(words) AS word FROM t
+"""
+
+# Word histogram over Unicode word runs (letters, marks, numbers and "_"); no empty tokens.
+WORD_COUNT_UNICODE_SQL = r"""
+SELECT word, count(*)::BIGINT AS count FROM (
+  SELECT unnest(regexp_extract_all(lower(text), '[\pL\pM\pN_]+')) AS word FROM text_lines
+) GROUP BY word
+"""
+
 # Every line measured in UTF-16 code units, code points and UTF-8 bytes.
 LINE_LENGTHS_SQL = r"""
 SELECT line_id,

@@ -1,10 +1,12 @@
 """Physical-plan checks: batch queries stay in the JVM and never funnel row-level data into one task."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from tidewater.plans import name_queries, result_queries, time_queries, topic_queries, word_queries
+from tidewater.sources import topics
 
 BATCH_QUERIES = [
     time_queries.parse_time_field,
@@ -57,3 +59,22 @@ def test_plan_is_jvm_only_and_spread(spark, odd, query):
 def test_user_function_runs_in_arrow_batches(spark, odd):
     plan = _final_plan(time_queries.json_map_user_function(spark, odd))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_thin_scan_is_spread_once_by_seq(spark, odd):
+    # The landed table is one file, fewer splits than cores: it is spread by seq,
+    # and the de-duplicating aggregate on seq reuses that partitioning.
+    plan = _final_plan(name_queries.firstname_counts(spark, odd))
+    by_seq = [line for line in plan.splitlines() if "Exchange" in line and "seq#" in line]
+    assert any("hashpartitioning(seq#" in line and "REPARTITION_BY" in line for line in by_seq), by_seq
+    assert not any("ENSURE_REQUIREMENTS" in line for line in by_seq), by_seq
+
+
+def test_scan_with_enough_splits_is_left_alone(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i, i % 3, i, dt.datetime(2026, 3, 1), '{"name":"ada"}') for i in range(cores * 4)]
+    landed = spark.createDataFrame(rows, topics.TOPIC_SCHEMA).repartition(cores * 2)
+    landed.write.parquet(str(tmp_path / "topic"))
+    topic = topics.read_topic(spark, str(tmp_path / "topic"))
+    assert topic.rdd.getNumPartitions() >= cores
+    assert "Exchange" not in _final_plan(topic)

@@ -61,13 +61,17 @@ def test_user_function_runs_in_arrow_batches(spark, odd):
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
-def test_thin_scan_is_spread_once_by_seq(spark, odd):
-    # The landed table is one file, fewer splits than cores: it is spread by seq,
-    # and the de-duplicating aggregate on seq reuses that partitioning.
+def test_thin_scan_is_spread_evenly_and_copies_combine_before_the_seq_shuffle(spark, odd):
+    # The landed table is one file, fewer splits than cores: it is spread round-robin,
+    # so no key decides where rows go, and copies are combined map-side before the
+    # exchange keyed on seq.
     plan = _final_plan(name_queries.firstname_counts(spark, odd))
-    by_seq = [line for line in plan.splitlines() if "Exchange" in line and "seq#" in line]
-    assert any("hashpartitioning(seq#" in line and "REPARTITION_BY" in line for line in by_seq), by_seq
-    assert not any("ENSURE_REQUIREMENTS" in line for line in by_seq), by_seq
+    assert "RoundRobinPartitioning" in plan
+    lines = plan.splitlines()
+    by_seq = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(seq#" in line]
+    assert by_seq
+    for i in by_seq:
+        assert "partial_" in "\n".join(lines[i + 1:i + 3]) or "HashAggregate" in lines[i + 1], lines[i:i + 3]
 
 
 def test_scan_with_enough_splits_is_left_alone(spark, tmp_path):

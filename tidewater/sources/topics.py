@@ -44,23 +44,26 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed topic from its earliest record, every row, with the declared schema."""
-    return spread_thin_scan(spark.read.schema(TOPIC_SCHEMA).parquet(path), "seq")
+    return spread_thin_scan(spark.read.schema(TOPIC_SCHEMA).parquet(path))
 
 
-def spread_thin_scan(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan by ``key`` when it has fewer splits than the cluster has cores.
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
 
     A table landed as a few large files with one row group each is read by a
     few tasks, and the per-record JSON work after the scan would run on those
-    few cores. Spreading it by ``seq`` puts copies of a record in one partition,
-    which the de-duplicating aggregate keyed on ``seq`` then reuses without a
-    second exchange. A scan with at least as many splits as cores (any large
-    table) is returned unchanged, so no shuffle is added at scale.
+    few cores. The spread is round-robin, not hashed on a column: a group of
+    copies (or any key) holding a large share of the rows still lands evenly,
+    and the de-duplicating aggregate combines copies map-side before its own
+    shuffle. Spark sorts each input split before a round-robin split, so a
+    retried task sends every row to the same place again. A scan with at least
+    as many splits as cores (any large table) is returned unchanged, so no
+    shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores)
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

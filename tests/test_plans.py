@@ -76,6 +76,7 @@ def test_thin_scan_is_spread_evenly_and_copies_combine_before_the_seq_shuffle(sp
 
 def test_scan_with_enough_splits_is_left_alone(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
+    # A made-up topic: the same invented name message under many seqs.
     rows = [(i, i % 3, i, dt.datetime(2026, 3, 1), '{"name":"ada"}') for i in range(cores * 4)]
     landed = spark.createDataFrame(rows, topics.TOPIC_SCHEMA).repartition(cores * 2)
     landed.write.parquet(str(tmp_path / "topic"))

@@ -14,8 +14,12 @@ fixed width:
 Only step 2 moves row data, hash-partitioned by ``(key, block)``, so a hot key
 is spread over as many tasks as it has blocks. The block sums are aggregated on
 top of the step-2 window without another shuffle, and the join back uses
-null-safe equality so no filter is inferred on one side only: both uses of the
-windowed rows then share one exchange, and the input is read and parsed once.
+null-safe equality so no filter is inferred on one side only. When both uses of
+the windowed rows read the same columns they share one exchange and the input
+is read once; when the row side carries columns the block sums do not need (a
+global total that also outputs the first name), column pruning gives the block
+side a narrower scan and shuffle of its own, so callers should pass staged or
+cheap-to-read input.
 The block table holds one row per non-empty block; its window has one partition
 per key, with at most one row per block.
 """

@@ -18,8 +18,8 @@ null-safe equality so no filter is inferred on one side only. When both uses of
 the windowed rows read the same columns they share one exchange and the input
 is read once; when the row side carries columns the block sums do not need (a
 global total that also outputs the first name), column pruning gives the block
-side a narrower scan and shuffle of its own, so callers should pass staged or
-cheap-to-read input.
+side a narrower scan and shuffle of its own. For staged input without copies,
+``reread_input`` makes that side a map-side aggregate instead.
 The block table holds one row per non-empty block; its window has one partition
 per key, with at most one row per block.
 """
@@ -58,9 +58,15 @@ def running_sum(
     start: int = 0,
     drop_copies_of: str | None = None,
     start_by_key: DataFrame | None = None,
+    reread_input: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``start`` plus the running sum of ``value`` per ``keys`` in ``order``.
 
+    With ``reread_input`` (only for input without copies that is cheap to read
+    again, such as a staged table), block sums come from a hash aggregate over
+    the input itself: partial sums are combined in each task, so that branch
+    shuffles one row per block per task instead of the rows.
+
     ``start_by_key`` (the ``keys`` columns and ``_start``) adds a per-key starting
     total, such as the totals carried from an earlier batch; it is joined to the
     small block table, never to the rows.
@@ -83,7 +89,10 @@ def running_sum(
         "_local",
         F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    block_sums = local.groupBy(*keys, "_block").agg(F.max_by("_local", F.struct(*order)).alias("_block_sum"))
+    if reread_input and not drop_copies_of:
+        block_sums = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
+    else:
+        block_sums = local.groupBy(*keys, "_block").agg(F.max_by("_local", F.struct(*order)).alias("_block_sum"))
     before_block = (Window.partitionBy(*keys) if keys else Window).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -22,7 +22,7 @@ OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Surrogates never occur in decoded text: the first ends a text, the next ones stand for special strings.
 FIRST_MARK = 0xD800
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 20
 KEPT_WORDS = 1 << 19
 _BASE = np.uint64(0x5851F42D4C957F2D)
 
@@ -47,15 +47,22 @@ def char_kinds() -> np.ndarray:
     return kinds
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of an odd base, those of its inverse, and a random value for each byte, modulo 2^64."""
-    n = 8 * CHUNK_CHARS
-    up, down = np.full(n, _BASE), np.full(n, np.uint64(pow(int(_BASE), -1, 1 << 64)))
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """2^bits powers of an odd base and of its inverse, and a random value for each byte, modulo 2^64."""
+    up, down = np.full(1 << bits, _BASE), np.full(1 << bits, np.uint64(pow(int(_BASE), -1, 1 << 64)))
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down), np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 
 
+def span_hashes(raw: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, from running sums over the whole array."""
+    up, down, values = _powers(max(21, len(raw).bit_length()))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(values[raw] * up[: len(raw)], out=sums[1:])
+    return (sums[first + length] - sums[first]) * down[first] + length.astype(np.uint64)
+
+
 def _contractions(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where 's 't 're 've 'm 'll 'd begin a pre-token, and how long each is."""
     at = np.flatnonzero(codes == ord("'"))
@@ -138,10 +145,7 @@ class Encoder:
     def _entries(self, raw: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
         if not len(first):
             return first
-        up, down, values = _powers() if len(raw) <= 8 * CHUNK_CHARS else _longer_powers(len(raw))
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(values[raw] * up[: len(raw)], out=sums[1:])
-        hashes = (sums[first + length] - sums[first]) * down[first] + length.astype(np.uint64)
+        hashes = span_hashes(raw, first, length)
         hashes, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > KEPT_WORDS:
             self._forget()
@@ -173,11 +177,6 @@ class Encoder:
         return self.ids[ragged(starts[slots], counts)], np.cumsum(counts)[ends]
 
 
-def _longer_powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    up, down, values = _powers()
-    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, up[1]))), np.cumprod(np.append(np.uint64(1), np.full(n - 1, down[1]))), values
-
-
 def text_chunks(texts: list[str | None], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """The texts in order (null: empty), in lists of about ``chars`` characters; a longer text stands alone."""
     held, size = [], 0

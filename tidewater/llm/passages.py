@@ -34,7 +34,7 @@ from tidewater.sources import storage
 
 LENGTH = 50
 GRAM = 16
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Documents whose anchors the splitters are chosen from, at most.
 SAMPLE_TEXTS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -80,7 +80,7 @@ class Block:
         self.start, self.count, self.anchor, self.place, self.doc = (x[rows] for x in (self.start, self.count, self.anchor, self.place, self.doc))
 
     def questions(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct anchors: bucket, 32-bit hash, whether two documents of the block have it; and each run's anchor."""
+        """Distinct anchors in order of their buckets: bucket, 32-bit hash, whether two documents of the block have it; and each run's anchor."""
         anchors, which = np.unique(self.anchor, return_inverse=True)
         low, high = np.full(len(anchors), len(self.ends)), np.full(len(anchors), -1)
         np.minimum.at(low, which, self.doc)
@@ -137,8 +137,8 @@ def _shared_runs(block: Block, answers: dict[int, np.ndarray], buckets: int) ->
     bucket, _, _, which = block.questions(buckets)
     shared = np.zeros(len(bucket), bool)
     for part, bits in answers.items():
-        there = np.flatnonzero(bucket == part)
-        shared[there] = bits[: len(there)]
+        begin, end = np.searchsorted(bucket, [part, part + 1])
+        shared[begin:end] = bits[: end - begin]
     block.choose(np.flatnonzero(shared[which]) if len(which) else which)
 
 
@@ -178,8 +178,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         bucket, hashes, several, _ = _block(table).questions(buckets)
-        parts = np.unique(bucket)
-        there = [np.flatnonzero(bucket == p) for p in parts]
+        parts, begins = np.unique(bucket, return_index=True)
+        there = [slice(b, e) for b, e in zip(begins, np.append(begins[1:], len(bucket)))]
         return pa.table({"part": pa.array(parts, pa.int64()), "block": pa.array([key[0].as_py()] * len(parts), pa.int64()), "hashes": pa.array([hashes[t].tobytes() for t in there], pa.binary()), "several": pa.array([np.packbits(several[t]).tobytes() for t in there], pa.binary())})
 
     def reply(table: pa.Table) -> pa.Table:

@@ -208,7 +208,13 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         ids = np.concatenate([np.frombuffer(i, np.int64) for i in table["ids"].to_pylist()])
         every = np.concatenate(counts)
         size = every + LENGTH - 1
-        earlier = held_earlier(raw, ragged(np.cumsum(size) - size, every), np.repeat(ids, every))
+        starts = np.cumsum(size) - size
+        _, first, which = np.unique(span_hashes(raw, starts, size), return_index=True, return_inverse=True)
+        least = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, ids)
+        distinct = held_earlier(raw, ragged(starts[first], every[first]), np.repeat(least, every[first]))
+        begin = np.cumsum(every[first]) - every[first]
+        earlier = distinct[ragged(begin[which], every)] | np.repeat(ids > least[which], every)
         bits = [np.packbits(e).tobytes() for e in np.split(earlier, np.cumsum([c.sum() for c in counts])[:-1])]
         return pa.table({"block": table["block"], "kind": pa.array([1] * len(bits), pa.int32()), "part": table["part"], "bits": pa.array(bits, pa.binary())})
 

@@ -61,12 +61,9 @@ def test_user_function_runs_in_arrow_batches(spark, odd):
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
 
 
-def test_thin_scan_is_spread_evenly_and_copies_combine_before_the_seq_shuffle(spark, odd):
-    # The landed table is one file, fewer splits than cores: it is spread round-robin,
-    # so no key decides where rows go, and copies are combined map-side before the
-    # exchange keyed on seq.
+def test_copies_combine_before_the_seq_shuffle(spark, odd):
+    # Copies are combined map-side, so a large group of them never lands in one task.
     plan = _final_plan(name_queries.firstname_counts(spark, odd))
-    assert "RoundRobinPartitioning" in plan
     lines = plan.splitlines()
     by_seq = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(seq#" in line]
     assert by_seq
@@ -74,7 +71,7 @@ def test_thin_scan_is_spread_evenly_and_copies_combine_before_the_seq_shuffle(sp
         assert "partial_" in "\n".join(lines[i + 1:i + 3]) or "HashAggregate" in lines[i + 1], lines[i:i + 3]
 
 
-def test_scan_with_enough_splits_is_left_alone(spark, tmp_path):
+def test_a_scan_adds_no_exchange(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     # A made-up topic: the same invented name message under many seqs.
     rows = [(i, i % 3, i, dt.datetime(2026, 3, 1), '{"name":"ada"}') for i in range(cores * 4)]

@@ -41,7 +41,7 @@ def iso_to_usecs(text: Column) -> Column:
 
     A missing fraction is read as zero and a short one is right-padded, so
     ``...09.4Z`` is 400000 microseconds past the second. The date must exist
-    (no February 30, no month 13) and the time must be below 24:00:00.
+    (no February 30, no month 13, no year 0) and the time must be below 24:00:00.
     """
     halves = F.split(F.when(is_iso_utc_text(text), text), "[Tt]", 2)
     day_number = F.unix_date(F.try_to_date(F.try_element_at(halves, F.lit(1)), "yyyy-M-d"))
@@ -57,7 +57,7 @@ def iso_to_usecs(text: Column) -> Column:
         + second * MICROS_PER_SECOND
         + F.rpad(fraction, 6, "0").try_cast("long")
     )
-    return F.when((hour < 24) & (minute < 60) & (second < 60), micros)
+    return F.when((hour < 24) & (minute < 60) & (second < 60) & ~text.startswith("0000"), micros)
 
 
 def iso_reject_reason(text: Column, usecs: Column) -> Column:

@@ -141,12 +141,6 @@ def json_integer(field: Column, number_text: Column) -> Column:
 _WS = "[ \\t\\n\\r]*"
 _PLAIN_STRING = '("[^"\\\\\\x00-\\x1F]*")'
 _PLAIN_INTEGER = "(-?(?:0|[1-9][0-9]*))"
-_NUMBER = "-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_FLAT_VALUE = f'(?:"[^"\\\\\\x00-\\x1F]*"|{_NUMBER}|true|false|null)'
-_FLAT_MEMBER = f'"[^"\\\\\\x00-\\x1F]*"{_WS}:{_WS}{_FLAT_VALUE}'
-
-# A JSON object whose members are all plain strings, numbers, booleans or nulls.
-FLAT_OBJECT_PATTERN = f"^{_WS}\\{{{_WS}(?:{_FLAT_MEMBER}(?:{_WS},{_WS}{_FLAT_MEMBER})*)?{_WS}\\}}{_WS}\\z"
 
 
 def plain_string_pattern(key: str) -> str:

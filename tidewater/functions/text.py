@@ -40,7 +40,7 @@ def first_token_upper(name: Column) -> Column:
 
 def is_blank_name(name: Column) -> Column:
     """True for a string of one or more U+0020 spaces and nothing else."""
-    return name.rlike("^ +$")
+    return name.rlike(r"\A +\z")
 
 
 def word_tokens(line: Column, pattern: str = ASCII_WORD_PATTERN) -> Column:

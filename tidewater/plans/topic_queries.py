@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import FLAT_OBJECT_PATTERN, strict_object
+from tidewater.functions.json import strict_object
 from tidewater.operators.running import previous_in_order
 from tidewater.sources import storage, topics
 
@@ -152,9 +152,7 @@ def landing_audit(topic: DataFrame, name: str) -> DataFrame:
         F.xxhash64(*columns).alias("_h1"),
         F.hash(*columns).alias("_h2"),
     )
-    not_object = F.col("value").isNotNull() & ~F.col("value").rlike(FLAT_OBJECT_PATTERN) & strict_object(
-        "value", []
-    ).isNull()
+    not_object = F.col("value").isNotNull() & strict_object("value", []).isNull()
     per_seq = hashed.groupBy("seq").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.col("value").isNull().cast("int")).alias("tombstone"),

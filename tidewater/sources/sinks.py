@@ -16,6 +16,7 @@ is batch 0.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -59,6 +60,35 @@ def write_batch_once(df: DataFrame, sink_dir: str, batch_id: int) -> tuple[str,
     return path, True
 
 
+def first_batch_id(spark: SparkSession, sink_dir: str, checkpoint_dir: str) -> int:
+    """The batch id in the sink that batch 0 of a stream's checkpoint stands for.
+
+    A checkpoint that is resumed keeps its number; a fresh one over a used sink starts
+    after every batch already there, so its batches are never taken for old ones.
+    """
+    name = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
+    runs = [int(path.rsplit("-", 1)[1]) for path in storage.glob(spark, f"{sink_dir}/_runs/{name}-*")]
+    if runs and storage.exists(spark, f"{checkpoint_dir}/metadata"):
+        return max(runs)
+    first = max([*committed_batches(spark, sink_dir), -1]) + 1
+    storage.touch(spark, f"{sink_dir}/_runs/{name}-{first}")
+    return first
+
+
+def write_seen(fresh: DataFrame, sink_dir: str, batch_id: int) -> None:
+    """Note the ``seq`` values that a batch handles, before the batch itself is committed."""
+    fresh.select("seq").distinct().write.parquet(f"{sink_dir}/_seen/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def read_seen(spark: SparkSession, sink_dir: str, batches: set[int]) -> DataFrame | None:
+    """``seq`` values handled by the given committed batches."""
+    found = {}
+    for marker in storage.glob(spark, f"{sink_dir}/_seen/batch_id=*/attempt=*/_SUCCESS"):
+        found[int(_ATTEMPT.search(marker).group(1))] = marker.removesuffix("/_SUCCESS")
+    paths = [path for batch, path in sorted(found.items()) if batch in batches]
+    return spark.read.schema("seq bigint").parquet(*paths) if paths else None
+
+
 def read_status(spark: SparkSession, sink_dir: str, status: str, schema: StructType) -> DataFrame:
     """All committed rows of one status, with a declared schema."""
     paths = [

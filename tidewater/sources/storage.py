@@ -32,6 +32,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath()) for status in found)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders."""
+    fs, p = _path(spark, path)
+    fs.create(p, True).close()
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the SparkContext's.
 

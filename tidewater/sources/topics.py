@@ -44,26 +44,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """Read a landed topic from its earliest record, every row, with the declared schema."""
-    return spread_thin_scan(spark.read.schema(TOPIC_SCHEMA).parquet(path))
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the cluster has cores.
-
-    A table landed as a few large files with one row group each is read by a
-    few tasks, and the per-record JSON work after the scan would run on those
-    few cores. The spread is round-robin, not hashed on a column: a group of
-    copies (or any key) holding a large share of the rows still lands evenly,
-    and the de-duplicating aggregate combines copies map-side before its own
-    shuffle. Spark sorts each input split before a round-robin split, so a
-    retried task sends every row to the same place again. A scan with at least
-    as many splits as cores (any large table) is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -142,8 +123,7 @@ def from_time(topic: DataFrame, start: Column) -> DataFrame:
     A partition whose records were all created before ``start`` contributes
     nothing. Late records past the start offset are kept whatever their create
     time. The start offsets are one small aggregate with one row per topic
-    partition, so the broadcast side is bounded by the topic's partition count
-    (hundreds to a few thousand), not by its records.
+    partition, so adaptive execution can broadcast them.
     """
     starts = (
         topic.where(F.col("msg_ts") >= start)
@@ -151,7 +131,7 @@ def from_time(topic: DataFrame, start: Column) -> DataFrame:
         .agg(F.min("msg_offset").alias("_start_offset"))
     )
     return (
-        topic.join(F.broadcast(starts), "msg_partition")
+        topic.join(starts, "msg_partition")
         .where(F.col("msg_offset") >= F.col("_start_offset"))
         .drop("_start_offset")
     )

@@ -4,14 +4,14 @@
 batch job calls once with the whole table as batch 0:
 
 1. take the state left by the latest committed earlier batch (or the initial state);
-2. unless this batch is already committed, drop records whose ``seq`` is at or
-   below the carried high-water mark (redelivered copies of records already
-   handled), transform the rest and write them with :func:`sinks.write_batch`;
+2. unless this batch is already committed, drop records at or below the position the
+   run starts after and, in a stream, those whose ``seq`` an earlier batch handled;
+   transform the rest and write them with :func:`sinks.write_batch`;
 3. print the batch's published rows to the console from the written output;
 4. derive and store the state this batch leaves behind.
 
-``seq`` is the landing position, so a record seen in an earlier batch always has
-a ``seq`` at or below that batch's largest; rows with equal ``seq`` are copies.
+Rows with equal ``seq`` are copies. Files may arrive in any order of ``seq``, so a stream
+notes the values of each batch and compares a new batch with those in its own range.
 """
 
 from __future__ import annotations
@@ -43,6 +43,15 @@ def _next_state(state: dict, summary: dict) -> dict:
     return new_state
 
 
+def _unseen(batch: DataFrame, sink_dir: str, earlier: set[int]) -> DataFrame:
+    """Rows whose ``seq`` no earlier batch handled; rows without one all stay."""
+    seen = sinks.read_seen(batch.sparkSession, sink_dir, earlier)
+    if seen is None:
+        return batch
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    return batch.join(seen.where(F.col("seq").between(low, high)), "seq", "left_anti")
+
+
 def run_batch(
     batch: DataFrame,
     batch_id: int,
@@ -51,8 +60,12 @@ def run_batch(
     initial_state: dict,
     published_schema: StructType | None = None,
     console_rows: int = 0,
+    track_seen: bool = False,
 ) -> dict:
-    """Process one batch exactly once and return the state it leaves."""
+    """Process one batch exactly once and return the state it leaves.
+
+    ``track_seen`` is for streams, whose batches may hold copies of earlier records.
+    """
     spark = batch.sparkSession
     previous = sinks.read_state(spark, sink_dir, before=batch_id)
     state = dict(initial_state) if previous is None else previous[1]
@@ -60,7 +73,11 @@ def run_batch(
     attempt = committed.get(batch_id)
     observed = None
     if attempt is None:
-        fresh = batch if state.get("hwm") is None else batch.where(F.col("seq") > F.lit(state["hwm"]))
+        start = initial_state.get("hwm")
+        fresh = batch if start is None else batch.where(F.col("seq") > F.lit(start))
+        if track_seen:
+            fresh = _unseen(fresh, sink_dir, {n for n in committed if n < batch_id})
+            sinks.write_seen(fresh, sink_dir, batch_id)
         # The transform may read the previous batch's committed output (e.g. carried state rows).
         context = dict(state, previous_attempt=committed.get(previous[0]) if previous else None)
         out = transform(fresh, context)

@@ -66,8 +66,10 @@ def start_minute_count_stream(
     """
     stream = topics.read_topic_stream(spark, source_dir, max_files_per_trigger)
 
+    first = sinks.first_batch_id(spark, sink_dir, checkpoint_dir)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        run_batch(batch, batch_id, sink_dir, lambda df, state: minute_counts(df), {"hwm": None})
+        run_batch(batch, first + batch_id, sink_dir, lambda df, state: minute_counts(df), {"hwm": None}, track_seen=True)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -97,7 +99,10 @@ def start_word_count_stream(
     lines = topics.read_text_lines_stream(spark, source_dir, max_files_per_trigger)
     counts = count_words(lines)
 
+    first = sinks.first_batch_id(spark, sink_dir, checkpoint_dir)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch_id += first
         out = batch.select("word", "count", F.lit(batch_id).cast("long").alias("batch"), F.lit(sinks.PUBLISHED).alias("status"))
         sinks.write_batch(out, sink_dir, batch_id)
 

@@ -31,6 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pyspark.sql import functions as F
 
+from tidewater.functions import text
 from tidewater.operators import messages
 from tidewater.operators.running import DEFAULT_BLOCK_WIDTH, running_sum
 from tidewater.sources import sinks, topics
@@ -174,11 +175,13 @@ def start_keyed_total_stream(
     """
     stream = topics.read_topic_stream(spark, source_dir, max_files_per_trigger)
 
+    first = sinks.first_batch_id(spark, sink_dir, checkpoint_dir)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         run_batch(
-            batch, batch_id, sink_dir,
+            batch, first + batch_id, sink_dir,
             lambda df, context: keyed_batch(df, context.get("previous_attempt"), sink_dir, block_width),
-            {"hwm": None},
+            {"hwm": None}, track_seen=True,
         )
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
@@ -187,5 +190,11 @@ def start_keyed_total_stream(
 
 
 def keyed_totals_published(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Results of :func:`start_keyed_total_stream`: ``seq``, ``firstname``, ``name_total``."""
-    return sinks.read_status(spark, sink_dir, sinks.PUBLISHED, SINK_SCHEMA).select("seq", "firstname", "name_total")
+    """Results of :func:`start_keyed_total_stream`: ``seq``, ``firstname``, ``name_total``.
+
+    Totals are taken in ``seq`` order over all batches, whatever order they arrived in.
+    """
+    rows = sinks.read_status(spark, sink_dir, sinks.PUBLISHED, SINK_SCHEMA)
+    lengths = rows.select("seq", "firstname", text.utf16_length(F.col("firstname")).alias("length"))
+    totals = running_sum(lengths, "length", ["seq"], "name_total", keys=["firstname"], reread_input=True)
+    return totals.select("seq", "firstname", "name_total")

@@ -75,6 +75,12 @@ def test_chances_of_the_next_id_sum_to_one():
     assert sum(chances) == pytest.approx(1, abs=1e-3)
 
 
+def test_shares_of_the_text_before():
+    assert lm_scoring.earlier_shares([b"a", b"b", b"a", b"a", b""]).tolist() == [0, 0, 1 / 2, 2 / 3, 0]
+    inside = lm_scoring.chance_in_text(np.array([-2.0, -400.0, -400.0]), np.array([0, 0.5, 0]), np.array([0.5, 0.1, 0.1, 0.3]))
+    assert inside == pytest.approx([math.log10(0.005), math.log10(0.15), math.log10(0.5) - 400])
+
+
 def test_base_scores_and_gain(documents, monkeypatch):
     monkeypatch.setattr(lm_scoring, "HEAD_WORDS", 20)
     pick = random.Random(6)

@@ -89,7 +89,7 @@ class Block:
 
     def leading(self) -> np.ndarray:
         """The bytes of each run's anchor."""
-        return np.ascontiguousarray(self.raw[self.place[:, None] + np.arange(GRAM)]).view(f"S{GRAM}").ravel()
+        return bytes_at(self.raw, self.place, f"S{GRAM}")
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         """The first of each set of runs with equal bytes, by document, and the set of every run."""
@@ -98,11 +98,17 @@ class Block:
         return first, which
 
 
+def bytes_at(raw: np.ndarray, places: np.ndarray, kind: str) -> np.ndarray:
+    """What stands at some places of ``raw``, read as values of ``kind``, without an index for each byte."""
+    size = np.dtype(kind).itemsize
+    return np.ndarray(max(len(raw) - size + 1, 0), kind, raw, strides=(1,))[places]
+
+
 def sort_strings(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Strings that occur twice or more, equal ones side by side, and where each set of equals begins."""
     rest, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for offset in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
-        keys = np.ascontiguousarray(raw[(starts[rest] + offset)[:, None] + np.arange(8)]).view(">u8").ravel().astype(np.uint64)
+        keys = bytes_at(raw, starts[rest] + offset, ">u8").astype(np.uint64)
         order = np.lexsort((keys, group)) if offset else np.argsort(keys)
         rest, group, keys = rest[order], group[order], keys[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])) if len(rest) else np.zeros(0, bool)
@@ -148,13 +154,14 @@ def _parts(block: Block, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return first, np.searchsorted(splitters, block.leading()[first], side="right"), which
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the bytes that stay), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of 50 bytes that covers it also starts in a document with a
     smaller ``doc_id``; strings are judged on the texts as they came and do not cross
     documents. Rows that share a ``doc_id`` remove nothing from each other. Rows without one
     count as the last documents, and keep what only such rows hold. A null text is empty.
+    With ``whole_characters``, the rest of a character cut in half leaves ``kept`` as well.
     Columns with the names of the added ones are replaced. The documents are staged as a table
     under the shared checkpoint folder, bucketed by block, so that they are shuffled once; its
     name leaves the catalog at once, its files stay.
@@ -241,7 +248,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         results = [None] * len(table)
         for row, (begins, end) in zip(block.order, zip(np.append(0, block.ends[:-1]), block.ends)):
             there = covered[begins:end]
-            results[row] = (block.raw[begins:end][~there].tobytes(), int(end - begins), int(there.sum()), int((np.diff(there.view(np.int8), prepend=0) == 1).sum()))
+            kept = block.raw[begins:end][~there].tobytes()
+            kept = kept.decode("utf-8", "ignore").encode() if whole_characters else kept
+            results[row] = (kept, int(end - begins), int(there.sum()), int((np.diff(there.view(np.int8), prepend=0) == 1).sum()))
         out = table.drop_columns(["_block"])
         for name, values, kind in zip(ADDED, zip(*results), (pa.binary(), pa.int64(), pa.int64(), pa.int64())):
             out = out.append_column(name, pa.array(values, kind))
@@ -259,12 +268,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; characters cut in half go with them, null texts stay null."""
-
-    @F.pandas_udf("string")
-    def decoded(kept):
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return cut_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), decoded("kept"))).select(docs.columns)
+    cut = cut_repeats(docs, whole_characters=True)
+    return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))).select(docs.columns)
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

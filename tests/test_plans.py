@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tidewater.operators.running import running_sum
 from tidewater.plans import name_queries, result_queries, time_queries, topic_queries, word_queries
 from tidewater.sources import topics
 
@@ -80,3 +81,20 @@ def test_a_scan_adds_no_exchange(spark, tmp_path):
     topic = topics.read_topic(spark, str(tmp_path / "topic"))
     assert topic.rdd.getNumPartitions() >= cores
     assert "Exchange" not in _final_plan(topic)
+
+
+def test_rows_are_shuffled_once_for_a_keyed_total(spark):
+    rows = spark.range(5000).selectExpr("id AS seq", "nullif(id % 7, 3) AS k", "1 AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        total = running_sum(rows, "v", ["seq"], "t", keys=["k"], block_width=1000)
+        plan = _final_plan(total).split("== Initial Plan ==")[0]
+        found = {(r.k, r.seq): r.t for r in total.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert found == {(None if i % 7 == 3 else i % 7, i): i // 7 + 1 for i in range(5000)}
+    # The rows by block, the block sums by key, and the offsets by block again.
+    exchanges = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line and "Reused" not in line]
+    assert len(exchanges) == 3 and "ReusedExchange" in plan and "coalesce" not in "".join(exchanges) and "isnull" not in "".join(exchanges), plan

@@ -13,8 +13,9 @@ fixed width:
 
 Only step 2 moves row data, hash-partitioned by ``(key, block)``, so a hot key
 is spread over as many tasks as it has blocks. The block sums are aggregated on
-top of the step-2 window without another shuffle, and the join back uses
-null-safe equality so no filter is inferred on one side only. When both uses of
+top of the step-2 window without another shuffle. Key and block form one struct,
+which is never null even if a key is, so rows are windowed and joined by plain
+equality of the same column: the join needs no exchange of the rows of its own. When both uses of
 the windowed rows read the same columns they share one exchange and the input
 is read once; when the row side carries columns the block sums do not need (a
 global total that also outputs the first name), column pruning gives the block
@@ -28,18 +29,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _join_on_block(local: DataFrame, per_block: DataFrame, keys: list[str]) -> DataFrame:
-    """Join per-block values back to the rows on ``(keys, _block)`` with null-safe equality."""
-    renamed = per_block
-    for k in [*keys, "_block"]:
-        renamed = renamed.withColumnRenamed(k, f"_pb_{k}")
-    cond = [local[k].eqNullSafe(renamed[f"_pb_{k}"]) for k in [*keys, "_block"]]
-    return local.join(renamed, cond).drop(*[f"_pb_{k}" for k in [*keys, "_block"]])
-
 DEFAULT_BLOCK_WIDTH = 1 << 20
 
 
@@ -48,6 +41,23 @@ def _block_of(order: str, block_width: int):
     return F.floor(F.col(order).cast("double") / F.lit(float(block_width))).cast("long")
 
 
+def _with_block(df: DataFrame, keys: list[str], order: str, block_width: int) -> DataFrame:
+    """``_block``, a struct of the keys and the block number ``n``, in place of the keys; equal structs may hold null keys."""
+    fields = [F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]
+    return df.withColumn("_block", F.struct(*fields, _block_of(order, block_width).alias("n"))).drop(*keys)
+
+
+def _with_keys(rows: DataFrame, columns: list[str], keys: list[str], out: str) -> DataFrame:
+    """``columns`` with the keys taken back from ``_block``, and ``out``."""
+    kept = [F.col(f"_block.k{keys.index(c)}").alias(c) if c in keys else F.col(c) for c in columns if c != out]
+    return rows.select(*kept, out)
+
+
+def _by_key(keys: list[str]) -> WindowSpec:
+    """The blocks of each key in order."""
+    return Window.partitionBy(*[F.col(f"_block.k{i}") for i in range(len(keys))]).orderBy("_block.n")
+
+
 def running_sum(
     df: DataFrame,
     value: str,
@@ -78,8 +88,8 @@ def running_sum(
     """
     keys = list(keys)
     order = list(order)
-    blocked = df.withColumn("_block", _block_of(order[0], block_width))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order, *( [drop_copies_of] if drop_copies_of else []))
+    blocked = _with_block(df, keys, order[0], block_width)
+    in_block = Window.partitionBy("_block").orderBy(*order, *( [drop_copies_of] if drop_copies_of else []))
     if drop_copies_of:
         blocked = blocked.withColumn(
             "_is_copy",
@@ -90,24 +100,21 @@ def running_sum(
         F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     if reread_input and not drop_copies_of:
-        block_sums = blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
+        block_sums = blocked.groupBy("_block").agg(F.sum(value).alias("_block_sum"))
     else:
-        block_sums = local.groupBy(*keys, "_block").agg(F.max_by("_local", F.struct(*order)).alias("_block_sum"))
-    before_block = (Window.partitionBy(*keys) if keys else Window).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+        block_sums = local.groupBy("_block").agg(F.max_by("_local", F.struct(*order)).alias("_block_sum"))
+    before_block = _by_key(keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sums.select(
-        *keys, "_block", F.coalesce(F.sum("_block_sum").over(before_block), F.lit(0)).alias("_offset")
+        "_block", F.coalesce(F.sum("_block_sum").over(before_block), F.lit(0)).alias("_offset")
     )
     if start_by_key is not None:
-        offsets = offsets.join(start_by_key, keys, "left").select(
-            *keys, "_block", (F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).alias("_offset")
+        starts = start_by_key.select(F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)]).alias("_key"), "_start")
+        keyed = offsets.withColumn("_key", F.struct(*[F.col(f"_block.k{i}").alias(f"k{i}") for i in range(len(keys))]))
+        offsets = keyed.join(starts, "_key", "left").select(
+            "_block", (F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).alias("_offset")
         )
-    return (
-        _join_on_block(local, offsets, keys)
-        .withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_block", "_local", "_offset")
-    )
+    joined = local.join(offsets, "_block").withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long"))
+    return _with_keys(joined, df.columns, keys, out)
 
 
 def running_max_before(
@@ -125,21 +132,16 @@ def running_max_before(
     """
     keys = list(keys)
     order = list(order)
-    blocked = df.withColumn("_block", _block_of(order[0], block_width))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    blocked = _with_block(df, keys, order[0], block_width)
+    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_max", F.max(value).over(in_block))
-    block_max = local.groupBy(*keys, "_block").agg(
+    block_max = local.groupBy("_block").agg(
         F.greatest(F.max("_local_max"), F.max_by(F.col(value), F.struct(*order))).alias("_block_max")
     )
-    earlier_blocks = (Window.partitionBy(*keys) if keys else Window).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = block_max.select(*keys, "_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
-    return (
-        _join_on_block(local, offsets, keys)
-        .withColumn(out, F.greatest(F.col("_prior_max"), F.col("_local_max")))
-        .drop("_block", "_local_max", "_prior_max")
-    )
+    earlier_blocks = _by_key(keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_max.select("_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
+    joined = local.join(offsets, "_block").withColumn(out, F.greatest(F.col("_prior_max"), F.col("_local_max")))
+    return _with_keys(joined, df.columns, keys, out)
 
 
 def previous_in_order(
@@ -158,18 +160,14 @@ def previous_in_order(
     """
     keys = list(keys)
     order = list(order)
-    blocked = df.withColumn("_block", _block_of(order[0], block_width))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    blocked = _with_block(df, keys, order[0], block_width)
+    in_block = Window.partitionBy("_block").orderBy(*order)
     local = blocked.withColumn("_local_prev", F.lag(value).over(in_block)).withColumn(
         "_first_in_block", F.row_number().over(in_block) == 1
     )
-    last_of_block = local.groupBy(*keys, "_block").agg(
+    last_of_block = local.groupBy("_block").agg(
         F.max_by(F.col(value), F.struct(*order)).alias("_block_last")
     )
-    by_block = (Window.partitionBy(*keys) if keys else Window).orderBy("_block")
-    carried = last_of_block.select(*keys, "_block", F.lag("_block_last").over(by_block).alias("_carried"))
-    return (
-        _join_on_block(local, carried, keys)
-        .withColumn(out, F.when(F.col("_first_in_block"), F.col("_carried")).otherwise(F.col("_local_prev")))
-        .drop("_block", "_local_prev", "_first_in_block", "_carried")
-    )
+    carried = last_of_block.select("_block", F.lag("_block_last").over(_by_key(keys)).alias("_carried"))
+    joined = local.join(carried, "_block").withColumn(out, F.when(F.col("_first_in_block"), F.col("_carried")).otherwise(F.col("_local_prev")))
+    return _with_keys(joined, df.columns, keys, out)

@@ -21,6 +21,20 @@ def test_blank_names_hold_spaces_only(spark):
     assert [r.reason for r in messages.name_messages(topic).orderBy("seq").collect()] == ["blank_name", None]
 
 
+def test_nested_repeated_keys_are_an_object(spark):
+    topic = topic_of(spark, ['{"name": {"a": 1, "a": 2}}', '{"name": [{"a": 1, "a": 2}]}', '{"Name": 1}'])
+    found = messages.name_messages(topic).orderBy("seq").collect()
+    assert [(r.kind, r.firstname, r.reason) for r in found] == [("object", "", None), ("array", "", None), (None, None, "missing_field")]
+    times = topic_of(spark, ['{"time": {"a": 1, "a": 2}}', '{"Time": 1}'])
+    assert [r.reason for r in messages.time_messages(times).orderBy("seq").collect()] == ["not_string", "missing_field"]
+
+
+def test_exponent_numbers_keep_every_digit(spark):
+    topic = topic_of(spark, [f'{{"usecs": {n}}}' for n in ("1.234567890123456789e18", "12.5e0", "1e30", "1e3")] + ['{"usecs": {"a": 1, "a": 2}}'])
+    found = messages.usecs_messages(topic).orderBy("seq").collect()
+    assert [(r.usecs, r.form) for r in found] == [(1234567890123456789, "float"), (None, "float"), (None, "float"), (1000, "float"), (None, "other")]
+
+
 def test_an_object_of_many_members_is_read_as_one(spark, tmp_path):
     wide = json.dumps({f"k{i}": i for i in range(100_000)})
     topic = topic_of(spark, [wide, wide[:-1], '["a"]'])

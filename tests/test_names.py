@@ -36,7 +36,7 @@ REJECTED = [
 def test_first_names_and_totals(spark):
     topic = topic_of(spark, [m for m, _, _ in STREAM])
     sink = storage.shared_work_dir(spark, "names")
-    name_job.run_name_job(topic, sink, console_rows=0, block_width=4)
+    name_job.run_name_job(topic, sink, console=False, block_width=4)
     got = name_job.published(spark, sink).orderBy("seq").collect()
     assert [(r["firstname"], r["totalchars"]) for r in got] == [(f, t) for _, f, t in STREAM]
 
@@ -51,7 +51,7 @@ def test_strict_job_fails_naming_seq(spark):
     topic = topic_of(spark, ['{"name": "a b"}', "oops"])
     sink = storage.shared_work_dir(spark, "names")
     with pytest.raises(Exception, match="seq 1"):
-        name_job.run_name_job(topic, sink, strict=True, console_rows=0)
+        name_job.run_name_job(topic, sink, strict=True, console=False)
     assert name_job.published(spark, sink).count() == 0
 
 
@@ -68,7 +68,7 @@ def test_name_job_matches_brute_force(spark, odd, width):
     expected["totalchars"] = expected["length"].astype("int64").cumsum()
     sink = storage.shared_work_dir(spark, "names")
     state = name_job.run_name_job(topics.read_topic(spark, topics.table_path(odd, "name_topic")), sink,
-                                  console_rows=0, block_width=width)
+                                  console=False, block_width=width)
     got = name_job.published(spark, sink).toPandas().sort_values("seq").reset_index(drop=True)
     assert list(got["seq"]) == list(expected["seq"])
     assert list(got["totalchars"]) == list(expected["totalchars"])

@@ -33,13 +33,13 @@ def run(start, spark, values, sink, **options):
 def test_any_order_of_arrival_gives_the_batch_result(spark, again):
     sink = {n: storage.shared_work_dir(spark, n) for n in ("times", "names", "keyed", "minutes", "batch-times", "batch-names")}
     for _ in range(1 + again):
-        run(time_job.start_time_job_stream, spark, TIMES, sink["times"], console_rows=0)
-        run(name_job.start_name_job_stream, spark, NAMES, sink["names"], console_rows=0)
+        run(time_job.start_time_job_stream, spark, TIMES, sink["times"], console=False)
+        run(name_job.start_name_job_stream, spark, NAMES, sink["names"], console=False)
         if not again:
             run(keyed.start_keyed_total_stream, spark, NAMES, sink["keyed"])
             run(counts.start_minute_count_stream, spark, TIMES, sink["minutes"])
-    time_job.run_time_job(topic_of(spark, TIMES), sink["batch-times"], console_rows=0)
-    name_job.run_name_job(topic_of(spark, NAMES), sink["batch-names"], console_rows=0)
+    time_job.run_time_job(topic_of(spark, TIMES), sink["batch-times"], console=False)
+    name_job.run_name_job(topic_of(spark, NAMES), sink["batch-names"], console=False)
     assert rows_of(time_job.published(spark, sink["times"]), "seq", "usecs") == rows_of(time_job.published(spark, sink["batch-times"]), "seq", "usecs")
     columns = ("seq", "firstname", "totalchars", "value")
     assert rows_of(name_job.published(spark, sink["names"]), *columns) == rows_of(name_job.published(spark, sink["batch-names"]), *columns)

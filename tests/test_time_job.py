@@ -21,7 +21,7 @@ def _python_usecs(spark, tables):
 
 def test_time_job_matches_python_function(spark, odd):
     sink = storage.shared_work_dir(spark, "usecs")
-    time_job.run_time_job(topics.read_topic(spark, topics.table_path(odd, "time_topic")), sink, console_rows=0)
+    time_job.run_time_job(topics.read_topic(spark, topics.table_path(odd, "time_topic")), sink, console=False)
     got = {r["seq"]: r["usecs"] for r in time_job.published(spark, sink).collect()}
     assert got == _python_usecs(spark, odd)
     quarantined = time_job.quarantined(spark, sink)
@@ -39,8 +39,8 @@ def test_user_function_matches_builtin(spark, odd):
 def test_rerun_of_committed_batch_changes_nothing(spark):
     topic = topic_of(spark, ['{"time": "2026-03-01T00:00:00Z"}', '{"time": "x"}'])
     sink = storage.shared_work_dir(spark, "usecs")
-    first = time_job.run_time_job(topic, sink, console_rows=0)
-    again = time_job.run_time_job(topic, sink, console_rows=0)
+    first = time_job.run_time_job(topic, sink, console=False)
+    again = time_job.run_time_job(topic, sink, console=False)
     assert first == again == {"hwm": 1}
     assert time_job.published(spark, sink).count() == 1
     assert len(sinks.committed_batches(spark, sink)) == 1
@@ -49,12 +49,12 @@ def test_rerun_of_committed_batch_changes_nothing(spark):
 def test_strict_time_job(spark):
     sink = storage.shared_work_dir(spark, "usecs")
     good = topic_of(spark, ['{"time": "2026-03-01T00:00:00Z"}', '{"time": "2026-03-01T00:00:01.5z"}'])
-    time_job.run_time_job(good, sink, strict=True, console_rows=0)
+    time_job.run_time_job(good, sink, strict=True, console=False)
     assert sorted(r["usecs"] for r in time_job.published(spark, sink).collect()) == [1772323200000000, 1772323201500000]
     bad = topic_of(spark, ['{"time": "2026-03-01T00:00:00Z"}', None])
     sink = storage.shared_work_dir(spark, "usecs")
     with pytest.raises(Exception, match="seq 1"):
-        time_job.run_time_job(bad, sink, strict=True, console_rows=0)
+        time_job.run_time_job(bad, sink, strict=True, console=False)
     assert time_job.published(spark, sink).count() == 0
 
 

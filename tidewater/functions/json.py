@@ -99,28 +99,37 @@ def text_of(field: Column) -> Column:
     return text_of_typed(field, F.schema_of_variant(field))
 
 
-def integral_number(field: Column) -> Column:
+def integral_number(field: Column, value: Column, key: str) -> Column:
     """A JSON number with no nonzero fractional part within BIGINT range, else null.
 
     ``1773475953123456.0`` gives 1773475953123456; strings, booleans, JSON null and
-    numbers with a fraction give null.
+    numbers with a fraction give null. ``field`` is ``key`` of the object in ``value``.
+    Forms that a VARIANT holds as a double, such as ``1.234567890123456789e18``, are
+    read again as decimals, which keep every digit.
     """
     t = F.schema_of_variant(field)
     as_decimal = F.try_variant_get(field, "$", "decimal(38,18)")
-    as_double = F.try_variant_get(field, "$", "double")
+    exact = F.from_json(value, f"`{key}` DECIMAL(38,18)", _STRICT_OPTIONS)[key]
     return (
         F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(field, "$", "bigint"))
         .when(
             t.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)),
             as_decimal.try_cast("bigint"),
         )
-        .when(
-            t.isin("DOUBLE", "FLOAT")
-            & (as_double == F.floor(as_double))
-            & (as_double >= F.lit(-9.223372036854775808e18))
-            & (as_double < F.lit(9.223372036854775808e18)),
-            as_double.try_cast("bigint"),
-        )
+        .when(t.isin("DOUBLE", "FLOAT") & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    )
+
+
+def type_of_field(message: Column, value: Column, key: str) -> Column:
+    """``schema_of_variant`` of the field ``key``, where ``message`` is :func:`strict_object` of ``value``.
+
+    A VARIANT cannot hold an object with a repeated key and is null for it. Read as text such
+    a field is still there, and its first character tells an object from an array.
+    """
+    nested = F.when(message.isNotNull(), field_as_text(value, key))
+    return F.coalesce(
+        F.schema_of_variant(message[key]),
+        F.when(nested.startswith("{"), "OBJECT").when(nested.startswith("["), "ARRAY"),
     )
 
 
@@ -158,7 +167,7 @@ def with_field(df: DataFrame, value: str, key: str, prefix: str) -> DataFrame:
 
     * ``{prefix}_fast``: the string when ``value`` is exactly ``{"key": "<plain string>"}``;
     * ``{prefix}_msg``: otherwise, :func:`strict_object` of ``value`` (null for fast rows);
-    * ``{prefix}_type``: ``schema_of_variant`` of the field on the slow path.
+    * ``{prefix}_type``: :func:`type_of_field` of the field on the slow path.
 
     Each is its own projection, so the full JSON parse only runs for messages the
     regular expression does not settle. The fast path is exact: such a value is a
@@ -170,7 +179,7 @@ def with_field(df: DataFrame, value: str, key: str, prefix: str) -> DataFrame:
     out = out.withColumn(
         f"{prefix}_msg", F.when(F.col(f"{prefix}_fast").isNull(), strict_object(F.col(value), [key]))
     )
-    return out.withColumn(f"{prefix}_type", F.schema_of_variant(F.col(f"{prefix}_msg")[key]))
+    return out.withColumn(f"{prefix}_type", type_of_field(F.col(f"{prefix}_msg"), F.col(value), key))
 
 
 def kind_of_type(type_name: Column) -> Column:

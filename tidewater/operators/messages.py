@@ -26,6 +26,7 @@ from tidewater.functions.json import (
     string_value,
     strict_object,
     text_of_typed,
+    type_of_field,
     with_field,
 )
 
@@ -45,7 +46,7 @@ def time_field(topic: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("_f_fast").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("_f_msg").isNull(), F.lit("bad_json"))
-        .when(F.col("_f_msg")["time"].isNull(), F.lit("missing_field"))
+        .when(F.col("_f_type").isNull(), F.lit("missing_field"))
         .when(F.col("time").isNull(), F.lit("not_string"))
     )
     return df.withColumn("reason", reason).drop(*_HELPERS)
@@ -114,19 +115,19 @@ def usecs_messages(topic: DataFrame) -> DataFrame:
     df = topic.withColumn("_f_fast", F.when(digits != "", digits))
     df = df.withColumn("_f_msg", F.when(F.col("_f_fast").isNull(), strict_object(value, ["usecs"])))
     field = F.col("_f_msg")["usecs"]
-    df = df.withColumn("_f_type", F.schema_of_variant(field))
+    df = df.withColumn("_f_type", type_of_field(F.col("_f_msg"), value, "usecs"))
     df = df.withColumn("_f_text", F.when(F.col("_f_type").isNotNull(), field_as_text(value, "usecs")))
     kind = kind_of_type(F.col("_f_type"))
     form = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.col("_f_fast").isNotNull(), F.lit("integer"))
         .when(F.col("_f_msg").isNull(), F.lit("bad_json"))
-        .when(field.isNull(), F.lit("missing"))
+        .when(F.col("_f_type").isNull(), F.lit("missing"))
         .when(kind == "number", number_form(F.col("_f_text")))
         .when(kind.isin("string", "null"), kind)
         .otherwise(F.lit("other"))
     )
-    usecs = F.when(F.col("_f_fast").isNotNull(), F.col("_f_fast").try_cast("long")).otherwise(integral_number(field))
+    usecs = F.when(F.col("_f_fast").isNotNull(), F.col("_f_fast").try_cast("long")).otherwise(integral_number(field, value, "usecs"))
     return df.withColumn("usecs", usecs).withColumn("form", form).drop(*_HELPERS, "_f_text")
 
 

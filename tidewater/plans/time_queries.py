@@ -173,28 +173,28 @@ def time_demo_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = storage.shared_work_dir(spark, "time-messages")
     write_messages(time_messages_of(records), folder)
     sink = storage.shared_work_dir(spark, "usecs-topic")
-    time_job.run_time_job(topics.read_topic(spark, folder), sink, console_rows=0)
+    time_job.run_time_job(topics.read_topic(spark, folder), sink, console=False)
     return time_job.published(spark, sink).select("seq", "usecs")
 
 
 def time_to_usecs_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time job over the landed topic: publish ``{"usecs": n}`` messages, quarantine the rest."""
     sink = storage.shared_work_dir(spark, "usecs-topic")
-    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console_rows=20)
+    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console=True)
     return time_job.published(spark, sink).select("seq", "usecs")
 
 
 def time_to_usecs_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time job with fail-on-first-bad-record handling: nothing is published if any record is rejected."""
     sink = storage.shared_work_dir(spark, "usecs-topic")
-    time_job.run_time_job(_time_topic(spark, tables_dir), sink, strict=True, console_rows=20)
+    time_job.run_time_job(_time_topic(spark, tables_dir), sink, strict=True, console=True)
     return time_job.published(spark, sink).select("seq", "usecs")
 
 
 def usecs_results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-job results merged into a table keyed by source seq; replays insert and change nothing."""
     sink = storage.shared_work_dir(spark, "usecs-topic")
-    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console_rows=0)
+    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console=False)
     table = storage.shared_work_dir(spark, "usecs-results")
     results = time_job.published(spark, sink).select("seq", "usecs")
     return tables.upsert_new_keys(spark, table, results, "seq").select("seq", "usecs")
@@ -203,5 +203,5 @@ def usecs_results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_job_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the time job rejects, one per seq, with the reason and the landed value."""
     sink = storage.shared_work_dir(spark, "usecs-topic")
-    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console_rows=0)
+    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console=False)
     return time_job.quarantined(spark, sink).select("seq", "reason", "value")

@@ -16,6 +16,7 @@ from tidewater.sources import topics
 
 TOP_WORDS = 100
 SKETCH_SHARE = 0.001
+SKETCH_ITEMS = 24576
 DISTINCT_RSD = 0.005
 
 # The word histogram as DuckDB states it: ASCII word runs of the lower-cased
@@ -149,12 +150,13 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_frequency_sketch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words carrying at least 0.1% of all tokens, with their counts.
 
-    The summary is the partial-aggregated histogram; its counts are exact, so
-    they are never below the true count and within any allowed excess.
+    Each task keeps a frequent-items sketch of bounded size, and only sketches are
+    shuffled. An estimate is never below the true count, and above it by at most
+    3.5 tokens in ``SKETCH_ITEMS`` / 0.75, here about 0.011% of all tokens.
     """
-    counts = word_count(spark, tables_dir)
-    # The token total is a scalar subquery: one value computed once, no join.
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * F.lit(SKETCH_SHARE)).select(
-        "word", F.col("count").alias("est_count")
-    )
+    words = _lines(spark, tables_dir).select(F.explode(text.word_tokens(F.col("text"))).alias("word"))
+    # No more than 1 / SKETCH_SHARE words and those within the error can reach the share.
+    most = int(2 / SKETCH_SHARE)
+    summary = words.agg(F.expr(f"approx_top_k(word, {most}, {SKETCH_ITEMS})").alias("top"), F.count("*").alias("n"))
+    found = summary.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * F.lit(SKETCH_SHARE))
+    return found.select(F.col("item").alias("word"), F.col("count").alias("est_count"))

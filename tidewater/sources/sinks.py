@@ -20,7 +20,9 @@ import hashlib
 import json
 import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -146,9 +148,18 @@ def read_state(spark: SparkSession, sink_dir: str, before: int | None = None) ->
     return best[0], json.loads(text)
 
 
-def print_console(df: DataFrame, rows: int = 20) -> None:
-    """Console sink: print the first rows of a result."""
-    df.show(rows, truncate=False)
+def print_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass record batches on and print the ``value`` of every published row."""
+    for batch in batches:
+        rows = zip(batch.column("status").to_pylist(), batch.column("value").to_pylist())
+        lines = [f"{value}\n" for status, value in rows if status == PUBLISHED]
+        print("".join(lines), end="", flush=True)
+        yield batch
+
+
+def printed(df: DataFrame) -> DataFrame:
+    """``df`` unchanged; the tasks that write it print its messages to their executor's log on the way."""
+    return df.mapInArrow(print_messages, df.schema)
 
 
 def publish_to_kafka(df: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str | None = None):

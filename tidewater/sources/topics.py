@@ -35,6 +35,9 @@ TEXT_LINES_SCHEMA = StructType(
     ]
 )
 
+#: Low bits of a broker record's ``seq`` that hold its offset; the partition is above them.
+OFFSET_BITS = 47
+
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 
 
@@ -57,11 +60,7 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
                      stream: bool = True) -> DataFrame:
-    """Read a Kafka topic into the topic layout (needs the Kafka connector on the classpath).
-
-    The key is not used. ``seq`` has no meaning on a multi-partition broker topic,
-    so it is left null there; jobs order by ``(msg_partition, msg_offset)`` instead.
-    """
+    """Read a Kafka topic into the topic layout (needs the Kafka connector on the classpath)."""
     reader = spark.readStream if stream else spark.read
     raw = (
         reader.format("kafka")
@@ -70,8 +69,20 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, st
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return raw.select(
-        F.lit(None).cast("long").alias("seq"),
+    return from_broker(raw)
+
+
+def from_broker(records: DataFrame) -> DataFrame:
+    """Records as a broker delivers them (partition, offset, timestamp, value bytes) in the topic layout.
+
+    A broker topic has no landing position, so ``seq`` is made of partition and offset: it tells
+    records apart as they do and orders them by partition, then offset. The key is not used.
+    Partitions of 65,536 and offsets of 2^47 and above, which do not fit, fail the job.
+    """
+    fits = F.col("partition").between(0, (1 << 63 - OFFSET_BITS) - 1) & F.col("offset").between(0, (1 << OFFSET_BITS) - 1)
+    position = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
+    return records.select(
+        F.when(fits, position).otherwise(F.raise_error(F.lit("partition or offset out of range"))).alias("seq"),
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_ts"),
@@ -79,6 +90,12 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, st
     )
 
 
+def broker_position(seq: Column) -> list[Column]:
+    """``msg_partition`` and ``msg_offset`` of a ``seq`` made by :func:`from_broker`."""
+    partition, offset = F.shiftright(seq, OFFSET_BITS).cast("int"), seq.bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))
+    return [partition.alias("msg_partition"), offset.alias("msg_offset")]
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read landed text lines with the declared schema."""
     return spark.read.schema(TEXT_LINES_SCHEMA).parquet(path)

@@ -7,8 +7,8 @@ batch job calls once with the whole table as batch 0:
 2. unless this batch is already committed, drop records at or below the position the
    run starts after and, in a stream, those whose ``seq`` an earlier batch handled;
    transform the rest and write them with :func:`sinks.write_batch`;
-3. print the batch's published rows to the console from the written output;
-4. derive and store the state this batch leaves behind.
+   each task also prints the messages it publishes, if asked to;
+3. derive and store the state this batch leaves behind.
 
 Rows with equal ``seq`` are copies. Files may arrive in any order of ``seq``, so a stream
 notes the values of each batch and compares a new batch with those in its own range.
@@ -20,7 +20,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewater.sources import sinks
 
@@ -58,8 +57,7 @@ def run_batch(
     sink_dir: str,
     transform: Transform,
     initial_state: dict,
-    published_schema: StructType | None = None,
-    console_rows: int = 0,
+    console: bool = False,
     track_seen: bool = False,
 ) -> dict:
     """Process one batch exactly once and return the state it leaves.
@@ -81,14 +79,13 @@ def run_batch(
         # The transform may read the previous batch's committed output (e.g. carried state rows).
         context = dict(state, previous_attempt=committed.get(previous[0]) if previous else None)
         out = transform(fresh, context)
+        out = sinks.printed(out) if console else out
         # The state this batch leaves is observed while it is written: no second pass.
         observation = Observation(f"batch-{batch_id}")
         out = out.observe(observation, *_summary_columns(out.columns))
         attempt, wrote = sinks.write_batch_once(out, sink_dir, batch_id)
         if wrote:
             observed = observation.get
-        if console_rows and published_schema is not None:
-            sinks.print_console(sinks.read_batch_status(spark, attempt, sinks.PUBLISHED, published_schema), console_rows)
     stored = sinks.read_state(spark, sink_dir, before=batch_id + 1)
     if stored is not None and stored[0] == batch_id:
         return stored[1]

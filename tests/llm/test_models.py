@@ -45,6 +45,17 @@ def test_held_out_toxicity(spark, documents):
     assert toxicity.without_toxic(documents(rows), labels.limit(0)).count() == 900
 
 
+@pytest.mark.parametrize("toxic", [1, 3, 6])
+def test_few_toxic_labels_suffice(spark, documents, toxic):
+    pick = random.Random(2)
+    bad = sorted(range(200), key=lambda i: i * 0x9E3779B1 % 2**32)[::5][:toxic]
+    text = lambda i: " ".join([f"word{pick.randrange(50)}" for _ in range(20)] + ["nasty"] * 3 * (i in bad))
+    docs = documents([(i, text(i)) for i in range(200)])
+    labels = spark.createDataFrame([(i, int(i in bad)) for i in range(200)], "doc_id bigint, toxic int")
+    kept = {r.doc_id for r in toxicity.without_toxic(docs, labels).collect()}
+    assert not kept & set(bad) and len(kept) > 190
+
+
 def test_attention_slopes_match_differences():
     rng = np.random.default_rng(3)
     ids = rng.integers(1, 50, 200)

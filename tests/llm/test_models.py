@@ -56,6 +56,20 @@ def test_few_toxic_labels_suffice(spark, documents, toxic):
     assert not kept & set(bad) and len(kept) > 190
 
 
+def test_thresholds_follow_the_share_of_toxic_texts():
+    logits, labels = np.array([0.0, 1, 2, 3, 4, 5]), np.array([0, 0, 1, 1, 0, 1])
+    cut = lambda clean, toxic: toxicity._calibrate(logits, np.zeros(6, int), labels, 1, np.array([clean, toxic]))[0]
+    assert cut(900, 100) == 4.5 and cut(100, 900) == 1.5
+
+
+def test_a_bounded_sample_keeps_the_counts_of_all_labels(spark, documents, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda sample, totals=None: seen.append((len(sample), None if totals is None else totals.tolist())))
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(100)], "doc_id bigint, toxic int")
+    toxicity.learn_toxicity(documents([(i, "a text") for i in range(100)]), labels, sample_rows=10)
+    assert seen == [(20, [90, 10])]
+
+
 def test_attention_slopes_match_differences():
     rng = np.random.default_rng(3)
     ids = rng.integers(1, 50, 200)

@@ -70,34 +70,63 @@ def test_a_bounded_sample_keeps_the_counts_of_all_labels(spark, documents, monke
     assert seen == [(20, [90, 10])]
 
 
+def small_model(counts):
+    ranks = attention.ranks_by_count(counts, 0)
+    model = attention.AttentionModel.start(ranks, counts, np.ones((attention.SLOTS, attention.SLOTS)))
+    model.weights["choice"] = np.random.default_rng(4).normal(0, 0.3, model.weights["choice"].shape)
+    model.weights = {k: v.astype(float) for k, v in model.weights.items()}
+    return model
+
+
 def test_attention_slopes_match_differences():
-    rng = np.random.default_rng(3)
-    ids = rng.integers(1, 50, 200)
-    ends = np.array([70, 71, 200])
+    ids = np.random.default_rng(3).integers(1, 900, 400)
+    ends = np.array([170, 171, 400])
     ids[ends - 1] = 0
-    slot_of = attention.slots_by_count(np.bincount(ids, minlength=60), 0)
-    model = attention.AttentionModel.start(slot_of, np.bincount(ids, minlength=60), np.ones((attention.SLOTS, attention.SLOTS)))
-    model.weights = {k: v.astype(float) for k, v in model.weights.items()}
+    model = small_model(np.bincount(ids, minlength=900))
     first, begin = attention.windows(ends)
     stop = np.minimum(first + attention.SCORED, ends[np.searchsorted(ends, first, side="right")])
-    slopes = model._slopes(slot_of[ids], ends, first, begin, stop)
-    for name, slope in slopes.items():
+    slopes = model._slopes(model.rank_of[ids], first, begin, stop)[2]
+    assert {name for name, _, _ in slopes} == set(model.weights)
+    for name, rows, slope in slopes:
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
-        losses = []
-        for move in (1e-3, -2e-3):
-            model.weights[name][at] += move
-            losses.append(-model.score(ids, ends)[1].mean())
-        model.weights[name][at] += 1e-3
+        table, losses = model.weights[name][rows].copy(), []
+        for move in (1e-3, -1e-3):
+            changed = table.copy()
+            changed[at] += move
+            model.weights[name][rows] = changed
+            losses.append(-model.score(ids, ends).mean())
+        model.weights[name][rows] = table
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(slope[at], rel=0.02, abs=1e-4)
 
 
 def test_chances_of_the_next_id_sum_to_one():
-    counts = np.arange(300)
-    slot_of = attention.slots_by_count(counts, 7)
-    model = attention.AttentionModel.start(slot_of, counts, np.ones((attention.SLOTS, attention.SLOTS)))
-    context = np.array([5, 9, 200])
-    chances = [math.exp(model.score(np.append(context, i), np.array([4]))[0][3]) for i in range(300)]
-    assert sum(chances) == pytest.approx(1, abs=1e-3)
+    for size in (60, 900):
+        model = small_model(np.arange(size))
+        chances = [math.exp(model.score(np.array([5, 9, 20, i]), np.array([4]))[3]) for i in range(size)]
+        assert sum(chances) == pytest.approx(1, abs=1e-3)
+
+
+def test_context_tells_rare_ids_apart():
+    model = small_model(np.arange(900))
+    one, other = np.flatnonzero(attention.slots_of(model.rank_of) == attention.SLOTS - 1)[:2]
+    chance = lambda early, late: model.score(np.array([early, *[7] * 100, late]), np.array([102]))[-1]
+    assert chance(one, 9) != chance(other, 9)
+    assert chance(one, one) - chance(one, other) != pytest.approx(chance(other, one) - chance(other, other), abs=1e-9)
+
+
+def test_every_training_text_shapes_the_model(documents, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "LEAST_IDS", 0)
+    seen = []
+    monkeypatch.setattr(lm_scoring, "mixing_shares", lambda times: seen.append(times.sum()) or np.full(4, 1 / 4))
+    rows = [(i, f"text number{i}") for i in range(700)]
+    lm_scoring.score_texts(documents(rows), F.lit(True), vocabulary.tokenizer_path("byte_bpe_50k.json"))
+    assert seen == [pytest.approx(3 * 700, rel=1e-4)]
+
+
+def test_mixing_shares_follow_the_better_part():
+    chances = np.array([[0.5, 0, 0.01, 0], [0.4, 0, 0.02, 0], [0.001, 0, 0.3, 0]])
+    shares = lm_scoring.mixing_shares(np.bincount(lm_scoring.chance_levels(chances), minlength=lm_scoring.LEVELS**4))
+    assert shares[0] > 0.6 and shares[2] > 0.25 and shares.sum() == pytest.approx(1)
 
 
 def test_shares_of_the_text_before():

@@ -1,38 +1,49 @@
 """A small causal self-attention model over subword ids, in numpy.
 
-Ids are grouped into slots: the most frequent have one of their own, the others share
-some. The model gives the next slot from the last one (log counts of the corpus) and from
-an attention layer over the context; the id within its slot follows the corpus's counts.
+Every id has a vector of its own in the context. The next id is chosen in two steps, so
+that not all ids need a chance at each place: first its slot, a group of ids that are
+about as frequent (the most frequent are alone in theirs), then the id within the slot.
+Both steps start from log counts of the corpus and add what an attention layer over the
+context and the last id say.
 Texts are read in overlapping windows: each covers twice as many ids as it scores, so every
 id is scored once and, but for a text's start, with at least half a window of context.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-SLOTS = 128
-SHARED_SLOTS = 24
+SLOTS = 256
+SINGLE_SLOTS = 128
 SIZE = 32
-SCORED = 32
-BATCH_WINDOWS = 64
+SCORED = 128
+BATCH_WINDOWS = 32
+#: Places whose chances within a shared slot are worked out together, at most.
+SLOT_PLACES = 1024
 #: Added to the weight of what a position must not see: ids that follow it, or another text's.
 HIDDEN = np.float32(-1e9)
-ONES = np.ones(SLOTS, np.float32)
 AHEAD = np.where(np.arange(2 * SCORED) > np.arange(SCORED, 2 * SCORED)[:, None], HIDDEN, np.float32(0))
 
 
-def slots_by_count(counts: np.ndarray, end_id: int) -> np.ndarray:
-    """The slot of each id; the end id always has slot 0 to itself."""
+def ranks_by_count(counts: np.ndarray, end_id: int) -> np.ndarray:
+    """The rank of each id by its count; the end id always has rank 0."""
     order = np.lexsort((np.arange(len(counts)), -counts))
-    order = np.append(end_id, order[order != end_id])
-    slots = np.arange(len(counts)) - (SLOTS - SHARED_SLOTS)
-    slots = np.where(slots < 0, np.arange(len(counts)), SLOTS - SHARED_SLOTS + np.maximum(slots, 0) % SHARED_SLOTS)
-    found = np.empty(len(counts), np.int64)
-    found[order] = slots
-    return found
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.append(end_id, order[order != end_id])] = np.arange(len(counts))
+    return ranks
+
+
+def slot_starts(size: int) -> np.ndarray:
+    """The first rank of each slot, and the number of ids; slots grow in proportion to the rank."""
+    shared = np.round(np.geomspace(SINGLE_SLOTS, max(size, SINGLE_SLOTS), SLOTS - SINGLE_SLOTS + 1)).astype(np.int64)
+    return np.minimum(np.append(np.arange(SINGLE_SLOTS), shared), size)
+
+
+def slots_of(ranks: np.ndarray) -> np.ndarray:
+    """The slot of each id."""
+    return np.searchsorted(slot_starts(len(ranks)), ranks, side="right") - 1
 
 
 def windows(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,91 +55,154 @@ def windows(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins[text] + turn * SCORED, begins[text]
 
 
+def row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return rows[order[first]], np.add.reduceat(values[order], first, axis=0)
+
+
 @dataclass
 class AttentionModel:
+    """Tables with a row for each id are in the order of the ids' ranks."""
+
+    rank_of: np.ndarray
     slot_of: np.ndarray
     pairs: np.ndarray
     within: np.ndarray
     weights: dict[str, np.ndarray]
+    squares: dict[str, np.ndarray]
 
     @staticmethod
-    def start(slot_of: np.ndarray, counts: np.ndarray, pairs: np.ndarray, seed: int = 5) -> AttentionModel:
+    def start(rank_of: np.ndarray, counts: np.ndarray, pairs: np.ndarray, seed: int = 5) -> AttentionModel:
         """From id counts and counts of slot pairs of a corpus; attention begins at random."""
-        smooth = counts + 1.0
+        size, slot_of = len(rank_of), np.sort(slots_of(rank_of))
+        smooth = np.empty(size)
+        smooth[rank_of] = counts + 1.0
         within = np.log(smooth / np.bincount(slot_of, smooth, SLOTS)[slot_of]).astype(np.float32)
-        overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + SLOTS)
-        mixed = (pairs + 20 * overall) / (pairs.sum(axis=1, keepdims=True) + 20)
+        used = np.bincount(slot_of, minlength=SLOTS) > 0
+        overall = (pairs.sum(axis=0) + 1) * used
+        mixed = pairs * used + 20 * overall / overall.sum()
+        logs = np.where(used, np.log(np.maximum(mixed / mixed.sum(axis=1, keepdims=True), 1e-30)), HIDDEN)
         rng = np.random.default_rng(seed)
-        shapes = {"embed": (SLOTS, SIZE), "place": (2 * SCORED, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE), "out": (SIZE, SLOTS)}
+        shapes = {"embed": (size, SIZE), "place": (2 * SCORED, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE), "last": (SIZE, SIZE), "out": (SLOTS, SIZE)}
         weights = {k: rng.normal(0, 0.02 if k == "out" else SIZE**-0.5, s).astype(np.float32) for k, s in shapes.items()}
-        return AttentionModel(slot_of, np.log(mixed).astype(np.float32), within, weights)
+        weights["choice"] = np.zeros((size, SIZE), np.float32)
+        return AttentionModel(rank_of, slot_of, logs.astype(np.float32), within, weights, {k: np.zeros(len(w), np.float32) for k, w in weights.items()})
 
-    def _read(self, slots: np.ndarray, ends: np.ndarray, first: np.ndarray, begin: np.ndarray) -> dict[str, np.ndarray]:
-        """Activations of some windows. The slot before a text's first is that of its end id, 0."""
+    def copy(self) -> AttentionModel:
+        """One that can be trained without a change to this one."""
+        own = lambda tables: {k: t.copy() for k, t in tables.items()}
+        return replace(self, weights=own(self.weights), squares=own(self.squares))
+
+    def _read(self, ranks: np.ndarray, first: np.ndarray, begin: np.ndarray) -> dict[str, np.ndarray]:
+        """Activations of some windows. The id before a text's first is the end id."""
         w = self.weights
         before = first[:, None] + np.arange(-SCORED - 1, SCORED - 1)
-        seen = np.where(before < begin[:, None], 0, slots[np.clip(before, 0, len(slots) - 1)])
+        seen = np.where(before < begin[:, None], 0, ranks[np.clip(before, 0, len(ranks) - 1)])
         x = w["embed"][seen] + w["place"]
         query, key, value = x[:, SCORED:] @ w["query"], x @ w["key"], x @ w["value"]
-        weight = query @ key.transpose(0, 2, 1) * SIZE**-0.5
+        weight = query @ key.transpose(0, 2, 1)
+        weight *= np.float32(SIZE**-0.5)
         weight += AHEAD
         weight += np.where(before < begin[:, None] - 1, HIDDEN, np.float32(0))[:, None, :]
+        weight -= weight.max(axis=2, keepdims=True)
         np.exp(weight, out=weight)
         weight /= weight.sum(axis=2, keepdims=True)
-        context = weight @ value
-        logits = (context.reshape(-1, SIZE) @ w["out"]).reshape(len(first), SCORED, SLOTS)
-        logits += self.pairs[seen[:, SCORED:]]
-        return {"seen": seen, "x": x, "query": query, "key": key, "value": value, "weight": weight, "context": context, "logits": logits}
-
-    def score(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log probabilities of each id and of its slot; every text ends with the end id."""
-        slots = self.slot_of[ids]
-        chance = np.zeros(len(ids))
+        return {"seen": seen, "x": x, "query": query, "key": key, "value": value, "weight": weight, "context": weight @ value + x[:, SCORED:] @ w["last"]}
+
+    def _choose(self, context: np.ndarray, last: np.ndarray, own: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log chances of the slot and, within it, of each id ``own``, from a row of context for each.
+
+        ``slopes`` receives those of the summed loss.
+        """
+        w, slot, rows = self.weights, self.slot_of[own], np.arange(len(own))
+        logits = context @ w["out"].T
+        logits += self.pairs[self.slot_of[last]]
+        logits -= logits.max(axis=1, keepdims=True)
+        chosen = logits[rows, slot]
+        np.exp(logits, out=logits)
+        total = logits.sum(axis=1)
+        inside = np.zeros(len(own), context.dtype)
+        if slopes is not None:
+            logits /= total[:, None]
+            logits[rows, slot] -= 1
+            slopes["context"], slopes["out"], slopes["choice"] = logits @ w["out"], logits.T @ context, []
+        order = np.argsort(slot, kind="stable")
+        order = order[np.searchsorted(slot[order], SINGLE_SLOTS) :]
+        edges = np.flatnonzero(np.diff(slot[order], prepend=-1, append=-1))
+        starts = slot_starts(len(self.slot_of))
+        for a, b in zip(edges[:-1], edges[1:]):
+            ids = slice(*starts[slot[order[a]] : slot[order[a]] + 2])
+            for at in range(a, b, SLOT_PLACES):
+                part = order[at : min(at + SLOT_PLACES, b)]
+                here, chances = np.arange(len(part)), context[part] @ w["choice"][ids].T
+                chances += self.within[ids]
+                chances -= chances.max(axis=1, keepdims=True)
+                mine = own[part] - ids.start
+                inside[part] = chances[here, mine]
+                np.exp(chances, out=chances)
+                sums = chances.sum(axis=1)
+                inside[part] -= np.log(sums)
+                if slopes is not None:
+                    chances /= sums[:, None]
+                    chances[here, mine] -= 1
+                    slopes["context"][part] += chances @ w["choice"][ids]
+                    slopes["choice"].append((ids, chances.T @ context[part]))
+        return chosen - np.log(total), inside
+
+    def score(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Natural log probability of each id; every text ends with the end id."""
+        ranks, chance = self.rank_of[ids], np.zeros(len(ids))
         first, begin = windows(ends)
         stop = np.minimum(first + SCORED, ends[np.searchsorted(ends, first, side="right")])
         for at in range(0, len(first), BATCH_WINDOWS):
             part = slice(at, at + BATCH_WINDOWS)
-            logits = self._read(slots, ends, first[part], begin[part])["logits"]
+            read = self._read(ranks, first[part], begin[part])
             there = first[part, None] + np.arange(SCORED)
             real = there < stop[part, None]
-            own = slots[np.minimum(there, len(slots) - 1)]
-            chosen = np.take_along_axis(logits, own[..., None], axis=2)[..., 0]
-            np.exp(logits, out=logits)
-            chance[there[real]] = (chosen - np.log(logits @ ONES))[real]
-        return chance + self.within[ids], chance
-
-    def train(self, ids: np.ndarray, ends: np.ndarray, steps: int = 1200, batch: int = 48, rate: float = 3e-3, seed: int = 6) -> None:
-        """Adam steps on random windows of some texts."""
-        slots, (first, begin), rng = self.slot_of[ids], windows(ends), np.random.default_rng(seed)
-        stop = np.minimum(first + SCORED, ends[np.searchsorted(ends, first, side="right")])
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            rows = rng.integers(0, len(first), batch)
-            slopes = self._slopes(slots, ends, first[rows], begin[rows], stop[rows])
-            for name, slope in slopes.items():
-                mean, square = moments[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                pace = rate * min(1, 2 * (1 - step / steps))
-                self.weights[name] -= (pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-
-    def _slopes(self, slots: np.ndarray, ends: np.ndarray, first: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> dict[str, np.ndarray]:
-        w, a = self.weights, self._read(slots, ends, first, begin)
+            chance[there[real]] = np.add(*self._choose(read["context"][real], read["seen"][:, SCORED:][real], ranks[there[real]]))
+        return chance
+
+    def train(self, ids: np.ndarray, ends: np.ndarray, passes: int = 1, rate: float = 0.05, seed: int = 6) -> np.ndarray:
+        """Gradient steps over all windows of some texts, in random order.
+
+        Returns the log probability that each id had just before the first step on it.
+        """
+        ranks, (first, begin), rng = self.rank_of[ids], windows(ends), np.random.default_rng(seed)
+        stop, before = np.minimum(first + SCORED, ends[np.searchsorted(ends, first, side="right")]), np.zeros(len(ids))
+        for turn in range(passes):
+            order = rng.permutation(len(first))
+            for at in range(0, len(order), BATCH_WINDOWS):
+                rows = order[at : at + BATCH_WINDOWS]
+                there, chance, slopes = self._slopes(ranks, first[rows], begin[rows], stop[rows])
+                if not turn:
+                    before[there] = chance
+                for name, part, slope in slopes:
+                    squares = self.squares[name][part] + np.square(slope).mean(axis=1)
+                    self.squares[name][part] = squares
+                    self.weights[name][part] -= rate * slope / (np.sqrt(squares) + np.float32(1e-6))[:, None]
+        return before
+
+    def _slopes(self, ranks: np.ndarray, first: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        """The places that some windows score, their log chances, and slopes of the mean loss as (name, rows, values)."""
+        w, a = self.weights, self._read(ranks, first, begin)
         there = first[:, None] + np.arange(SCORED)
         real = there < stop[:, None]
-        error = np.exp(a["logits"] - a["logits"].max(axis=2, keepdims=True))
-        error /= error.sum(axis=2, keepdims=True)
-        own = slots[np.minimum(there, len(slots) - 1)]
-        np.put_along_axis(error, own[..., None], np.take_along_axis(error, own[..., None], axis=2) - 1, axis=2)
-        error *= real[..., None] / real.sum()
-        context = error @ w["out"].T
+        found: dict = {}
+        chance = np.add(*self._choose(a["context"][real], a["seen"][:, SCORED:][real], ranks[there[real]], found))
+        context = np.zeros_like(a["context"])
+        context[real] = found["context"]
         weight = context @ a["value"].transpose(0, 2, 1)
         value = a["weight"].transpose(0, 2, 1) @ context
-        weight = a["weight"] * (weight - (weight * a["weight"]).sum(axis=2, keepdims=True)) * SIZE**-0.5
+        weight -= (weight * a["weight"]).sum(axis=2, keepdims=True)
+        weight *= a["weight"]
+        weight *= np.float32(SIZE**-0.5)
         query, key = weight @ a["key"], weight.transpose(0, 2, 1) @ a["query"]
         x = key @ w["key"].T + value @ w["value"].T
-        x[:, SCORED:] += query @ w["query"].T
-        embed = np.zeros_like(w["embed"])
-        np.add.at(embed, a["seen"], x)
+        x[:, SCORED:] += query @ w["query"].T + context @ w["last"].T
         inner = lambda left, right: left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
-        return {"embed": embed, "place": x.sum(axis=0), "query": inner(a["x"][:, SCORED:], query), "key": inner(a["x"], key), "value": inner(a["x"], value), "out": inner(a["context"], error)}
+        late, every = a["x"][:, SCORED:], slice(None)
+        slopes = [("place", every, x.sum(axis=0)), ("query", every, inner(late, query)), ("key", every, inner(a["x"], key)), ("value", every, inner(a["x"], value)), ("last", every, inner(late, context)), ("out", every, found["out"])]
+        slopes += [("embed", *row_sums(a["seen"].ravel(), x.reshape(-1, SIZE))), *(("choice", *c) for c in found["choice"])]
+        return there[real], chance, [(name, rows, slope / real.sum().astype(np.float32)) for name, rows, slope in slopes]

@@ -94,3 +94,18 @@ def test_packed_documents_are_whole(documents):
 
 def test_tokenizer_folder_is_a_parameter():
     assert vocabulary.tokenizer_path("x.json", "/models") == os.path.join("/models", "x.json")
+
+
+def thue_morse(letters, bits=11):
+    """Two such words with swapped letters have the same polynomial hash modulo a power of two."""
+    return "".join(letters[i.bit_count() % 2] for i in range(1 << bits))
+
+
+def test_words_with_equal_hashes_are_told_apart(tokenizer):
+    path, library = tokenizer
+    texts = [thue_morse("ab"), thue_morse("ba"), thue_morse("ab")]
+    for merge in (bpe_codec.merge_by_scan, token_counts.merge_together):
+        encoder = pretokens.Encoder(vocabulary.load(path), merge)
+        for batch in (texts, texts[::-1]):
+            ids, ends = encoder.encode(batch)
+            assert [part.tolist() for part in np.split(ids, ends[:-1])] == [e.ids for e in library.encode_batch(batch, add_special_tokens=False)]

@@ -12,6 +12,7 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -23,7 +24,9 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 #: Surrogates never occur in decoded text: the first ends a text, the next ones stand for special strings.
 FIRST_MARK = 0xD800
 CHUNK_CHARS = 1 << 20
+#: Distinct pre-tokens and bytes of them that are kept; beyond either they are forgotten and encoded anew.
 KEPT_WORDS = 1 << 19
+KEPT_BYTES = 1 << 26
 _BASE = np.uint64(0x5851F42D4C957F2D)
 
 Merge = Callable[[Vocabulary, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -63,6 +66,40 @@ def span_hashes(raw: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.nd
     return (sums[first + length] - sums[first]) * down[first] + length.astype(np.uint64)
 
 
+def unequal_spans(raw: np.ndarray, first: np.ndarray, other: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Numbers of the spans whose bytes from ``first`` and from ``other`` are not the same."""
+    rows = np.flatnonzero((first != other) & (length > 0))
+    first, other, length = first[rows], other[rows], length[rows]
+    ends, begin, apart = np.cumsum(length), 0, [np.zeros(0, np.int64)]
+    while begin < len(rows):
+        stop = int(np.searchsorted(ends, ends[begin] - length[begin] + CHUNK_CHARS, side="right"))
+        if stop <= begin:
+            stop = begin + 1
+            a, b, n = int(first[begin]), int(other[begin]), int(length[begin])
+            differs = [] if np.array_equal(raw[a : a + n], raw[b : b + n]) else [begin]
+        else:
+            part = slice(begin, stop)
+            at = np.flatnonzero(raw[ragged(first[part], length[part])] != raw[ragged(other[part], length[part])])
+            differs = np.unique(np.searchsorted(ends, at + ends[begin] - length[begin], side="right"))
+        apart.append(rows[differs] if len(differs) else apart[0])
+        begin = stop
+    return np.concatenate(apart)
+
+
+def alike(raw: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans that stand for all others, and which of them holds the same bytes as each span.
+
+    Spans are grouped by hash and then compared; one that only shares the hash stands for itself.
+    """
+    _, sample, which = np.unique(span_hashes(raw, first, length), return_index=True, return_inverse=True)
+    other = sample[which]
+    same_length = length == length[other]
+    apart = unequal_spans(raw, first, first[other], np.where(same_length, length, 0))
+    apart = np.union1d(apart, np.flatnonzero(~same_length))
+    which[apart] = len(sample) + np.arange(len(apart))
+    return np.append(sample, apart), which
+
+
 def _contractions(codes: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where 's 't 're 've 'm 'll 'd begin a pre-token, and how long each is."""
     at = np.flatnonzero(codes == ord("'"))
@@ -106,17 +143,21 @@ def _normal(text: str, keeps_spaces: bool) -> str:
 
 
 class Encoder:
-    """Token ids of whole texts, by a merge step that is given distinct pre-tokens only."""
+    """Token ids of whole texts, by a merge step that is given distinct pre-tokens only.
+
+    Without ``finds_specials`` special strings inside a text are ordinary text.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, merge: Merge):
+    def __init__(self, vocabulary: Vocabulary, merge: Merge, finds_specials: bool = True):
         self.vocabulary, self.merge = vocabulary, merge
-        self.specials = list(vocabulary.specials)
+        self.specials = list(vocabulary.specials) if finds_specials else []
         self.pattern = re.compile("|".join(re.escape(s) for s in sorted(self.specials, key=len, reverse=True)) or r"(?!)")
         self._forget()
 
     def _forget(self) -> None:
         ids = [self.vocabulary.specials[s] for s in self.specials]
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
+        self.held = 0
         self.counts = np.array([0, *[1] * len(ids)], np.int64)
         self.ids = np.array(ids, np.int32)
 
@@ -143,26 +184,23 @@ class Encoder:
         return slots, np.flatnonzero(marks & (slots == 0))[1:]
 
     def _entries(self, raw: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
-        if not len(first):
-            return first
-        hashes = span_hashes(raw, first, length)
-        hashes, sample, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > KEPT_WORDS:
+        if len(self.known) > KEPT_WORDS or self.held > KEPT_BYTES:
             self._forget()
-        keys = hashes.tolist()
-        found = np.array([self.known.get(k, -1) for k in keys], np.int64)
-        new = np.flatnonzero(found < 0)
-        if len(new):
-            found[new] = np.arange(len(new)) + len(self.counts)
-            self.known.update(zip(hashes[new].tolist(), found[new].tolist()))
-            lengths = length[sample[new]]
-            symbols = raw[ragged(first[sample[new]], lengths)]
+        known, before = self.known, len(self.known)
+        sample, which = alike(raw, first, length)
+        data, starts, ends = raw.tobytes(), first[sample].tolist(), (first + length)[sample].tolist()
+        found = np.array([known.setdefault(data[a:b], len(known)) for a, b in zip(starts, ends)], np.int64)
+        if len(known) > before:
+            new = list(islice(reversed(known), len(known) - before))[::-1]
+            lengths = np.array([len(word) for word in new], np.int64)
+            symbols = np.frombuffer(b"".join(new), np.uint8)
             ends = np.cumsum(lengths)
             parts = self.vocabulary.inner[symbols]
             parts[ends - 1] = self.vocabulary.last[symbols[ends - 1]]
             ids, counts = self.merge(self.vocabulary, parts, lengths)
             self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
-        return found[inverse]
+            self.held += len(symbols)
+        return found[which] + 1 + len(self.specials)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text."""

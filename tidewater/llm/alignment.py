@@ -26,7 +26,8 @@ from tidewater.llm import vocabulary as vocabularies
 from tidewater.llm.pretokens import Encoder, ragged, text_chunks
 from tidewater.llm.token_counts import merge_together
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+ROWS_AT_ONCE = 512
 RESULT = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -95,10 +96,10 @@ class _Block:
     def __init__(self, table: pa.Table, lengths_a: np.ndarray, lengths_b: np.ndarray):
         sides = [[np.frombuffer(ids, "<u4" if wide else "<u2") for ids in table[c].to_pylist()] for c, wide in (("a", len(lengths_a) > 1 << 16), ("b", len(lengths_b) > 1 << 16))]
         self.sizes = [np.array([len(ids) for ids in side], np.int64) for side in sides]
-        self.a, self.b = (np.concatenate(side).astype(np.int64) for side in sides)
+        self.a, self.b = (np.concatenate(side) for side in sides)
         self.ends_a, self.ends_b = np.cumsum(lengths_a[self.a]), np.cumsum(lengths_b[self.b])
         self.from_a, self.from_b = linked_tokens(self.ends_a, self.ends_b)
-        self.keys = self.a[self.from_a] << 32 | self.b[self.from_b]
+        self.keys = self.a[self.from_a].astype(np.int64) << 32 | self.b[self.from_b]
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -121,7 +122,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_column: str =
         a, b = vocabularies.load(byte_level), load_pieces(pieces)
         encoder = Encoder(a, merge_together, finds_specials=False)
         kinds = ["<u4" if len(side.token_lengths) > 1 << 16 else "<u2" for side in (a, b)]
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             held = []
             for texts in text_chunks(batch.column(2).to_pylist()):
                 (ids_a, ends_a), (ids_b, ends_b) = encoder.encode([f" {t}" for t in texts]), b.encode(texts)
@@ -137,7 +138,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_column: str =
 
     def count_links(key: tuple, table: pa.Table) -> pa.Table:
         pairs, links = np.unique(_Block(table, *lengths()).keys, return_counts=True)
-        return pa.table({"block": pa.array(np.full(len(pairs), key[0].as_py()), pa.int64()), "pair": pairs, "links": links})
+        asked = np.stack([np.full(len(pairs), key[0].as_py()), links], axis=1).ravel()
+        return pa.table({"pair": pairs, "asked": pa.ListArray.from_arrays(np.arange(0, len(asked) + 1, 2, np.int32), asked)})
 
     def measure(table: pa.Table, known: pa.Table) -> pa.Table:
         held = _Block(table, *lengths())
@@ -157,12 +159,13 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_column: str =
 
     rows = docs.select(block.alias("block"), docs[id_column].alias("id"), docs[text_column].alias("text"))
     blocks = rows.mapInArrow(encode, f"block bigint, id {kind}, a binary, b binary").groupBy("block")
-    links = blocks.applyInArrow(count_links, "block bigint, pair bigint, links bigint").repartition("pair")
-    totals = links.groupBy("pair").agg(F.sum("links").alias("total"))
+    # Block and number of links are one value: then all uses below read the same columns and share one shuffle.
+    links = blocks.applyInArrow(count_links, "pair bigint not null, asked array<bigint> not null").repartition("pair")
+    totals = links.groupBy("pair").agg(F.sum(F.col("asked")[1]).alias("total"))
     side_b = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
     # One row for each id of side b, so never larger than its vocabulary.
     highest = F.broadcast(totals.groupBy(side_b.alias("side_b")).agg(F.max("total").alias("highest")))
-    known = links.join(totals, "pair").join(highest, side_b == F.col("side_b")).select("block", "pair", "total", (F.col("total") == F.col("highest")).cast("int").alias("best"))
+    known = links.join(totals, "pair").join(highest, side_b == F.col("side_b")).select(F.col("asked")[0].alias("block"), "pair", "total", (F.col("total") == F.col("highest")).cast("int").alias("best"))
     schema = f"id {kind}, {', '.join(f'{c} bigint' for c in RESULT)}, groups string"
     return blocks.cogroup(known.groupBy("block")).applyInArrow(measure, schema).withColumnRenamed("id", id_column)
 

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import name_job, time_job
-from tidewater.sources import storage
+from tidewater.operators.selection import value_at
+from tidewater.sources import sinks, storage, topics
 from tidewater.streaming import counts, keyed
 
 from .helpers import rows_of, topic_of
@@ -50,3 +51,70 @@ def test_any_order_of_arrival_gives_the_batch_result(spark, again):
             expected.append((seq, name, totals[name]))
         assert rows_of(keyed.keyed_totals_published(spark, sink["keyed"]), "seq", "firstname", "name_total") == expected
         assert [r[0] for r in rows_of(counts.minute_totals(spark, sink["minutes"]), "messages")] == [3, 3, 4]
+
+
+def words_of(spark, values, groups, folder):
+    lines = [(i, "a.txt", i + 1, v) for i, v in enumerate(values)]
+    for group in groups:
+        spark.createDataFrame([lines[i] for i in group], topics.TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("merged_at_once", [2])
+def test_checkpoints_take_turns_without_loss(spark, monkeypatch, merged_at_once):
+    """Checkpoint A, then a fresh B, then A again, each after more records have landed."""
+    monkeypatch.setattr(sinks, "MERGED_AT_ONCE", merged_at_once)
+    new = lambda name: storage.shared_work_dir(spark, name)
+    source, lines = {"names": new("in"), "times": new("in")}, new("in")
+    sink = {n: new(n) for n in ("names", "times", "keyed", "minutes", "words")}
+    checkpoints = {turn: new(f"checkpoint-{turn}") for turn in "ab"}
+    for turn, groups in (("a", ARRIVALS[:1]), ("b", ARRIVALS[1:2]), ("a", ARRIVALS[2:3]), ("b", ARRIVALS[3:]), ("a", [])):
+        land(spark, NAMES, groups, source["names"])
+        land(spark, TIMES, groups, source["times"])
+        words_of(spark, NAMES, [[i for i in group if i not in (5, 9, 0)] for group in groups], lines)
+        for start, name, folder in (
+            (name_job.start_name_job_stream, "names", source["names"]), (time_job.start_time_job_stream, "times", source["times"]),
+            (keyed.start_keyed_total_stream, "keyed", source["names"]), (counts.start_minute_count_stream, "minutes", source["times"]),
+            (counts.start_word_count_stream, "words", lines),
+        ):
+            start(spark, folder, sink[name], f"{checkpoints[turn]}/{name}", max_files_per_trigger=1).awaitTermination()
+    names = [n.split('"')[3].split()[0].upper() for n in NAMES]
+    assert rows_of(name_job.published(spark, sink["names"]), "seq", "firstname", "totalchars") == [(i, n, len("".join(names[: i + 1]))) for i, n in enumerate(names)]
+    assert [r[0] for r in rows_of(time_job.published(spark, sink["times"]), "seq")] == list(range(10))
+    assert rows_of(keyed.keyed_totals_published(spark, sink["keyed"]), "seq", "firstname", "name_total") == [(i, n, len(n) * names[: i + 1].count(n)) for i, n in enumerate(names)]
+    assert rows_of(keyed.name_state(spark, sink["keyed"]), "firstname", "name_total") == sorted((n, len(n) * names.count(n)) for n in set(names))
+    assert [r[0] for r in rows_of(counts.minute_totals(spark, sink["minutes"]), "messages")] == [3, 3, 4]
+    assert dict(rows_of(counts.word_totals(spark, sink["words"]), "word", "count"))["name"] == 7
+
+
+def test_totals_go_on_over_batches_and_submissions(spark):
+    """A starting total holds for all batches; a replay begins anew and leaves earlier messages alone."""
+    sink, source = (storage.shared_work_dir(spark, n) for n in ("totals", "in"))
+    for batch in range(2):
+        name_job.run_name_job(topic_of(spark, NAMES).where(F.col("seq") % 2 == batch), sink, start_total=100, batch_id=batch)
+    names = [n.split('"')[3].split()[0].upper() for n in NAMES]
+    totals = [len("".join(names[: i + 1])) for i in range(10)]
+    assert [r[0] for r in rows_of(name_job.published(spark, sink), "totalchars")] == [100 + t for t in totals]
+    land(spark, NAMES, ARRIVALS, source)
+    name_job.start_name_job_stream(spark, source, sink, f"{source}-checkpoint", replay=True).awaitTermination()
+    found = rows_of(name_job.published_by_submission(spark, sink), "submission", "seq", "totalchars")
+    assert found == [(n, i, first + t) for n, first in ((1, 100), (2, 0)) for i, t in enumerate(totals)]
+
+
+def test_batch_committed_without_its_log_entry_is_entered_by_the_next_run(spark, monkeypatch):
+    sink, source = (storage.shared_work_dir(spark, n) for n in ("broken", "in"))
+    land(spark, NAMES, ARRIVALS[:2], source)
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks.Submission, "enter", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            name_job.start_name_job_stream(spark, source, sink, f"{source}-a").awaitTermination()
+    land(spark, NAMES, ARRIVALS[2:], source)
+    for checkpoint in "ba":
+        name_job.start_name_job_stream(spark, source, sink, f"{source}-{checkpoint}").awaitTermination()
+    assert [r[0] for r in rows_of(name_job.published(spark, sink), "seq")] == list(range(10))
+
+
+def test_value_at_share(spark):
+    for values, block in (([5, 1, 1, 9, 7, None], 3), ([-4, -3, 10, 11, 12], 4), ([3], 2)):
+        df = spark.createDataFrame([(v,) for v in values], "v bigint")
+        distinct = sorted({v for v in values if v is not None})
+        assert [value_at(df, "v", share, block) for share in (0, 0.5, 1)] == [distinct[0], distinct[len(distinct) // 2], None]

@@ -1,26 +1,26 @@
 """File-backed result topics with exactly-once batches.
 
-A sink folder holds one sub-folder per batch and attempt::
-
-    <sink>/batch_id=<n>/attempt=<id>/status=published/...    the result topic
-    <sink>/batch_id=<n>/attempt=<id>/status=quarantined/...  rejected records, with reason
-    <sink>/_state/batch_id=<n>.json                          what later batches carry on with
-
-Each batch is written by one Spark job, partitioned by ``status``, so the
-published messages and the quarantine of a batch are committed together; the
-commit is marked by Spark's ``_SUCCESS`` file. A batch that is retried after a
-commit is skipped, and a failed attempt is never read, so readers see every
-batch exactly once and nothing has to be deleted. In batch mode the whole table
-is batch 0.
+A result topic is a folder. A job that publishes into it belongs to a submission, and each
+checkpoint or batch job is a run of its own with its own batch numbers, so old and new
+checkpoints can take turns without one being taken for the other::
+
+    <sink>/submission=<n>/run=<id>/batch_id=<n>/attempt=<id>/status=published/...
+    <sink>/submission=<n>/run=<id>/batch_id=<n>/attempt=<id>/status=quarantined/...
+    <sink>/submission=<n>/_log/<version>.json    what the submission has handled so far
+    <sink>/submission=<n>/_notes/...             tables that later batches look things up in
+
+Each batch is written by one Spark job, partitioned by ``status``, so the published messages
+and the quarantine of a batch are committed together by Spark's ``_SUCCESS`` file. A batch that is retried after a commit is skipped, and a
+failed attempt is never read, so readers see every batch exactly once and nothing is deleted.
+The log is written after the batch; a batch committed without it is entered by the next run.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,121 +31,140 @@ from tidewater.sources import storage
 
 PUBLISHED = "published"
 QUARANTINED = "quarantined"
-
-_ATTEMPT = re.compile(r"batch_id=(\d+)/attempt=([^/]+)/_SUCCESS$")
-_STATE = re.compile(r"batch_id=(\d+)\.json$")
-
-
-def committed_batches(spark: SparkSession, sink_dir: str) -> dict[int, str]:
-    """Committed attempt folder of each batch id."""
-    found: dict[int, str] = {}
-    for marker in storage.glob(spark, f"{sink_dir}/batch_id=*/attempt=*/_SUCCESS"):
-        m = _ATTEMPT.search(marker)
-        if m:
-            found.setdefault(int(m.group(1)), marker[: -len("/_SUCCESS")])
-    return found
-
-
-def write_batch(df: DataFrame, sink_dir: str, batch_id: int) -> str:
-    """Write ``df`` (with a ``status`` column) as batch ``batch_id`` unless already committed."""
-    return write_batch_once(df, sink_dir, batch_id)[0]
-
-
-def write_batch_once(df: DataFrame, sink_dir: str, batch_id: int) -> tuple[str, bool]:
-    """Like :func:`write_batch`; also says whether this call did the write."""
-    spark = df.sparkSession
-    done = committed_batches(spark, sink_dir).get(batch_id)
-    if done:
-        return done, False
-    path = f"{sink_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-    df.write.partitionBy("status").parquet(path)
-    return path, True
-
-
-def first_batch_id(spark: SparkSession, sink_dir: str, checkpoint_dir: str) -> int:
-    """The batch id in the sink that batch 0 of a stream's checkpoint stands for.
-
-    A checkpoint that is resumed keeps its number; a fresh one over a used sink starts
-    after every batch already there, so its batches are never taken for old ones.
-    """
-    name = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
-    runs = [int(path.rsplit("-", 1)[1]) for path in storage.glob(spark, f"{sink_dir}/_runs/{name}-*")]
-    if runs and storage.exists(spark, f"{checkpoint_dir}/metadata"):
-        return max(runs)
-    first = max([*committed_batches(spark, sink_dir), -1]) + 1
-    storage.touch(spark, f"{sink_dir}/_runs/{name}-{first}")
-    return first
-
-
-def write_seen(fresh: DataFrame, sink_dir: str, batch_id: int) -> None:
-    """Note the ``seq`` values that a batch handles, before the batch itself is committed."""
-    fresh.select("seq").distinct().write.parquet(f"{sink_dir}/_seen/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
-
-
-def read_seen(spark: SparkSession, sink_dir: str, batches: set[int]) -> DataFrame | None:
-    """``seq`` values handled by the given committed batches."""
-    found = {}
-    for marker in storage.glob(spark, f"{sink_dir}/_seen/batch_id=*/attempt=*/_SUCCESS"):
-        found[int(_ATTEMPT.search(marker).group(1))] = marker.removesuffix("/_SUCCESS")
-    paths = [path for batch, path in sorted(found.items()) if batch in batches]
-    return spark.read.schema("seq bigint").parquet(*paths) if paths else None
-
-
-def read_status(spark: SparkSession, sink_dir: str, status: str, schema: StructType) -> DataFrame:
-    """All committed rows of one status, with a declared schema."""
-    paths = [
-        f"{attempt}/status={status}"
-        for _, attempt in sorted(committed_batches(spark, sink_dir).items())
-        if storage.exists(spark, f"{attempt}/status={status}")
-    ]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def read_batch_status(spark: SparkSession, attempt_dir: str, status: str, schema: StructType) -> DataFrame:
-    path = f"{attempt_dir}/status={status}"
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def write_state(spark: SparkSession, sink_dir: str, batch_id: int, state: dict) -> None:
-    """Store the state a batch leaves for the next one (atomic rename of a small JSON file)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(f"{sink_dir}/_state/batch_id={batch_id}.json")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{sink_dir}/_state/.batch_id={batch_id}.{uuid.uuid4().hex[:8]}.tmp")
-    fs = final.getFileSystem(conf)
-    if fs.exists(final):
-        return
-    out = fs.create(tmp, False)
-    out.write(bytearray(json.dumps(state).encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, final) and not fs.exists(final):
-        raise OSError(f"could not commit state of batch {batch_id}")
-
-
-def read_state(spark: SparkSession, sink_dir: str, before: int | None = None) -> tuple[int, dict] | None:
-    """``(batch_id, state)`` of the latest committed batch below ``before`` (any batch when None)."""
-    best: tuple[int, str] | None = None
-    for path in storage.glob(spark, f"{sink_dir}/_state/batch_id=*.json"):
-        m = _STATE.search(path)
-        if not m:
-            continue
-        n = int(m.group(1))
-        if (before is None or n < before) and (best is None or n > best[0]):
-            best = (n, path)
-    if best is None:
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(best[1])
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return best[0], json.loads(text)
+#: Notes of like age are merged when there are this many of them.
+MERGED_AT_ONCE = 8
+
+_SUBMISSION = re.compile(r"/submission=(\d+)/")
+_ATTEMPT = re.compile(r"/run=([^/]+)/batch_id=(\d+)/attempt=([^/]+)/_SUCCESS$")
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def submissions(spark: SparkSession, sink_dir: str) -> list[int]:
+    """Numbers of the submissions that have published into a result topic, from 1."""
+    return sorted({int(_SUBMISSION.search(path)[1]) for path in storage.glob(spark, f"{sink_dir}/submission=*/run=*/_joined")})
+
+
+class Submission:
+    """A run's part in one submission of a job: writes its batches and notes what was handled."""
+
+    def __init__(self, spark: SparkSession, sink_dir: str, run: str, replay: bool = False):
+        """Finds the submission of ``run``. A new run joins the latest one or, with ``replay``, begins another."""
+        self.spark, self.run = spark, run
+        known = storage.glob(spark, f"{sink_dir}/submission=*/run={run}/_joined")
+        if known:
+            self.number = int(_SUBMISSION.search(known[0])[1])
+        else:
+            latest = max(submissions(spark, sink_dir), default=0)
+            self.number = latest + 1 if replay or not latest else latest
+        self.folder = f"{sink_dir}/submission={self.number}"
+        if not known:
+            storage.touch(spark, f"{self.folder}/run={run}/_joined")
+        versions = storage.glob(spark, f"{self.folder}/_log/[0-9]*.json")
+        self.version, self.checked = len(versions), False
+        self.state = json.loads(storage.read_text(spark, versions[-1])) if versions else {"runs": {}, "notes": {}}
+
+    def catch_up(self) -> None:
+        """Takes over what other runs have entered since this one looked."""
+        while storage.exists(self.spark, self._log(self.version)):
+            self.state = json.loads(storage.read_text(self.spark, self._log(self.version)))
+            self.version += 1
+
+    def _log(self, version: int) -> str:
+        return f"{self.folder}/_log/{version:012}.json"
+
+    def left_out(self) -> list[tuple[str, int, str]]:
+        """Run, batch and attempt of committed batches that the log lacks, because their run ended too early.
+
+        Looked for once: runs take turns, so none ends while another is at work.
+        """
+        found: dict[tuple[str, int], str] = {}
+        if self.checked:
+            return []
+        self.checked = True
+        for marker in storage.glob(self.spark, f"{self.folder}/run=*/batch_id=*/attempt=*/_SUCCESS"):
+            run, batch, attempt = _ATTEMPT.search(marker).groups()
+            if int(batch) > self.state["runs"].get(run, -1):
+                found.setdefault((run, int(batch)), attempt)
+        return [(*key, attempt) for key, attempt in sorted(found.items())]
+
+    def attempt_of(self, batch_id: int) -> str | None:
+        """The committed attempt of one of this run's batches."""
+        markers = storage.glob(self.spark, f"{self.folder}/run={self.run}/batch_id={batch_id}/attempt=*/_SUCCESS")
+        return _ATTEMPT.search(markers[0])[3] if markers else None
+
+    def path(self, run: str, batch_id: int, attempt: str) -> str:
+        return f"{self.folder}/run={run}/batch_id={batch_id}/attempt={attempt}"
+
+    def write(self, df: DataFrame, batch_id: int, attempt: str | None = None) -> str:
+        """Write ``df`` (with a ``status`` column) as one batch of this run, unless it is committed already."""
+        done = self.attempt_of(batch_id)
+        if not done:
+            done = attempt or uuid.uuid4().hex[:12]
+            df.write.partitionBy("status").parquet(self.path(self.run, batch_id, done))
+        return done
+
+    def note_path(self, note: str) -> str:
+        return f"{self.folder}/_notes/{note}"
+
+    def notes(self, kind: str) -> DataFrame | None:
+        """All notes of one kind; None if there are none."""
+        paths = [path for path, _ in self.state["notes"].get(kind, [])]
+        return self.spark.read.parquet(*map(self.note_path, paths)) if paths else None
+
+    def enter(self, run: str, batch_id: int, changes: dict, added: dict[str, tuple[str, Merge]]) -> dict:
+        """Adds a batch to the log, with a note of each kind in ``added`` and how several such notes become one.
+
+        Notes are kept as files of rising age. Eight of one age are merged into one of the next,
+        so a batch reads and writes a number of files that hardly grows with the batches before it.
+        """
+        notes = dict(self.state["notes"])
+        for kind, (note, merge) in added.items():
+            held = [*notes.get(kind, []), [note, 0]]
+            while len(held) >= MERGED_AT_ONCE and len({age for _, age in held[-MERGED_AT_ONCE:]}) == 1:
+                last, name = held[-MERGED_AT_ONCE:], f"{kind}-{uuid.uuid4().hex[:12]}"
+                rows = self.spark.read.parquet(*[self.note_path(path) for path, _ in last])
+                merge(rows).write.parquet(self.note_path(name))
+                held[-MERGED_AT_ONCE:] = [[name, last[0][1] + 1]]
+            notes[kind] = held
+        state = {**self.state, **changes, "runs": {**self.state["runs"], run: batch_id}, "notes": notes}
+        if not storage.write_new(self.spark, self._log(self.version), json.dumps(state)):
+            raise OSError(f"another run has entered a batch into {self.folder}; restart this one")
+        self.state, self.version = state, self.version + 1
+        return state
+
+
+def committed_batches(spark: SparkSession, sink_dir: str, submission: int | None = None) -> list[str]:
+    """Folders of all committed batches of one submission, by default the latest."""
+    number = submission or max(submissions(spark, sink_dir), default=0)
+    found: dict[tuple[str, str], str] = {}
+    for marker in storage.glob(spark, f"{sink_dir}/submission={number}/run=*/batch_id=*/attempt=*/_SUCCESS"):
+        run, batch, _ = _ATTEMPT.search(marker).groups()
+        found.setdefault((run, batch), marker.removesuffix("/_SUCCESS"))
+    return list(found.values())
+
+
+def read_status(spark: SparkSession, sink_dir: str, status: str, schema: StructType, submission: int | None = None) -> DataFrame:
+    """All committed rows of one status and submission (by default the latest), with a declared schema."""
+    batches = set(committed_batches(spark, sink_dir, submission))
+    number = submission or max(submissions(spark, sink_dir), default=0)
+    found = storage.glob(spark, f"{sink_dir}/submission={number}/run=*/batch_id=*/attempt=*/status={status}")
+    paths = [path for path in found if path.rsplit("/", 1)[0] in batches]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, sink_dir: str, submission: int | None = None) -> dict:
+    """The latest entry of a submission's log: its state and the names of its notes."""
+    number = submission or max(submissions(spark, sink_dir), default=0)
+    versions = storage.glob(spark, f"{sink_dir}/submission={number}/_log/[0-9]*.json")
+    return json.loads(storage.read_text(spark, versions[-1])) if versions else {"runs": {}, "notes": {}}
+
+
+def read_notes(spark: SparkSession, sink_dir: str, kind: str, submission: int | None = None) -> DataFrame | None:
+    """All notes of one kind that a submission's log lists; None if there are none."""
+    number = submission or max(submissions(spark, sink_dir), default=0)
+    notes = read_log(spark, sink_dir, submission)["notes"].get(kind, [])
+    return spark.read.parquet(*[f"{sink_dir}/submission={number}/_notes/{note}" for note, _ in notes]) if notes else None
 
 
 def print_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,27 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step, by renaming; False if the path is taken."""
+    fs, final = _path(spark, path)
+    if fs.exists(final):
+        return False
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{final.getName()}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    return bool(fs.rename(draft, final))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the SparkContext's.
 

@@ -3,27 +3,28 @@
 ``run_batch`` is what ``foreachBatch`` calls for each micro-batch, and what a
 batch job calls once with the whole table as batch 0:
 
-1. take the state left by the latest committed earlier batch (or the initial state);
-2. unless this batch is already committed, drop records at or below the position the
-   run starts after and, in a stream, those whose ``seq`` an earlier batch handled;
-   transform the rest and write them with :func:`sinks.write_batch`;
-   each task also prints the messages it publishes, if asked to;
-3. derive and store the state this batch leaves behind.
-
-Rows with equal ``seq`` are copies. Files may arrive in any order of ``seq``, so a stream
-notes the values of each batch and compares a new batch with those in its own range.
+1. unless this batch is already committed, drop records at or below the position the
+   run starts after and, in a stream, those that the submission has handled; transform the
+   rest and write them; each task also prints the messages it publishes, if asked to;
+2. enter the batch into the submission's log, with the state it leaves behind.
+
+Rows with equal ``seq`` are copies. Files may arrive in any order of ``seq``, and other
+checkpoints may publish into the same submission between two batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewater.sources import sinks
+from tidewater.sources import sinks, storage
+from tidewater.streaming import handled
 
 Transform = Callable[[DataFrame, dict], DataFrame]
+Pieces = Callable[[DataFrame], DataFrame]
 
 
 def _summary_columns(columns: list[str]) -> list:
@@ -34,64 +35,76 @@ def _summary_columns(columns: list[str]) -> list:
 
 
 def _next_state(state: dict, summary: dict) -> dict:
-    new_state = dict(state)
-    if summary.get("hwm") is not None:
-        new_state["hwm"] = max(summary["hwm"], state["hwm"]) if state.get("hwm") is not None else summary["hwm"]
-    if summary.get("total") is not None:
-        new_state["total"] = max(summary["total"], state.get("total") or 0)
-    return new_state
+    """The highest ``seq`` and total that any batch has reached."""
+    reached = {name: [v for v in (state.get(name), summary.get(name)) if v is not None] for name in ("hwm", "total")}
+    return {name: max(values) for name, values in reached.items() if values}
 
 
-def _unseen(batch: DataFrame, sink_dir: str, earlier: set[int]) -> DataFrame:
-    """Rows whose ``seq`` no earlier batch handled; rows without one all stay."""
-    seen = sinks.read_seen(batch.sparkSession, sink_dir, earlier)
-    if seen is None:
-        return batch
-    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-    return batch.join(seen.where(F.col("seq").between(low, high)), "seq", "left_anti")
+def _enter(to: sinks.Submission, run: str, batch_id: int, attempt: str, state: dict, pieces: Pieces | None, summary: dict | None, tracked: bool) -> None:
+    path = to.path(run, batch_id, attempt)
+    notes = {"handled": (f"handled-{attempt}", handled.merge_ranges)} if tracked else {}
+    if storage.glob(to.spark, f"{path}/status=*"):
+        written = to.spark.read.parquet(path)
+        summary = summary or written.agg(*_summary_columns(written.columns)).first().asDict()
+        if pieces:
+            name = f"pieces-{uuid.uuid4().hex[:12]}"
+            pieces(written.where(F.col("status") == sinks.PUBLISHED)).write.parquet(to.note_path(name))
+            notes["pieces"] = (name, lambda several: several)
+    to.enter(run, batch_id, {**state, **_next_state(state, summary or {})}, notes)
 
 
 def run_batch(
     batch: DataFrame,
     batch_id: int,
-    sink_dir: str,
+    to: sinks.Submission,
     transform: Transform,
     initial_state: dict,
     console: bool = False,
-    track_seen: bool = False,
+    track_handled: bool = False,
+    pieces: Pieces | None = None,
 ) -> dict:
     """Process one batch exactly once and return the state it leaves.
 
-    ``track_seen`` is for streams, whose batches may hold copies of earlier records.
+    ``track_handled`` is for streams, whose batches may hold copies of earlier records.
+    ``pieces`` sums up published rows for :func:`tidewater.operators.pieces.totals_in_order`.
+    """
+    to.catch_up()
+    state = lambda: {**initial_state, **{k: v for k, v in to.state.items() if k not in ("runs", "notes")}}
+    if batch_id <= to.state["runs"].get(to.run, -1):
+        return state()
+    for run, number, attempt in to.left_out():
+        _enter(to, run, number, attempt, state(), pieces, None, track_handled)
+    if batch_id <= to.state["runs"].get(to.run, -1):
+        return state()
+    attempt, start = uuid.uuid4().hex[:12], initial_state.get("hwm")
+    fresh = batch if start is None else batch.where(F.col("seq") > F.lit(start))
+    if track_handled:
+        fresh = handled.not_handled(fresh, to.notes("handled"))
+        handled.seq_ranges(fresh).write.parquet(to.note_path(f"handled-{attempt}"))
+    out = transform(fresh, state()).withColumn("part", F.lit(attempt))
+    out = sinks.printed(out) if console else out
+    # The state this batch leaves is observed while it is written: no second pass.
+    observation = Observation(f"batch-{attempt}")
+    to.write(out.observe(observation, *_summary_columns(out.columns)), batch_id, attempt)
+    _enter(to, to.run, batch_id, attempt, state(), pieces, observation.get, track_handled)
+    return state()
+
+
+def start_stream(stream: DataFrame, sink_dir: str, checkpoint_dir: str, each_batch: Callable[[DataFrame, int, sinks.Submission], object],
+                 available_now: bool = True, replay: bool = False, output_mode: str = "append"):
+    """Start a query that hands every micro-batch to ``each_batch``, with its part in the result topic.
+
+    A checkpoint is one run, however often it is resumed. A fresh one adds to a used topic what
+    it lacks or, with ``replay``, publishes everything again as a submission of its own.
     """
-    spark = batch.sparkSession
-    previous = sinks.read_state(spark, sink_dir, before=batch_id)
-    state = dict(initial_state) if previous is None else previous[1]
-    committed = sinks.committed_batches(spark, sink_dir)
-    attempt = committed.get(batch_id)
-    observed = None
-    if attempt is None:
-        start = initial_state.get("hwm")
-        fresh = batch if start is None else batch.where(F.col("seq") > F.lit(start))
-        if track_seen:
-            fresh = _unseen(fresh, sink_dir, {n for n in committed if n < batch_id})
-            sinks.write_seen(fresh, sink_dir, batch_id)
-        # The transform may read the previous batch's committed output (e.g. carried state rows).
-        context = dict(state, previous_attempt=committed.get(previous[0]) if previous else None)
-        out = transform(fresh, context)
-        out = sinks.printed(out) if console else out
-        # The state this batch leaves is observed while it is written: no second pass.
-        observation = Observation(f"batch-{batch_id}")
-        out = out.observe(observation, *_summary_columns(out.columns))
-        attempt, wrote = sinks.write_batch_once(out, sink_dir, batch_id)
-        if wrote:
-            observed = observation.get
-    stored = sinks.read_state(spark, sink_dir, before=batch_id + 1)
-    if stored is not None and stored[0] == batch_id:
-        return stored[1]
-    if observed is None:
-        written = spark.read.parquet(attempt)
-        observed = written.agg(*_summary_columns(written.columns)).first().asDict()
-    new_state = _next_state(state, observed)
-    sinks.write_state(spark, sink_dir, batch_id, new_state)
-    return new_state
+    runs: dict[str, sinks.Submission] = {}
+
+    def call(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        run = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if run not in runs:
+            runs[run] = sinks.Submission(spark, sink_dir, run, replay)
+        each_batch(batch, batch_id, runs[run])
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(call).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

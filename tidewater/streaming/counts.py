@@ -10,7 +10,7 @@ from tidewater.functions import clock
 from tidewater.operators import messages
 from tidewater.plans.word_queries import count_words
 from tidewater.sources import sinks, topics
-from tidewater.streaming.batches import run_batch
+from tidewater.streaming.batches import run_batch, start_stream
 
 MINUTE_SCHEMA = StructType(
     [
@@ -20,9 +20,7 @@ MINUTE_SCHEMA = StructType(
         StructField("reason", StringType()),
     ]
 )
-WORD_SCHEMA = StructType(
-    [StructField("word", StringType()), StructField("count", LongType()), StructField("batch", LongType())]
-)
+WORD_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
 
 
 def minute_counts(batch: DataFrame) -> DataFrame:
@@ -66,14 +64,10 @@ def start_minute_count_stream(
     """
     stream = topics.read_topic_stream(spark, source_dir, max_files_per_trigger)
 
-    first = sinks.first_batch_id(spark, sink_dir, checkpoint_dir)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        run_batch(batch, first + batch_id, sink_dir, lambda df, state: minute_counts(df), {"hwm": None}, track_seen=True)
+    def each_batch(batch: DataFrame, batch_id: int, to: sinks.Submission) -> None:
+        run_batch(batch, batch_id, to, lambda df, state: minute_counts(df), {"hwm": None}, track_handled=True)
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(stream, sink_dir, checkpoint_dir, each_batch, available_now)
 
 
 def minute_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -99,23 +93,13 @@ def start_word_count_stream(
     lines = topics.read_text_lines_stream(spark, source_dir, max_files_per_trigger)
     counts = count_words(lines)
 
-    first = sinks.first_batch_id(spark, sink_dir, checkpoint_dir)
+    def each_batch(batch: DataFrame, batch_id: int, to: sinks.Submission) -> None:
+        to.write(batch.select("word", "count", F.lit(sinks.PUBLISHED).alias("status")), batch_id)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_id += first
-        out = batch.select("word", "count", F.lit(batch_id).cast("long").alias("batch"), F.lit(sinks.PUBLISHED).alias("status"))
-        sinks.write_batch(out, sink_dir, batch_id)
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(counts, sink_dir, checkpoint_dir, each_batch, available_now, output_mode="update")
 
 
 def word_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current count of each word: its value in the latest batch that updated it."""
+    """Current count of each word. Counts only grow, so it is the highest one published, by whichever checkpoint."""
     updates = sinks.read_status(spark, sink_dir, sinks.PUBLISHED, WORD_SCHEMA)
-    return updates.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
+    return updates.groupBy("word").agg(F.max("count").alias("count"))

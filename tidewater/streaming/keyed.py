@@ -1,107 +1,25 @@
 """Per-first-name running totals as a stream, with keyed state that survives restarts.
 
-Two forms. :func:`start_keyed_total_stream` runs each micro-batch through the
-blocked running sum keyed by first name and carries one total per first name
-from batch to batch in a state table committed with the batch's output, so a
-first name holding a large share of the records is spread over its seq blocks
-and no task sees all of its rows. :func:`start_keyed_total_stream_in_state_store`
-is the same computation as a custom stateful operator,
-``applyInPandasWithState``, which keeps one ``(total, last_seq)`` per first name in
-Spark's checkpointed state store and never expires it. Within a micro-batch a
-key's rows may arrive unordered and in several chunks; they are gathered,
-sorted by ``seq`` and summed, so totals follow ``seq`` order. A record whose
-``seq`` is at or below the key's ``last_seq`` is a redelivered copy and is
-skipped. Output goes to Spark's file sink, which commits each micro-batch once.
-
-There a hot first name sends its rows of one micro-batch to one Python worker,
-so that form requires a bounded micro-batch (``max_files_per_trigger``).
+The state is a log of changes: each micro-batch notes, for every first name it saw and every
+block of ``seq``, what the name's characters add up to there. Notes are merged now and then,
+never expire, and hold nothing for names that a batch did not see. The result takes its
+totals from them: rows of a batch are moved by what their name had before, so records may
+arrive in any order. A first name with a large share of all records is spread over its
+``seq`` blocks, so no task sees all of its rows.
 """
 
 from __future__ import annotations
 
-import sys
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.functions import text
 from tidewater.operators import messages
+from tidewater.operators.pieces import pieces_of, totals_in_order
 from tidewater.operators.running import DEFAULT_BLOCK_WIDTH, running_sum
 from tidewater.sources import sinks, topics
-from tidewater.streaming.batches import run_batch
-
-# Functions here run in Python workers; ship them by value so workers need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("firstname", StringType()),
-        StructField("name_total", LongType()),
-    ]
-)
-STATE_SCHEMA = StructType([StructField("total", LongType()), StructField("last_seq", LongType())])
-
-
-def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if key[0] is None:
-        # Rejected records carry no first name; they are grouped here and dropped.
-        return
-    total, last_seq = state.get if state.exists else (0, None)
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    rows = rows.drop_duplicates("seq")
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    if rows.empty:
-        return
-    name_total = total + rows["length"].astype("int64").cumsum()
-    state.update((int(name_total.iloc[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "firstname": key[0], "name_total": name_total.astype("int64")})
-
-
-def keyed_totals(names: DataFrame) -> DataFrame:
-    """Streaming per-first-name totals from a streaming topic DataFrame."""
-    classified = messages.name_messages(names).select("seq", "firstname", "length")
-    return classified.groupBy("firstname").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_keyed_total_stream_in_state_store(
-    spark: SparkSession,
-    source_dir: str,
-    sink_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int = 16,
-    available_now: bool = True,
-):
-    """Start the per-first-name total over landed name-topic files with Spark's state store.
-
-    Output goes to Spark's file sink; read it with :func:`keyed_totals_written`.
-    """
-    stream = keyed_totals(topics.read_topic_stream(spark, source_dir, max_files_per_trigger))
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def keyed_totals_written(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed output of a keyed-total stream (read through the file sink's log)."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink_dir)
-
+from tidewater.streaming.batches import run_batch, start_stream
 
 SINK_SCHEMA = StructType(
     [
@@ -109,53 +27,22 @@ SINK_SCHEMA = StructType(
         StructField("firstname", StringType()),
         StructField("name_total", LongType()),
         StructField("reason", StringType()),
+        StructField("part", StringType()),
     ]
 )
-STATE = "state"
 
 
-def keyed_batch(batch: DataFrame, previous_attempt: str | None, sink_dir: str,
-                block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """One micro-batch of per-first-name totals, with the per-name state it leaves.
+def keyed_batch(batch: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Accepted records of one micro-batch with their name's total within the batch, and the rejected ones."""
+    classified = topics.one_per_seq(messages.name_messages(batch).select("seq", "firstname", "length", "reason"))
+    totals = running_sum(classified, "length", ["seq"], "name_total", keys=["firstname"], block_width=block_width)
+    accepted = F.col("reason").isNull()
+    status = F.when(accepted, F.lit(sinks.PUBLISHED)).otherwise(F.lit(sinks.QUARANTINED))
+    return totals.select("seq", "firstname", F.when(accepted, F.col("name_total")).alias("name_total"), "reason", status.alias("status"))
 
-    Rows with status ``published`` are the results, ``quarantined`` the rejected
-    records, and ``state`` one row per first name seen so far with its total.
-    The classified batch is staged once in the sink folder, since three outputs
-    read it.
-    """
-    spark = batch.sparkSession
-    stage = f"{sink_dir}/_stage/{uuid.uuid4().hex[:12]}"
-    classified = messages.name_messages(batch).select(
-        "seq", "firstname", "length", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
-    )
-    classified.write.parquet(stage)
-    staged = spark.read.parquet(stage)
-    previous = (
-        sinks.read_batch_status(spark, previous_attempt, STATE, SINK_SCHEMA)
-        if previous_attempt
-        else spark.createDataFrame([], SINK_SCHEMA)
-    ).select("firstname", F.col("name_total").alias("_start"))
-    accepted = staged.where(F.col("reason").isNull()).select("seq", "firstname", "length")
-    rows = running_sum(
-        accepted, "length", ["seq"], "name_total", keys=["firstname"], block_width=block_width,
-        drop_copies_of="seq", start_by_key=previous,
-    )
-    published = rows.select(
-        "seq", "firstname", "name_total", F.lit(None).cast("string").alias("reason"), F.lit(sinks.PUBLISHED).alias("status")
-    )
-    batch_totals = rows.groupBy("firstname").agg(F.max("name_total").alias("name_total"))
-    state = (
-        batch_totals.unionByName(previous.select("firstname", F.col("_start").alias("name_total")))
-        .groupBy("firstname")
-        .agg(F.max("name_total").alias("name_total"))
-        .select(F.lit(None).cast("long").alias("seq"), "firstname", "name_total",
-                F.lit(None).cast("string").alias("reason"), F.lit(STATE).alias("status"))
-    )
-    rejected = topics.one_per_seq(staged.where(F.col("reason").isNotNull()).select("seq", "reason")).select(
-        "seq", F.lit(None).cast("string").alias("firstname"), F.lit(None).cast("long").alias("name_total"), "reason",
-        F.lit(sinks.QUARANTINED).alias("status"),
-    )
-    return published.unionByName(state).unionByName(rejected)
+
+def _length():
+    return text.utf16_length(F.col("firstname"))
 
 
 def start_keyed_total_stream(
@@ -169,32 +56,30 @@ def start_keyed_total_stream(
 ):
     """Start the per-first-name running total over a folder of landed name-topic files.
 
-    Each micro-batch is committed once under its batch id together with the
-    per-name totals it leaves; the next batch starts from those totals, so a
-    restart or a retried batch neither resets nor doubles a total.
+    Each micro-batch is committed once together with the changes it makes to the kept totals,
+    so a restart or a retried batch neither resets nor doubles a total.
     """
     stream = topics.read_topic_stream(spark, source_dir, max_files_per_trigger)
 
-    first = sinks.first_batch_id(spark, sink_dir, checkpoint_dir)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def each_batch(batch: DataFrame, batch_id: int, to: sinks.Submission) -> None:
         run_batch(
-            batch, first + batch_id, sink_dir,
-            lambda df, context: keyed_batch(df, context.get("previous_attempt"), sink_dir, block_width),
-            {"hwm": None}, track_seen=True,
+            batch, batch_id, to, lambda df, state: keyed_batch(df, block_width), {"hwm": None}, track_handled=True,
+            pieces=lambda rows: pieces_of(rows, "name_total", _length(), ("firstname",)),
         )
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_stream(stream, sink_dir, checkpoint_dir, each_batch, available_now)
 
 
 def keyed_totals_published(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Results of :func:`start_keyed_total_stream`: ``seq``, ``firstname``, ``name_total``.
-
-    Totals are taken in ``seq`` order over all batches, whatever order they arrived in.
-    """
+    """Results of :func:`start_keyed_total_stream` in ``seq`` order: ``seq``, ``firstname``, ``name_total``."""
     rows = sinks.read_status(spark, sink_dir, sinks.PUBLISHED, SINK_SCHEMA)
-    lengths = rows.select("seq", "firstname", text.utf16_length(F.col("firstname")).alias("length"))
-    totals = running_sum(lengths, "length", ["seq"], "name_total", keys=["firstname"], reread_input=True)
-    return totals.select("seq", "firstname", "name_total")
+    changes = sinks.read_notes(spark, sink_dir, "pieces")
+    return totals_in_order(rows, changes, "name_total", _length(), ("firstname",)).select("seq", "firstname", "name_total")
+
+
+def name_state(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The kept state: one total per first name."""
+    changes = sinks.read_notes(spark, sink_dir, "pieces")
+    if changes is None:
+        return spark.createDataFrame([], "firstname string, name_total bigint")
+    return changes.groupBy("firstname").agg(F.sum("sum").alias("name_total"))

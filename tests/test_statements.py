@@ -9,6 +9,7 @@ from tidewater.sources import topics
 CASES = [
     (word_queries.word_count_by_file, word_queries.WORD_COUNT_BY_FILE_SQL),
     (word_queries.top_words, word_queries.TOP_WORDS_SQL),
+    (word_queries.trending_words_daily, word_queries.TRENDING_WORDS_SQL),
     (word_queries.word_count_unicode, word_queries.WORD_COUNT_UNICODE_SQL),
     (word_queries.tokenize_lines, word_queries.TOKENIZE_LINES_SQL),
     (time_queries.timestamp_to_usecs, time_queries.TIMESTAMP_TO_USECS_SQL),

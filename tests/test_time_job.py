@@ -1,3 +1,6 @@
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +8,7 @@ from tidewater.functions import clock
 from tidewater.functions.user import time_message_to_usecs_message
 from tidewater.plans import time_job, time_queries
 from tidewater.sources import sinks, storage, topics
-from tests.helpers import topic_of
+from tests.helpers import rows_of, topic_of
 
 
 def _python_usecs(spark, tables):
@@ -86,3 +89,32 @@ def test_quarantine_queries_match_reject_reports(spark, odd):
         for row in quarantine(spark, odd).collect():
             counts[row["reason"]] = counts.get(row["reason"], 0) + 1
         assert counts == {r["reason"]: r["records"] for r in report(spark, odd).collect()}
+
+
+#: Time texts that the job rejects, and their instant if it is certain all the same.
+REJECTED = [
+    ("2026-03-14T10:00:00+01:00", "2026-03-14T09:00:00"), ("2026-03-14T10:00:00.5-02", "2026-03-14T12:00:00.5"), (" 2026-3-4t1:2:3.1234567z  ", "2026-03-04T01:02:03.123456"),
+    ("2026-01-01T00:30:00+14:00", "2025-12-31T10:30:00"), ("2026-01-01T00:30:00+14:01", None), ("2026-01-01T00:30:00+01:60", None), ("2026-01-01T00:30:00", None),
+    ("2026-02-30T00:00:00+01:00", None), ("0000-01-01T00:00:00+01:00", None), ("2026-01-01T00:00:00.Z", None), ("2026-01-01T00:00:00+1", None), ("\t2026-01-01T00:00:00Z", None), ("Z", None),
+]
+
+
+def test_recovery_from_the_quarantine_happens_once(spark):
+    values = [json.dumps({"time": t}) for t, _ in REJECTED] + ['{"time": "2026-01-01T00:00:00Z"}', "no json", None, '{"time": 5}']
+    sink = storage.shared_work_dir(spark, "recovery")
+    time_job.run_time_job(topic_of(spark, values), sink)
+    expected = [(i, t, round((dt.datetime.fromisoformat(at) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))) for i, (t, at) in enumerate(REJECTED) if at]
+    for _ in range(2):
+        time_job.recover_quarantined(spark, sink)
+        assert rows_of(time_job.recovered(spark, sink), "seq", "time", "usecs") == expected
+        assert time_job.published(spark, sink).count() == len(expected) + 1
+        assert {r[0] for r in rows_of(time_job.quarantined(spark, sink), "seq")} == set(range(len(values))) - {e[0] for e in expected} - {len(REJECTED)}
+    time_job.run_time_job(topic_of(spark, values), sink, batch_id=1)
+
+
+def test_strict_job_prints_nothing_if_a_record_is_rejected(spark, capfd):
+    """Made-up records over eight tasks, the last one rejected."""
+    values = [json.dumps({"time": f"2026-01-01T00:00:{i % 60}Z"}) for i in range(800)] + ["no json"]
+    with pytest.raises(Exception, match="rejected at seq 800"):
+        time_job.run_time_job(topic_of(spark, values).repartition(8), storage.shared_work_dir(spark, "strict"), strict=True, console=True)
+    assert "usecs\":" not in capfd.readouterr().out

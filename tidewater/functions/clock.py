@@ -60,6 +60,26 @@ def iso_to_usecs(text: Column) -> Column:
     return F.when((hour < 24) & (minute < 60) & (second < 60) & ~text.startswith("0000"), micros)
 
 
+# As the accepted form, but with a fraction of any length and a UTC offset in place of Z.
+_ISO_OFFSET_PATTERN = r"\A([^.]*?)(\.[0-9]+)?([Zz]|[+-][0-9]{2}(?::[0-9]{2})?)\z"
+
+
+def lenient_iso_to_usecs(text: Column) -> Column:
+    """Epoch microseconds of an ISO-8601 text with a ``Z`` or a UTC offset of at most 14:00, or null.
+
+    Spaces around the text don't matter, and a fraction beyond microseconds is cut.
+    """
+    trimmed = F.btrim(text, F.lit(" "))
+    part = lambda i: F.regexp_extract(trimmed, _ISO_OFFSET_PATTERN, i)
+    offset = part(3)
+    hours = F.coalesce(F.substring(offset, 2, 2).try_cast("long"), F.lit(0))
+    minutes = F.coalesce(F.substring(offset, 5, 2).try_cast("long"), F.lit(0))
+    ahead = F.when(offset.startswith("-"), -1).otherwise(1) * (hours * MICROS_PER_HOUR + minutes * MICROS_PER_MINUTE)
+    possible = (offset != "") & (minutes < 60) & (hours * 60 + minutes <= 14 * 60)
+    usecs = iso_to_usecs(F.concat(part(1), F.substring(part(2), 1, 7), F.lit("Z")))
+    return F.when(possible, usecs - ahead)
+
+
 def iso_reject_reason(text: Column, usecs: Column) -> Column:
     """``bad_format`` or ``bad_date`` for a time text that is not accepted, else null.
 

@@ -205,3 +205,11 @@ def time_job_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = storage.shared_work_dir(spark, "usecs-topic")
     time_job.run_time_job(_time_topic(spark, tables_dir), sink, console=False)
     return time_job.quarantined(spark, sink).select("seq", "reason", "value")
+
+
+def time_quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results recovered from the time job's quarantine, with the text they were read from."""
+    sink = storage.shared_work_dir(spark, "usecs-topic")
+    time_job.run_time_job(_time_topic(spark, tables_dir), sink, console=False)
+    time_job.recover_quarantined(spark, sink, console=True)
+    return time_job.recovered(spark, sink)

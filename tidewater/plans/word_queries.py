@@ -7,7 +7,7 @@ partial aggregation, so a very common word costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text
@@ -15,6 +15,7 @@ from tidewater.operators.running import running_sum
 from tidewater.sources import topics
 
 TOP_WORDS = 100
+TRENDING = 10
 SKETCH_SHARE = 0.001
 SKETCH_ITEMS = 24576
 DISTINCT_RSD = 0.005
@@ -46,6 +47,21 @@ SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, word, c
 FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100
 """
 
+# Each day's ten words whose share rose most, compared by whole numerators.
+TRENDING_WORDS_SQL = f"""
+WITH days_of AS (
+  SELECT file_path, list_filter(string_split(file_path, '/'), lambda x: regexp_full_match(x, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         AND x[1:4] <> '0000' AND try_cast(x AS DATE) IS NOT NULL)[1]::DATE AS day
+  FROM (SELECT DISTINCT file_path FROM text_lines)),
+counts AS (SELECT day, word, sum(count)::HUGEINT AS n FROM ({WORD_COUNT_BY_FILE_SQL}) JOIN days_of USING (file_path) WHERE day IS NOT NULL GROUP BY ALL),
+days AS (SELECT day, t, lag(day) OVER (ORDER BY day) AS before, lag(t) OVER (ORDER BY day) AS t0 FROM (SELECT day, sum(n)::HUGEINT AS t FROM counts GROUP BY day)),
+gains AS (
+  SELECT c.day, c.word, c.n, c.n * t0 - coalesce(p.n, 0) * t AS gain, t::DOUBLE * t0 AS whole
+  FROM counts c JOIN days d ON c.day = d.day LEFT JOIN counts p ON p.day = d.before AND p.word = c.word WHERE t0 IS NOT NULL)
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY gain DESC, word))::INTEGER AS rank, word, n::BIGINT AS count, gain::DOUBLE / whole AS rise
+FROM gains WHERE gain > 0 QUALIFY rank <= 10
+"""
+
 # Every token occurrence with its 0-based position in its line's token list.
 TOKENIZE_LINES_SQL = r"""
 WITH t AS (
@@ -141,6 +157,40 @@ def global_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_sum(lines, "chars", ["line_id"], "total_chars").select("line_id", "chars", "total_chars")
 
 
+def day_of_path(path: Column) -> Column:
+    """The first part of a path that is a real date written YYYY-MM-DD, as a DATE."""
+    dated = F.filter(F.split(path, "/"), lambda part: part.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~part.startswith("0000") & part.try_cast("date").isNotNull())
+    return F.try_element_at(dated, F.lit(1)).try_cast("date")
+
+
+def trending_words(lines: DataFrame, most: int = TRENDING) -> DataFrame:
+    """The words of each day whose share of its tokens rose most against the latest day before it.
+
+    Shares are fractions, and all rises of one day have the same denominator: their
+    numerators are compared as whole numbers, without rounding. Words are shuffled once; the
+    window of a word holds one row a day.
+    """
+    counts = count_words(lines.select("text", day_of_path(F.col("file_path")).alias("day")).where(F.col("day").isNotNull()), by=("day",))
+    days = counts.groupBy("day").agg(F.sum("count").alias("tokens"))
+    by_day = Window.orderBy("day")
+    days = days.withColumn("day_before", F.lag("day").over(by_day)).withColumn("tokens_before", F.lag("tokens").over(by_day))
+    by_word = Window.partitionBy("word").orderBy("day")
+    earlier = counts.withColumn("last_day", F.lag("day").over(by_word)).withColumn("last_count", F.lag("count").over(by_word))
+    joined = earlier.join(days.where(F.col("day_before").isNotNull()), "day")
+    before = F.when(F.col("last_day") == F.col("day_before"), F.col("last_count")).otherwise(0)
+    whole = lambda column: column.cast("decimal(19,0)")
+    gain = whole(F.col("count")) * whole(F.col("tokens_before")) - whole(before) * whole(F.col("tokens"))
+    order = Window.partitionBy("day").orderBy(F.col("gain").desc(), "word")
+    ranked = joined.withColumn("gain", gain).where(F.col("gain") > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    rise = F.col("gain").cast("double") / (whole(F.col("tokens")) * whole(F.col("tokens_before"))).cast("double")
+    return ranked.select("day", "rank", "word", "count", rise.alias("rise"))
+
+
+def trending_words_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten trending words, by the dates in the paths of the landed files."""
+    return trending_words(_lines(spark, tables_dir))
+
+
 def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, 0.5% standard error)."""
     words = _lines(spark, tables_dir).select(F.explode(text.word_tokens(F.col("text"))).alias("word"))

@@ -93,6 +93,11 @@ class Submission:
         markers = storage.glob(self.spark, f"{self.folder}/run={self.run}/batch_id={batch_id}/attempt=*/_SUCCESS")
         return _ATTEMPT.search(markers[0])[3] if markers else None
 
+    def next_batch(self) -> int:
+        """The number after this run's last committed batch, for runs that keep no count of their own."""
+        markers = storage.glob(self.spark, f"{self.folder}/run={self.run}/batch_id=*/attempt=*/_SUCCESS")
+        return max((int(_ATTEMPT.search(marker)[2]) for marker in markers), default=-1) + 1
+
     def path(self, run: str, batch_id: int, attempt: str) -> str:
         return f"{self.folder}/run={run}/batch_id={batch_id}/attempt={attempt}"
 
@@ -144,11 +149,11 @@ def committed_batches(spark: SparkSession, sink_dir: str, submission: int | None
     return list(found.values())
 
 
-def read_status(spark: SparkSession, sink_dir: str, status: str, schema: StructType, submission: int | None = None) -> DataFrame:
-    """All committed rows of one status and submission (by default the latest), with a declared schema."""
+def read_status(spark: SparkSession, sink_dir: str, status: str, schema: StructType, submission: int | None = None, run: str = "*") -> DataFrame:
+    """All committed rows of one status and submission (by default the latest, of all runs), with a declared schema."""
     batches = set(committed_batches(spark, sink_dir, submission))
     number = submission or max(submissions(spark, sink_dir), default=0)
-    found = storage.glob(spark, f"{sink_dir}/submission={number}/run=*/batch_id=*/attempt=*/status={status}")
+    found = storage.glob(spark, f"{sink_dir}/submission={number}/run={run}/batch_id=*/attempt=*/status={status}")
     paths = [path for path in found if path.rsplit("/", 1)[0] in batches]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,7 +25,14 @@ from tidewater.sources import sinks, storage
 from tidewater.streaming import handled
 
 Transform = Callable[[DataFrame, dict], DataFrame]
-Pieces = Callable[[DataFrame], DataFrame]
+
+
+class Note(NamedTuple):
+    """What a batch notes for later: made of its published rows, and how several such notes become one."""
+
+    kind: str
+    of: Callable[[DataFrame], DataFrame]
+    merge: sinks.Merge
 
 
 def _summary_columns(columns: list[str]) -> list:
@@ -40,16 +48,16 @@ def _next_state(state: dict, summary: dict) -> dict:
     return {name: max(values) for name, values in reached.items() if values}
 
 
-def _enter(to: sinks.Submission, run: str, batch_id: int, attempt: str, state: dict, pieces: Pieces | None, summary: dict | None, tracked: bool) -> None:
+def _enter(to: sinks.Submission, run: str, batch_id: int, attempt: str, state: dict, note: Note | None, summary: dict | None, tracked: bool) -> None:
     path = to.path(run, batch_id, attempt)
-    notes = {"handled": (f"handled-{attempt}", handled.merge_ranges)} if tracked else {}
+    notes = {"handled": (f"handled-{attempt}", handled.merge_ranges)} if tracked and storage.exists(to.spark, to.note_path(f"handled-{attempt}")) else {}
     if storage.glob(to.spark, f"{path}/status=*"):
         written = to.spark.read.parquet(path)
         summary = summary or written.agg(*_summary_columns(written.columns)).first().asDict()
-        if pieces:
-            name = f"pieces-{uuid.uuid4().hex[:12]}"
-            pieces(written.where(F.col("status") == sinks.PUBLISHED)).write.parquet(to.note_path(name))
-            notes["pieces"] = (name, lambda several: several)
+        if note:
+            name = f"{note.kind}-{uuid.uuid4().hex[:12]}"
+            note.of(written.where(F.col("status") == sinks.PUBLISHED)).write.parquet(to.note_path(name))
+            notes[note.kind] = (name, note.merge)
     to.enter(run, batch_id, {**state, **_next_state(state, summary or {})}, notes)
 
 
@@ -61,19 +69,19 @@ def run_batch(
     initial_state: dict,
     console: bool = False,
     track_handled: bool = False,
-    pieces: Pieces | None = None,
+    note: Note | None = None,
 ) -> dict:
     """Process one batch exactly once and return the state it leaves.
 
     ``track_handled`` is for streams, whose batches may hold copies of earlier records.
-    ``pieces`` sums up published rows for :func:`tidewater.operators.pieces.totals_in_order`.
+    ``note`` is what later batches and readers need to know of the published rows.
     """
     to.catch_up()
     state = lambda: {**initial_state, **{k: v for k, v in to.state.items() if k not in ("runs", "notes")}}
     if batch_id <= to.state["runs"].get(to.run, -1):
         return state()
     for run, number, attempt in to.left_out():
-        _enter(to, run, number, attempt, state(), pieces, None, track_handled)
+        _enter(to, run, number, attempt, state(), note, None, track_handled)
     if batch_id <= to.state["runs"].get(to.run, -1):
         return state()
     attempt, start = uuid.uuid4().hex[:12], initial_state.get("hwm")
@@ -86,7 +94,7 @@ def run_batch(
     # The state this batch leaves is observed while it is written: no second pass.
     observation = Observation(f"batch-{attempt}")
     to.write(out.observe(observation, *_summary_columns(out.columns)), batch_id, attempt)
-    _enter(to, to.run, batch_id, attempt, state(), pieces, observation.get, track_handled)
+    _enter(to, to.run, batch_id, attempt, state(), note, observation.get, track_handled)
     return state()
 
 

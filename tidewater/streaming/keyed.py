@@ -19,7 +19,7 @@ from tidewater.operators import messages
 from tidewater.operators.pieces import pieces_of, totals_in_order
 from tidewater.operators.running import DEFAULT_BLOCK_WIDTH, running_sum
 from tidewater.sources import sinks, topics
-from tidewater.streaming.batches import run_batch, start_stream
+from tidewater.streaming.batches import Note, run_batch, start_stream
 
 SINK_SCHEMA = StructType(
     [
@@ -61,11 +61,10 @@ def start_keyed_total_stream(
     """
     stream = topics.read_topic_stream(spark, source_dir, max_files_per_trigger)
 
+    note = Note("pieces", lambda rows: pieces_of(rows, "name_total", _length(), ("firstname",)), lambda several: several)
+
     def each_batch(batch: DataFrame, batch_id: int, to: sinks.Submission) -> None:
-        run_batch(
-            batch, batch_id, to, lambda df, state: keyed_batch(df, block_width), {"hwm": None}, track_handled=True,
-            pieces=lambda rows: pieces_of(rows, "name_total", _length(), ("firstname",)),
-        )
+        run_batch(batch, batch_id, to, lambda df, state: keyed_batch(df, block_width), {"hwm": None}, track_handled=True, note=note)
 
     return start_stream(stream, sink_dir, checkpoint_dir, each_batch, available_now)
 

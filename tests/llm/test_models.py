@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 from collections import Counter
@@ -71,8 +72,9 @@ def test_a_bounded_sample_keeps_the_counts_of_all_labels(spark, documents, monke
 
 
 def small_model(counts):
-    ranks = attention.ranks_by_count(counts, 0)
-    model = attention.AttentionModel.start(ranks, counts, np.ones((attention.SLOTS, attention.SLOTS)))
+    opens = np.arange(len(counts)) % 2 == 0
+    ranks = attention.ranks_by_count(counts, 0, opens)
+    model = attention.AttentionModel.start(ranks, counts, opens, np.ones((attention.SLOTS, attention.SLOTS)))
     model.weights["choice"] = np.random.default_rng(4).normal(0, 0.3, model.weights["choice"].shape)
     model.weights = {k: v.astype(float) for k, v in model.weights.items()}
     return model
@@ -94,7 +96,7 @@ def test_attention_slopes_match_differences():
             changed = table.copy()
             changed[at] += move
             model.weights[name][rows] = changed
-            losses.append(-model.score(ids, ends).mean())
+            losses.append(-model.score(ids, ends)[0].mean())
         model.weights[name][rows] = table
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(slope[at], rel=0.02, abs=1e-4)
 
@@ -102,20 +104,33 @@ def test_attention_slopes_match_differences():
 def test_chances_of_the_next_id_sum_to_one():
     for size in (60, 900):
         model = small_model(np.arange(size))
-        chances = [math.exp(model.score(np.array([5, 9, 20, i]), np.array([4]))[3]) for i in range(size)]
+        chances = [math.exp(model.score(np.array([5, 9, 20, i]), np.array([4]))[0, 3]) for i in range(size)]
         assert sum(chances) == pytest.approx(1, abs=1e-3)
 
 
+def test_chances_of_all_texts_sum_to_at_most_one():
+    """Ids 1 and 2 begin a word, 3 goes on with one: all texts of up to six ids, scored word by word."""
+    opens = np.array([True, True, True, False])
+    model = attention.AttentionModel.start(np.arange(4), np.array([9, 5, 4, 6]), opens, np.ones((attention.SLOTS, attention.SLOTS)))
+    model.weights["out"] *= 50
+    texts = [[*body, 0] for n in range(6) for body in itertools.product((1, 2, 3), repeat=n) if not n or opens[body[0]]]
+    ids, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+    rows, stops = lm_scoring.word_chances(ids, ends, model.score(ids, ends), opens)
+    assert len(rows) == opens[ids].sum()
+    whole = np.add.reduceat(rows[:, 0], np.append(0, stops[:-1]))
+    assert 0.5 < (10.0**whole).sum() <= 1
+    assert 10 ** rows[stops[:1] - 1, 1].item() + sum(10 ** rows[np.append(0, stops[:-1])[texts.index([i, 0])], 1] for i in (1, 2)) == pytest.approx(1)
+
+
 def test_context_tells_rare_ids_apart():
     model = small_model(np.arange(900))
-    one, other = np.flatnonzero(attention.slots_of(model.rank_of) == attention.SLOTS - 1)[:2]
-    chance = lambda early, late: model.score(np.array([early, *[7] * 100, late]), np.array([102]))[-1]
+    one, other = np.flatnonzero(model.slot_of[model.rank_of] == attention.SLOTS - 1)[:2]
+    chance = lambda early, late: model.score(np.array([early, *[7] * 100, late]), np.array([102]))[0, -1]
     assert chance(one, 9) != chance(other, 9)
     assert chance(one, one) - chance(one, other) != pytest.approx(chance(other, one) - chance(other, other), abs=1e-9)
 
 
 def test_every_training_text_shapes_the_model(documents, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "LEAST_IDS", 0)
     seen = []
     monkeypatch.setattr(lm_scoring, "mixing_shares", lambda times: seen.append(times.sum()) or np.full(4, 1 / 4))
     rows = [(i, f"text number{i}") for i in range(700)]

@@ -3,6 +3,8 @@
 Every id has a vector of its own in the context. The next id is chosen in two steps, so
 that not all ids need a chance at each place: first its slot, a group of ids that are
 about as frequent (the most frequent are alone in theirs), then the id within the slot.
+The ids of a slot either all begin a word or none does, so the slots also tell how likely
+a word ends at a place.
 Both steps start from log counts of the corpus and add what an attention layer over the
 context and the last id say.
 Texts are read in overlapping windows: each covers twice as many ids as it scores, so every
@@ -16,10 +18,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 SLOTS = 256
-SINGLE_SLOTS = 128
+SINGLE_SLOTS = 192
 SIZE = 32
-SCORED = 128
-BATCH_WINDOWS = 32
+SCORED = 64
+BATCH_WINDOWS = 64
 #: Places whose chances within a shared slot are worked out together, at most.
 SLOT_PLACES = 1024
 #: Added to the weight of what a position must not see: ids that follow it, or another text's.
@@ -27,23 +29,33 @@ HIDDEN = np.float32(-1e9)
 AHEAD = np.where(np.arange(2 * SCORED) > np.arange(SCORED, 2 * SCORED)[:, None], HIDDEN, np.float32(0))
 
 
-def ranks_by_count(counts: np.ndarray, end_id: int) -> np.ndarray:
-    """The rank of each id by its count; the end id always has rank 0."""
+def ranks_by_count(counts: np.ndarray, end_id: int, opens: np.ndarray) -> np.ndarray:
+    """The rank of each id: the end id, the most frequent ones, then the others that begin a word, then the rest."""
     order = np.lexsort((np.arange(len(counts)), -counts))
+    order = np.append(end_id, order[order != end_id])
+    rest = order[SINGLE_SLOTS:]
     ranks = np.empty(len(counts), np.int64)
-    ranks[np.append(end_id, order[order != end_id])] = np.arange(len(counts))
+    ranks[np.concatenate([order[:SINGLE_SLOTS], rest[opens[rest]], rest[~opens[rest]]])] = np.arange(len(counts))
     return ranks
 
 
-def slot_starts(size: int) -> np.ndarray:
-    """The first rank of each slot, and the number of ids; slots grow in proportion to the rank."""
-    shared = np.round(np.geomspace(SINGLE_SLOTS, max(size, SINGLE_SLOTS), SLOTS - SINGLE_SLOTS + 1)).astype(np.int64)
-    return np.minimum(np.append(np.arange(SINGLE_SLOTS), shared), size)
+def slot_starts(opens: np.ndarray) -> np.ndarray:
+    """The first rank of each slot, and the number of ids; ``opens`` tells by rank which ids begin a word.
 
+    Shared slots grow in proportion to the ranks of their kind.
+    """
+    begin, half = min(SINGLE_SLOTS, len(opens)), (SLOTS - SINGLE_SLOTS) // 2
+    grow = lambda n: np.round(np.geomspace(half, n + half, half + 1)).astype(np.int64) - half
+    opening = int(opens[begin:].sum())
+    single = np.minimum(np.arange(SINGLE_SLOTS), begin)
+    return np.concatenate([single, begin + grow(opening)[:-1], begin + opening + grow(len(opens) - begin - opening)])
 
-def slots_of(ranks: np.ndarray) -> np.ndarray:
+
+def slots_of(ranks: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """The slot of each id."""
-    return np.searchsorted(slot_starts(len(ranks)), ranks, side="right") - 1
+    by_rank = np.empty(len(opens), bool)
+    by_rank[ranks] = opens
+    return np.searchsorted(slot_starts(by_rank), ranks, side="right") - 1
 
 
 def windows(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +80,20 @@ class AttentionModel:
 
     rank_of: np.ndarray
     slot_of: np.ndarray
+    starts: np.ndarray
+    opening: np.ndarray
     pairs: np.ndarray
     within: np.ndarray
     weights: dict[str, np.ndarray]
     squares: dict[str, np.ndarray]
 
     @staticmethod
-    def start(rank_of: np.ndarray, counts: np.ndarray, pairs: np.ndarray, seed: int = 5) -> AttentionModel:
-        """From id counts and counts of slot pairs of a corpus; attention begins at random."""
-        size, slot_of = len(rank_of), np.sort(slots_of(rank_of))
+    def start(rank_of: np.ndarray, counts: np.ndarray, opens: np.ndarray, pairs: np.ndarray, seed: int = 5) -> AttentionModel:
+        """From id counts, which ids begin a word, and counts of slot pairs of a corpus; attention begins at random."""
+        size, slot_of = len(rank_of), np.sort(slots_of(rank_of, opens))
+        by_rank = np.empty(size, bool)
+        by_rank[rank_of] = opens
+        opening = (np.bincount(slot_of, by_rank, SLOTS) > 0).astype(np.float32)
         smooth = np.empty(size)
         smooth[rank_of] = counts + 1.0
         within = np.log(smooth / np.bincount(slot_of, smooth, SLOTS)[slot_of]).astype(np.float32)
@@ -88,7 +105,7 @@ class AttentionModel:
         shapes = {"embed": (size, SIZE), "place": (2 * SCORED, SIZE), "query": (SIZE, SIZE), "key": (SIZE, SIZE), "value": (SIZE, SIZE), "last": (SIZE, SIZE), "out": (SLOTS, SIZE)}
         weights = {k: rng.normal(0, 0.02 if k == "out" else SIZE**-0.5, s).astype(np.float32) for k, s in shapes.items()}
         weights["choice"] = np.zeros((size, SIZE), np.float32)
-        return AttentionModel(rank_of, slot_of, logs.astype(np.float32), within, weights, {k: np.zeros(len(w), np.float32) for k, w in weights.items()})
+        return AttentionModel(rank_of, slot_of, slot_starts(by_rank), opening, logs.astype(np.float32), within, weights, {k: np.zeros(len(w), np.float32) for k, w in weights.items()})
 
     def copy(self) -> AttentionModel:
         """One that can be trained without a change to this one."""
@@ -111,8 +128,8 @@ class AttentionModel:
         weight /= weight.sum(axis=2, keepdims=True)
         return {"seen": seen, "x": x, "query": query, "key": key, "value": value, "weight": weight, "context": weight @ value + x[:, SCORED:] @ w["last"]}
 
-    def _choose(self, context: np.ndarray, last: np.ndarray, own: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Log chances of the slot and, within it, of each id ``own``, from a row of context for each.
+    def _choose(self, context: np.ndarray, last: np.ndarray, own: np.ndarray, slopes: dict | None = None) -> np.ndarray:
+        """Log chances of each id ``own``, and that any id there begins a word, from a row of context for each.
 
         ``slopes`` receives those of the summed loss.
         """
@@ -123,6 +140,7 @@ class AttentionModel:
         chosen = logits[rows, slot]
         np.exp(logits, out=logits)
         total = logits.sum(axis=1)
+        opening = logits @ self.opening
         inside = np.zeros(len(own), context.dtype)
         if slopes is not None:
             logits /= total[:, None]
@@ -131,9 +149,8 @@ class AttentionModel:
         order = np.argsort(slot, kind="stable")
         order = order[np.searchsorted(slot[order], SINGLE_SLOTS) :]
         edges = np.flatnonzero(np.diff(slot[order], prepend=-1, append=-1))
-        starts = slot_starts(len(self.slot_of))
         for a, b in zip(edges[:-1], edges[1:]):
-            ids = slice(*starts[slot[order[a]] : slot[order[a]] + 2])
+            ids = slice(*self.starts[slot[order[a]] : slot[order[a]] + 2])
             for at in range(a, b, SLOT_PLACES):
                 part = order[at : min(at + SLOT_PLACES, b)]
                 here, chances = np.arange(len(part)), context[part] @ w["choice"][ids].T
@@ -149,11 +166,11 @@ class AttentionModel:
                     chances[here, mine] -= 1
                     slopes["context"][part] += chances @ w["choice"][ids]
                     slopes["choice"].append((ids, chances.T @ context[part]))
-        return chosen - np.log(total), inside
+        return np.stack([chosen - np.log(total) + inside, np.log(opening / total)])
 
     def score(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Natural log probability of each id; every text ends with the end id."""
-        ranks, chance = self.rank_of[ids], np.zeros(len(ids))
+        """Natural log probability of each id, and that an id in its place begins a word; every text ends with the end id."""
+        ranks, chance = self.rank_of[ids], np.zeros((2, len(ids)))
         first, begin = windows(ends)
         stop = np.minimum(first + SCORED, ends[np.searchsorted(ends, first, side="right")])
         for at in range(0, len(first), BATCH_WINDOWS):
@@ -161,23 +178,23 @@ class AttentionModel:
             read = self._read(ranks, first[part], begin[part])
             there = first[part, None] + np.arange(SCORED)
             real = there < stop[part, None]
-            chance[there[real]] = np.add(*self._choose(read["context"][real], read["seen"][:, SCORED:][real], ranks[there[real]]))
+            chance[:, there[real]] = self._choose(read["context"][real], read["seen"][:, SCORED:][real], ranks[there[real]])
         return chance
 
     def train(self, ids: np.ndarray, ends: np.ndarray, passes: int = 1, rate: float = 0.05, seed: int = 6) -> np.ndarray:
         """Gradient steps over all windows of some texts, in random order.
 
-        Returns the log probability that each id had just before the first step on it.
+        Returns what :meth:`score` gave for each id just before the first step on it.
         """
         ranks, (first, begin), rng = self.rank_of[ids], windows(ends), np.random.default_rng(seed)
-        stop, before = np.minimum(first + SCORED, ends[np.searchsorted(ends, first, side="right")]), np.zeros(len(ids))
+        stop, before = np.minimum(first + SCORED, ends[np.searchsorted(ends, first, side="right")]), np.zeros((2, len(ids)))
         for turn in range(passes):
             order = rng.permutation(len(first))
             for at in range(0, len(order), BATCH_WINDOWS):
                 rows = order[at : at + BATCH_WINDOWS]
                 there, chance, slopes = self._slopes(ranks, first[rows], begin[rows], stop[rows])
                 if not turn:
-                    before[there] = chance
+                    before[:, there] = chance
                 for name, part, slope in slopes:
                     squares = self.squares[name][part] + np.square(slope).mean(axis=1)
                     self.squares[name][part] = squares
@@ -190,7 +207,7 @@ class AttentionModel:
         there = first[:, None] + np.arange(SCORED)
         real = there < stop[:, None]
         found: dict = {}
-        chance = np.add(*self._choose(a["context"][real], a["seen"][:, SCORED:][real], ranks[there[real]], found))
+        chance = self._choose(a["context"][real], a["seen"][:, SCORED:][real], ranks[there[real]], found)
         context = np.zeros_like(a["context"])
         context[real] = found["context"]
         weight = context @ a["value"].transpose(0, 2, 1)

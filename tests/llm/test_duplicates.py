@@ -54,6 +54,22 @@ def test_passages_match_brute_force(documents, monkeypatch, block_bytes):
     assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got) == brute_force([(i, t.encode()) for i, t in rows])
 
 
+def test_passages_with_equal_hashes_stay(documents):
+    """Numbered blocks that end in one of two letters: no string is shared, yet polynomial hashes of both texts agree."""
+    letters = [i.bit_count() % 2 for i in range(2048)]
+    texts = ["".join(f"{i:024}{pair[letter]}" for i, letter in enumerate(letters)) for pair in ("ab", "ba")]
+    assert {r.n_removed for r in passages.cut_repeats(documents([*enumerate(texts)])).collect()} == {0}
+
+
+def test_many_ranges_give_the_same_cuts(documents, monkeypatch):
+    rows = [(i, f"{'q' * (i % 7)} this passage stands in all of the texts and is longer than fifty bytes {i}") for i in range(80)]
+    cuts = lambda: sorted((r.doc_id, r.n_removed) for r in passages.cut_repeats(documents(rows)).collect())
+    whole = cuts()
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(passages, "RANGES", 3)
+    assert cuts() == whole and whole[1][1] > 50
+
+
 def test_passages_of_odd_rows(documents):
     rows = [(None, "d" * 60), (None, "d" * 60), (1, None), (2, ""), (3, "é" * 40), (4, "x" + "é" * 40)]
     kept = passages.without_repeats(documents(rows)).collect()

@@ -13,7 +13,9 @@ id is scored once and, but for a text's start, with at least half a window of co
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass, replace
+from pathlib import Path
 
 import numpy as np
 
@@ -29,6 +31,15 @@ HIDDEN = np.float32(-1e9)
 AHEAD = np.where(np.arange(2 * SCORED) > np.arange(SCORED, 2 * SCORED)[:, None], HIDDEN, np.float32(0))
 
 
+def keep_to_one_core() -> None:
+    """Matrix products as small as these gain nothing from more threads, which only wait for each other."""
+    for path in Path(np.__file__).parent.parent.glob("numpy.libs/*openblas*"):
+        library = ctypes.CDLL(str(path))
+        for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads"):
+            if hasattr(library, name):
+                getattr(library, name)(1)
+
+
 def ranks_by_count(counts: np.ndarray, end_id: int, opens: np.ndarray) -> np.ndarray:
     """The rank of each id: the end id, the most frequent ones, then the others that begin a word, then the rest."""
     order = np.lexsort((np.arange(len(counts)), -counts))

@@ -8,7 +8,8 @@ dozens of times over, so only suffixes that can matter are moved:
    short hashes, which anchors other documents have too.
 2. Suffixes around shared anchors go to buckets, range-partitioned by the anchor's leading
    bytes between splitters that are sampled from the documents. Equal strings begin alike
-   at their anchors and so never part at a boundary between buckets.
+   at their anchors and so never part at a boundary between buckets. There are only so many
+   ranges; in a large corpus each is dealt into more buckets by the anchor's hash.
 3. Each bucket sorts its strings by multikey quicksort, eight bytes at a time and only
    where they still tie, and finds for each whether a smaller document has it.
 4. The answers return to the blocks, which cut the covered bytes out.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.pretokens import ragged, span_hashes
+from tidewater.llm.pretokens import alike, ragged, span_hashes
 from tidewater.sources import storage
 
 LENGTH = 50
 GRAM = 16
 BLOCK_BYTES = 1 << 20
-#: Documents whose anchors the splitters are chosen from, at most.
-SAMPLE_TEXTS = 256
+#: Ranges of anchors, at most; beyond, each range is dealt into several buckets by the anchor's hash.
+RANGES = 4096
+#: Anchors that the splitters are chosen from: so many for each range, and so many of one text at most.
+SAMPLED = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 ADDED = ("kept", "n_bytes", "n_removed", "n_spans")
 
@@ -93,9 +97,7 @@ class Block:
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         """The first of each set of runs with equal bytes, by document, and the set of every run."""
-        whole = span_hashes(self.raw, self.start, self.count + LENGTH - 1)
-        _, first, which = np.unique(whole, return_index=True, return_inverse=True)
-        return first, which
+        return alike(self.raw, self.start, self.count + LENGTH - 1)
 
 
 def bytes_at(raw: np.ndarray, places: np.ndarray, kind: str) -> np.ndarray:
@@ -148,10 +150,31 @@ def _shared_runs(block: Block, answers: dict[int, np.ndarray], buckets: int) ->
     block.choose(np.flatnonzero(shared[which]) if len(which) else which)
 
 
-def _parts(block: Block, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _parts(block: Block, splitters: np.ndarray, dealt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs to send, the bucket of each, and the set that every run belongs to."""
     first, which = block.merged()
-    return first, np.searchsorted(splitters, block.leading()[first], side="right"), which
+    within = (block.anchor[first] * _MIX >> np.uint64(32)).astype(np.int64) % dealt
+    return first, np.searchsorted(splitters, block.leading()[first], side="right") * dealt + within, which
+
+
+def choose_splitters(docs: DataFrame, total: int, ranges: int) -> np.ndarray:
+    """Leading bytes that part the anchors of all texts into ranges of about equal size.
+
+    Executors choose texts by their hash, as many as give enough anchors at about one for every
+    20 bytes, and send back anchors alone. So neither texts nor their number reach the driver.
+    """
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                found = Block([0], [text.as_py()])
+                leading = found.leading()[:: len(found.start) // SAMPLED + 1] if len(found.start) else []
+                yield pa.RecordBatch.from_arrays([pa.array([a.ljust(GRAM, b"\0") for a in leading], pa.binary())], ["anchor"])
+
+    share = min(1.0, ranges * SAMPLED * 20 / max(total, 1))
+    chosen = docs.where((F.octet_length("text") >= LENGTH) & (F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
+    leading = np.sort(np.array([bytes(r.anchor) for r in chosen.select("text").mapInArrow(anchors, "anchor binary").collect()], f"S{GRAM}"))
+    return np.unique(leading[np.linspace(0, len(leading) - 1, ranges + 1).astype(int)[1:-1]]) if len(leading) else leading
 
 
 def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
@@ -171,14 +194,12 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = math.ceil(total / BLOCK_BYTES) or 1, math.ceil(total / BLOCK_BYTES / 2) or 1
     files = max(blocks // 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = docs.select("text").filter(F.octet_length("text") >= LENGTH).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(SAMPLE_TEXTS).collect()
-    sample = Block(list(range(len(rows))), [r.text for r in rows])
-    leading = np.sort(sample.leading()) if len(sample.start) else np.zeros(0, f"S{GRAM}")
-    splitters = np.unique(leading[np.linspace(0, len(leading) - 1, buckets + 1).astype(int)[1:-1]]) if len(leading) else leading
+    ranges = min(buckets, RANGES)
+    dealt, splitters = -(-buckets // ranges), choose_splitters(docs, total, ranges)
 
     name, path = f"passages_{uuid.uuid4().hex[:12]}", storage.shared_work_dir(spark, "passages")
-    dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(files, "_block")
-    dealt.write.format("parquet").option("path", path).option("compression", "zstd").bucketBy(files, "_block").saveAsTable(name)
+    blocked = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(files, "_block")
+    blocked.write.format("parquet").option("path", path).option("compression", "zstd").bucketBy(files, "_block").saveAsTable(name)
     staged = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     grouped = staged.select("_block", "doc_id", "text").groupBy("_block")
@@ -200,7 +221,7 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     def send(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block, found = _block(table), []
         _shared_runs(block, _answers(replies, 0), buckets)
-        first, parts, _ = _parts(block, splitters)
+        first, parts, _ = _parts(block, splitters, dealt)
         for part in np.unique(parts):
             runs = first[parts == part]
             size = block.count[runs] + LENGTH - 1
@@ -216,7 +237,7 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
         every = np.concatenate(counts)
         size = every + LENGTH - 1
         starts = np.cumsum(size) - size
-        _, first, which = np.unique(span_hashes(raw, starts, size), return_index=True, return_inverse=True)
+        first, which = alike(raw, starts, size)
         least = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(least, which, ids)
         distinct = held_earlier(raw, ragged(starts[first], every[first]), np.repeat(least, every[first]))
@@ -228,7 +249,7 @@ def cut_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _block(table)
         _shared_runs(block, _answers(replies, 0), buckets)
-        first, parts, which = _parts(block, splitters)
+        first, parts, which = _parts(block, splitters, dealt)
         begin = np.zeros(len(first), np.int64)
         flags, held = [np.zeros(0, bool)], 0
         for part, bits in sorted(_answers(replies, 1).items()):

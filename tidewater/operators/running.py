@@ -69,8 +69,9 @@ def running_sum(
     drop_copies_of: str | None = None,
     start_by_key: DataFrame | None = None,
     reread_input: bool = False,
+    kind: str = "long",
 ) -> DataFrame:
-    """Add ``out``: ``start`` plus the running sum of ``value`` per ``keys`` in ``order``.
+    """Add ``out``, of type ``kind``: ``start`` plus the running sum of ``value`` per ``keys`` in ``order``.
 
     With ``reread_input`` (only for input without copies that is cheap to read
     again, such as a staged table), block sums come from a hash aggregate over
@@ -113,7 +114,7 @@ def running_sum(
         offsets = keyed.join(starts, "_key", "left").select(
             "_block", (F.col("_offset") + F.coalesce(F.col("_start"), F.lit(0))).alias("_offset")
         )
-    joined = local.join(offsets, "_block").withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long"))
+    joined = local.join(offsets, "_block").withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_local")).cast(kind))
     return _with_keys(joined, df.columns, keys, out)
 
 

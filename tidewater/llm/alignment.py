@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidewater.llm import vocabulary as vocabularies
-from tidewater.llm.pretokens import Encoder, ragged, text_chunks
+from tidewater.llm.pretokens import Encoder, ragged, small_batches, text_chunks
 from tidewater.llm.token_counts import merge_together
 
 BLOCK_BYTES = 4 << 20
-ROWS_AT_ONCE = 512
 RESULT = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -122,7 +121,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_column: str =
         a, b = vocabularies.load(byte_level), load_pieces(pieces)
         encoder = Encoder(a, merge_together, finds_specials=False)
         kinds = ["<u4" if len(side.token_lengths) > 1 << 16 else "<u2" for side in (a, b)]
-        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
+        for batch in small_batches(batches):
             held = []
             for texts in text_chunks(batch.column(2).to_pylist()):
                 (ids_a, ends_a), (ids_b, ends_b) = encoder.encode([f" {t}" for t in texts]), b.encode(texts)

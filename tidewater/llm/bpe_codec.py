@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import vocabulary as vocabularies
-from tidewater.llm.pretokens import Encoder, ragged, text_chunks
+from tidewater.llm.pretokens import Encoder, ragged, small_batches, text_chunks
 from tidewater.llm.vocabulary import NO_MERGE, Vocabulary
 
 LONGEST_SCANNED = 256
@@ -107,7 +107,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabularies.load(tokenizer), merge_by_scan)
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens = []
             for chunk in text_chunks(batch.column(1).to_pylist()):
                 ids, ends = encoder.encode(chunk)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm import vocabulary as vocabularies
-from tidewater.llm.pretokens import Encoder, text_chunks
+from tidewater.llm.pretokens import Encoder, small_batches, text_chunks
 from tidewater.llm.token_counts import merge_together
 from tidewater.sources import storage
 
@@ -116,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, longest: int = 4096, end_id: i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(vocabularies.load(tokenizer), merge_together), np.array([end_id], "<u4")
-        for batch in batches:
+        for batch in small_batches(batches):
             row, pieces = 0, []
             for chunk in text_chunks(batch.column(1).to_pylist()):
                 ids, ends = encoder.encode(chunk)

@@ -15,6 +15,7 @@ from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm.vocabulary import Vocabulary
 
@@ -215,6 +216,13 @@ class Encoder:
         return self.ids[ragged(starts[slots], counts)], np.cumsum(counts)[ends]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, so that a task doesn't hold the results of a whole batch of long texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def text_chunks(texts: list[str | None], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """The texts in order (null: empty), in lists of about ``chars`` characters; a longer text stands alone."""
     held, size = [], 0

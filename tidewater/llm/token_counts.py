@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import vocabulary as vocabularies
-from tidewater.llm.pretokens import Encoder, ragged, text_chunks
+from tidewater.llm.pretokens import Encoder, ragged, small_batches, text_chunks
 from tidewater.llm.vocabulary import NO_MERGE, Vocabulary
 
 CONTEXT_TOKENS = 2048
@@ -76,7 +76,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabularies.load(tokenizer), merge_together)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
             tokens = [encoder.count(chunk) for chunk in text_chunks(texts)]
             sizes = [len(t.encode()) if t else 0 for t in texts]

@@ -33,6 +33,7 @@ BATCH_QUERIES = [
     topic_queries.offset_gaps,
     topic_queries.retry_duplicates,
     topic_queries.topic_landing_audit,
+    topic_queries.topic_field_inventory,
     word_queries.word_count,
     word_queries.top_words,
     word_queries.global_running_total,

@@ -3,6 +3,7 @@ import json
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tidewater.functions.json import top_level_fields
 from tidewater.plans import result_queries, topic_queries
 from tidewater.sources import topics
 
@@ -77,6 +78,45 @@ def test_landing_audit(spark, odd):
         assert row["not_json"] == sum(1 for v in records["value"] if v is not None and not _is_object(v))
 
 
+def _json_type(value):
+    names = {str: "string", int: "integer", float: "float", bool: "boolean", type(None): "null", list: "array"}
+    return names.get(type(value), "object")
+
+
+def _fields(value):
+    """Last type of each top-level field; None if the value is no strict JSON object."""
+    try:
+        found = json.loads(value, parse_constant=_reject)
+    except (ValueError, TypeError):
+        return None
+    return {k: _json_type(v) for k, v in found.items()} if isinstance(found, dict) else None
+
+
+def test_field_inventory(spark, odd):
+    expected = {}
+    for name in topic_queries.TOPIC_TABLES:
+        for row in _topic(spark, odd, name).drop_duplicates("seq").itertuples():
+            for field, kind in (_fields(row.value) or {}).items():
+                expected.setdefault((name, field, kind), []).append(row.msg_ts)
+    found = {(r.topic, r.field, r.type): r for r in topic_queries.topic_field_inventory(spark, odd).collect()}
+    assert found.keys() == expected.keys()
+    for key, times in expected.items():
+        assert (found[key].records, found[key].first_ts, found[key].last_ts) == (len(times), min(times), max(times))
+        assert found[key].expected == (topic_queries.EXPECTED_FIELDS[key[0]].get(key[1]) == key[2])
+
+
+def test_top_level_fields(spark):
+    # Made-up messages: repeated and empty names, quotes and braces inside strings, number forms, nested repeats.
+    values = [
+        r'{"a":1,"b":1.0,"c":1e3,"d":"x","e":null,"f":{"z":1},"g":[1],"h":true,"":-0}', '{"a":1,"a":"2"}', '{"a":{"x":1,"x":2},"b":[{"y":1,"y":2}]}',
+        r'{"a":"{\"b\":1}","\u0061b\"":"[","c":"\\","d":"true"}', '{}', ' {"a" : 123456789012345678901234567890 } ', '{"a":1E400}',
+        '{"a":1} x', '[{"a":1}]', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "null", "", None,
+    ]
+    frame = spark.createDataFrame(list(enumerate(values)), "i int, value string").select("i", top_level_fields(F.col("value")).alias("f"))
+    for i, fields in frame.collect():
+        assert (None if fields is None else {f.name: f.type for f in fields}) == _fields(values[i]), values[i]
+
+
 def test_read_from_offsets(spark, odd):
     topic = topics.read_topic(spark, topics.table_path(odd, "time_topic"))
     raw = topic.select("seq", "msg_partition", "msg_offset", F.unix_micros("msg_ts").alias("us")).toPandas()

@@ -56,6 +56,33 @@ def strict_object(value: Column | str, fields: list[str]) -> Column:
     return F.when(is_one_object, wrapped[0])
 
 
+#: JSON types, with numbers told apart by whether they have a fraction or an exponent.
+TYPES = ["string", "integer", "float", "boolean", "null", "object", "array"]
+
+
+def top_level_fields(value: Column) -> Column:
+    """Every top-level field of a strict JSON object, in order, as an array of (``name``, ``type``).
+
+    A repeated field is there each time; the array is null when ``value`` is not exactly one
+    JSON object. Types are one of :data:`TYPES`. They are read from the value with all strings
+    emptied, where the first character of a field's text tells its type: a VARIANT would
+    lose ``1.0`` and fail for nested objects with a repeated key.
+    """
+    parsed = lambda text: F.from_json(F.concat(F.lit("["), text, F.lit(_SENTINEL_JSON)), "array<map<string, string>>", _STRICT_OPTIONS)
+    emptied = F.regexp_replace(F.regexp_replace(value, r"\\.", ""), '"[^"]*"', '""')
+    named = parsed(value)
+    type_of = lambda text: (
+        F.when(text.isNull(), "null")
+        .when(text == "", "string")
+        .when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .otherwise(number_form(text))
+    )
+    fields = F.zip_with(F.map_keys(named[0]), F.map_values(parsed(emptied)[0]), lambda name, text: F.struct(name.alias("name"), type_of(text).alias("type")))
+    return F.when((F.size(named) == 2) & F.array_contains(F.map_keys(named[1]), _SENTINEL_KEY), fields)
+
+
 def json_kind(field: Column) -> Column:
     """JSON type name of a VARIANT field: string, number, boolean, null, object or array.
 

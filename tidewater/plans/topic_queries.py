@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.json import strict_object
+from tidewater.functions.json import TYPES, strict_object, top_level_fields
 from tidewater.operators.running import previous_in_order
 from tidewater.sources import storage, topics
 
 TOPIC_TABLES = ("time_topic", "name_topic", "usecs_topic", "firstname_topic")
 
+#: The field types that the jobs and their readers work with, by topic.
+EXPECTED_FIELDS = {
+    "time_topic": {"time": "string"},
+    "name_topic": {"name": "string"},
+    "usecs_topic": {"usecs": "integer"},
+    "firstname_topic": {"firstname": "string", "totalchars": "integer"},
+}
+
 # Ranges of absent offsets between each partition's smallest and largest offset.
 OFFSET_GAPS_SQL = """
 WITH o AS (SELECT DISTINCT msg_partition, msg_offset FROM name_topic),
@@ -177,3 +186,32 @@ def topic_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for more in audits[1:]:
         out = out.unionByName(more)
     return out
+
+
+def field_inventory(topic: DataFrame, name: str, expected: dict[str, str]) -> DataFrame:
+    """Each top-level field and JSON type in a topic's messages, with how many records have it and since when.
+
+    Values that are not one strict JSON object are left out. A repeated field counts with its
+    last type: position and type make one number, whose largest value per record and field
+    survives, so copies and repetitions are settled by one hash aggregate.
+    """
+    fields = topic.select("seq", "msg_ts", F.posexplode(top_level_fields(F.col("value"))).alias("place", "field"))
+    types = F.array(*[F.lit(t) for t in TYPES])
+    code = F.col("place") * F.lit(len(TYPES)).cast("long") + F.array_position(types, F.col("field.type")) - 1
+    per_record = fields.select("seq", "msg_ts", F.col("field.name").alias("field"), code.alias("code")).groupBy("seq", "field").agg(
+        F.max("code").alias("code"), F.min("msg_ts").alias("msg_ts")
+    )
+    found = per_record.groupBy("field", (F.col("code") % len(TYPES)).cast("int").alias("code")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts")
+    )
+    typed = found.withColumn("type", F.get(types, F.col("code")))
+    is_expected = F.lit(False)
+    for field, kind in expected.items():
+        is_expected = is_expected | ((F.col("field") == field) & (F.col("type") == kind))
+    return typed.select(F.lit(name).alias("topic"), "field", "type", "records", "first_ts", "last_ts", is_expected.alias("expected"))
+
+
+def topic_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types that the messages of all four topics really carry, and which of them the jobs expect."""
+    found = [field_inventory(_topic(spark, tables_dir, name), name, fields) for name, fields in EXPECTED_FIELDS.items()]
+    return reduce(DataFrame.unionByName, found)

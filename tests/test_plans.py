@@ -84,17 +84,39 @@ def test_a_scan_adds_no_exchange(spark, tmp_path):
     assert "Exchange" not in _final_plan(topic)
 
 
-def test_rows_are_shuffled_once_for_a_keyed_total(spark):
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins as on tables too large to broadcast."""
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+ORDERED_QUERIES = [
+    time_queries.late_time_messages,
+    topic_queries.retry_duplicates,
+    result_queries.firstname_topic_runs,
+    result_queries.firstname_topic_consistency,
+]
+
+
+@pytest.mark.parametrize("query", ORDERED_QUERIES, ids=[q.__name__ for q in ORDERED_QUERIES])
+def test_rows_are_shuffled_once_by_block(spark, odd, no_broadcasts, query):
+    plan = _final_plan(query(spark, odd)).split("== Initial Plan ==")[0].splitlines()
+    by_block = [i for i, line in enumerate(plan) if " Exchange hashpartitioning(_block#" in line and "Reused" not in line]
+    # The offsets come from a window over the block table, the block table from sums that each task makes first.
+    of_rows = [i for i in by_block if not re.search("Window|partial_", "".join(plan[i + 1 : i + 4]))]
+    assert len(of_rows) == 1 and "ReusedExchange" in "".join(plan), "\n".join(plan)
+
+
+def test_rows_are_shuffled_once_for_a_keyed_total(spark, no_broadcasts):
     rows = spark.range(5000).selectExpr("id AS seq", "nullif(id % 7, 3) AS k", "1 AS v")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        total = running_sum(rows, "v", ["seq"], "t", keys=["k"], block_width=1000)
-        plan = _final_plan(total).split("== Initial Plan ==")[0]
-        found = {(r.k, r.seq): r.t for r in total.collect()}
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    total = running_sum(rows, "v", ["seq"], "t", keys=["k"], block_width=1000)
+    plan = _final_plan(total).split("== Initial Plan ==")[0]
+    found = {(r.k, r.seq): r.t for r in total.collect()}
     assert found == {(None if i % 7 == 3 else i % 7, i): i // 7 + 1 for i in range(5000)}
     # The rows by block, the block sums by key, and the offsets by block again.
     exchanges = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line and "Reused" not in line]

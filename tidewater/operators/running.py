@@ -136,9 +136,8 @@ def running_max_before(
     blocked = _with_block(df, keys, order[0], block_width)
     in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_max", F.max(value).over(in_block))
-    block_max = local.groupBy("_block").agg(
-        F.greatest(F.max("_local_max"), F.max_by(F.col(value), F.struct(*order))).alias("_block_max")
-    )
+    # Taken from the rows before the window, so each task sends one row a block.
+    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
     earlier_blocks = _by_key(keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_max.select("_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
     joined = local.join(offsets, "_block").withColumn(out, F.greatest(F.col("_prior_max"), F.col("_local_max")))
@@ -166,9 +165,7 @@ def previous_in_order(
     local = blocked.withColumn("_local_prev", F.lag(value).over(in_block)).withColumn(
         "_first_in_block", F.row_number().over(in_block) == 1
     )
-    last_of_block = local.groupBy("_block").agg(
-        F.max_by(F.col(value), F.struct(*order)).alias("_block_last")
-    )
+    last_of_block = blocked.groupBy("_block").agg(F.max_by(F.col(value), F.struct(*order)).alias("_block_last"))
     carried = last_of_block.select("_block", F.lag("_block_last").over(_by_key(keys)).alias("_carried"))
     joined = local.join(carried, "_block").withColumn(out, F.when(F.col("_first_in_block"), F.col("_carried")).otherwise(F.col("_local_prev")))
     return _with_keys(joined, df.columns, keys, out)

@@ -15,7 +15,7 @@ def number_runs(df: DataFrame, value: str, order: str, keys: list[str], block: i
     that isn't null or, with ``rises``, not above it. Rows are shuffled once, by key and block of ``order``; a summary of each
     block tells the next blocks how many rows and runs came before and where the last one began.
     """
-    rows = df.withColumn("_block", F.struct(*keys, F.floor(F.col(order) / block).alias("_n")))
+    rows = df.withColumn("_block", F.struct(*keys, F.floor(F.col(order) / block).alias("_n"))).drop(*keys)
     in_block = Window.partitionBy("_block").orderBy(order, *ties)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_before = F.last(value, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
@@ -42,4 +42,5 @@ def number_runs(df: DataFrame, value: str, order: str, keys: list[str], block: i
     begun = F.coalesce(F.col("rows_before") + F.greatest("_begun", opened), F.col("begun_before"))
     run_no = 1 + F.col("runs_before") + F.col("_fallen") + opened.isNotNull().cast("long")
     position = F.col("rows_before") + F.col("_row") - begun + 1
-    return rows.join(blocks, "_block").select(*df.columns, run_no.alias("run_no"), position.alias("position"))
+    kept = [F.col(f"_block.{c}").alias(c) if c in keys else F.col(c) for c in df.columns]
+    return rows.join(blocks, "_block").select(*kept, run_no.alias("run_no"), position.alias("position"))

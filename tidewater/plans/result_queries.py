@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import clock, text
 from tidewater.operators import messages
-from tidewater.operators.running import previous_in_order, running_sum
+from tidewater.operators.running import previous_in_order
+from tidewater.operators.runs import number_runs
 from tidewater.sources import topics
 
 
@@ -56,23 +57,18 @@ def read_firstname_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.one_per_seq(decoded.select("seq", "msg_partition", "msg_offset", "firstname", "totalchars"))
 
 
-def _decodable_with_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable first-name results with ``prev_total``, ``run_start`` and ``run_no`` per partition."""
+def _decodable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-name results that have both a name and a total."""
     decoded = messages.firstname_messages(_topic(spark, tables_dir, "firstname_topic")).select(
         "seq", "msg_partition", "msg_offset", "firstname", "totalchars"
     )
-    decoded = topics.one_per_seq_where(decoded, F.col("firstname").isNotNull() & F.col("totalchars").isNotNull())
-    with_prev = previous_in_order(decoded, "totalchars", ["msg_offset"], "prev_total", keys=["msg_partition"])
-    starts = with_prev.withColumn(
-        "run_start", (F.col("prev_total").isNull() | (F.col("totalchars") < F.col("prev_total"))).cast("long")
-    )
-    return running_sum(starts, "run_start", ["msg_offset"], "run_no", keys=["msg_partition"])
+    return topics.one_per_seq_where(decoded, F.col("firstname").isNotNull() & F.col("totalchars").isNotNull())
 
 
 def firstname_topic_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of the name job in its result topic: each restart from zero begins a new run."""
-    runs = _decodable_with_runs(spark, tables_dir)
-    return runs.groupBy("msg_partition", "run_no").agg(
+    results = _decodable(spark, tables_dir).select("msg_partition", "msg_offset", "totalchars")
+    return number_runs(results, "totalchars", "msg_offset", ["msg_partition"]).groupBy("msg_partition", "run_no").agg(
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("records"),
@@ -84,10 +80,9 @@ def firstname_topic_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def firstname_topic_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published totals that differ from the previous total of their run plus the new name's length."""
-    runs = _decodable_with_runs(spark, tables_dir)
-    expected = text.utf16_length(F.col("firstname")) + F.when(F.col("run_start") == 1, F.lit(0)).otherwise(
-        F.col("prev_total")
-    )
-    return runs.withColumn("expected", expected.cast("long")).where(
+    results = previous_in_order(_decodable(spark, tables_dir), "totalchars", ["msg_offset"], "prev_total", keys=["msg_partition"])
+    continued = F.when(F.col("totalchars") >= F.col("prev_total"), F.col("prev_total"))
+    expected = text.utf16_length(F.col("firstname")) + F.coalesce(continued, F.lit(0))
+    return results.withColumn("expected", expected.cast("long")).where(
         F.col("totalchars") != F.col("expected")
     ).select("seq", "msg_partition", "msg_offset", "firstname", "totalchars", "expected")

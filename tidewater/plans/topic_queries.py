@@ -137,14 +137,19 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose value repeats, byte for byte, the record just before them in their partition."""
-    records = topics.one_per_seq(_topic(spark, tables_dir, "name_topic").select("seq", "msg_partition", "msg_offset", "value"))
-    with_prev = previous_in_order(
-        records.withColumn("_rec", F.struct("value", "seq")), "_rec", ["msg_offset", "seq"], "_prev", keys=["msg_partition"]
+    """Records whose value repeats, byte for byte, the record just before them in their partition.
+
+    Long values are compared by their SHA-256, whose 64 digits no shorter value equals, so the
+    shuffles carry no long texts.
+    """
+    value = F.col("value")
+    short = F.when(F.octet_length(value) < 64, value).otherwise(F.sha2(value.cast("binary"), 256))
+    records = topics.one_per_seq(_topic(spark, tables_dir, "name_topic").select("seq", "msg_partition", "msg_offset", short.alias("value")))
+    records = records.select("msg_partition", "msg_offset", "seq", F.struct("value", "seq").alias("record"))
+    with_prev = previous_in_order(records, "record", ["msg_offset", "seq"], "previous", keys=["msg_partition"])
+    return with_prev.where(F.col("previous.value") == F.col("record.value")).select(
+        "seq", "msg_partition", "msg_offset", F.col("previous.seq").alias("prev_seq")
     )
-    return with_prev.where(
-        F.col("value").isNotNull() & (F.col("_prev.value") == F.col("value"))
-    ).select("seq", "msg_partition", "msg_offset", F.col("_prev.seq").alias("prev_seq"))
 
 
 def landing_audit(topic: DataFrame, name: str) -> DataFrame:

@@ -135,3 +135,10 @@ def test_fingerprints_estimate_likeness(spark, documents, tmp_path):
     assert np.abs(errors).max() < 0.2 and abs(np.mean(errors)) < 0.03
     prints = {r.doc_id: r.fingerprint for r in got}
     assert prints[9] == prints[rows[3][0]] and prints[5] == prints[7] == "00" * fingerprints.BINS
+
+
+def test_blocks_follow_each_other(spark):
+    for blocks in ([5], list(range(0, 10**15, 10**12)), [-(2**53), 0, 1, 2, 2**53]):
+        found = fingerprints.next_blocks(spark.createDataFrame([(b,) for b in blocks], "_block bigint")).collect()
+        down = sorted(blocks, reverse=True)
+        assert {r._block: r.next for r in found} == dict(zip(down, down[1:] + down[:1]))

@@ -26,6 +26,25 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_top_k_with_a_third_of_equal_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "GROUP_QUERIES", 8)
+    monkeypatch.setattr(nearest, "CHUNK_VECTORS", 50)
+    rng = np.random.default_rng(2)
+    points = np.concatenate([np.full((300, 4), 7), rng.integers(-30, 30, (600, 4))])
+    got = nearest.top_k(spark.createDataFrame(list(enumerate(points.tolist())), "id bigint, v array<bigint>"), F.col("id") % 9 == 0, 4).collect()
+    expected = []
+    for q in range(0, 900, 9):
+        best = [o for o in np.argsort(-(points @ points[q]), kind="stable") if o != q][:4]
+        expected += [(q, n + 1, o, points[o] @ points[q]) for n, o in enumerate(best)]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_cells_fill_chunks(monkeypatch):
+    monkeypatch.setattr(nearest, "CHUNK_VECTORS", 10)
+    first, parts = nearest.chunks_of_cells(np.array([4, 25, 6, 0, 3]), np.array([0, 0, 0, 1, 1]))
+    assert first.tolist() == [0, 2, 0, 0, 1] and parts.tolist() == [1, 3, 1, 1, 1]
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(0, [0.5, -0.01]), (20, [None, 1.0]), (40, [float("nan"), 1.0]), (60, [float("inf"), 1.0]), (80, None), (1, [1.0, 1.0])]
     whole = spark.createDataFrame(rows, "id bigint, e array<float>").select("id", nearest.whole_numbers(F.col("e")).alias("v"))

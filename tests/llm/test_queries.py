@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from tidewater.llm import bpe_codec, packing, passages, simhash, token_counts, toxicity, vocabulary
+from tidewater.llm import bpe_codec, fingerprints, nearest, packing, passages, simhash, token_counts, toxicity, vocabulary
 
 from .test_duplicates import brute_force
 
@@ -89,3 +89,32 @@ def test_held_out_rule_and_scores_of_toxicity(spark, odd, texts):
     found = toxicity.document_toxicity(spark, odd).collect()
     assert {r.doc_id for r in found} == texts.keys() and len(found) == len(texts)
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) and 0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found)
+
+
+def test_edits_of_documents(spark, odd, texts):
+    order = sorted(texts, reverse=True)
+    following = dict(zip(order, order[1:] + order[:1]))
+    expected = {}
+    for i, text in texts.items():
+        half = len(text) // 2
+        expected[i] = (len(text), sha((text[: len(text) - half] + texts[following[i]][:half]).encode()))
+    found = fingerprints.document_fingerprints(spark, odd).collect()
+    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in found} == expected and len(found) == len(texts)
+    prints = {r.doc_id: r.fingerprint for r in found}
+    for r in found:
+        near = np.mean([a == b for a, b in zip(bytes.fromhex(r.fingerprint), bytes.fromhex(prints[following[r.doc_id]]))])
+        assert texts[r.doc_id].split() == [] or texts[following[r.doc_id]].split() == [] or abs(r.near_next - max(near - 1 / 256, 0) / (255 / 256)) < 1e-9
+
+
+def test_best_matches_of_embeddings(spark, odd):
+    vectors = {}
+    for i, v in spark.read.parquet(f"{odd}/embeddings.parquet").select("vec_id", "embedding").collect():
+        if i is not None and v is not None and all(x is not None and np.isfinite(x) for x in v):
+            vectors[i] = np.floor(64 * np.array(v, float)).astype(int)
+    ids = np.array(sorted(vectors))
+    points, expected = np.array([vectors[i] for i in ids]), []
+    for i in ids[ids % 20 == 0]:
+        scores = points @ vectors[i]
+        best = [o for o in np.lexsort((ids, -scores)) if ids[o] != i][:20]
+        expected += [(i, n + 1, ids[o], scores[o]) for n, o in enumerate(best)]
+    assert sorted(map(tuple, nearest.nearest_embeddings(spark, odd).collect())) == sorted(expected)

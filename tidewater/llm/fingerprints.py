@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import words_of
+from tidewater.sources import storage
 
 SHINGLE_WORDS = 5
 BIN_BITS = 7
@@ -21,7 +22,7 @@ BINS = 1 << BIN_BITS
 KEPT_BITS = 8
 #: Bins that an empty bin tries before it ranks all filled ones.
 TURNS = 8
-#: Ids that one window task orders; each block adds one row to the table of blocks.
+#: Ids that one window task orders.
 BLOCK_IDS = 1024
 
 
@@ -70,11 +71,25 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == 0) | (F.size(b) == 0), (F.size(a) == F.size(b)).cast("double")).otherwise(share)
 
 
+def next_blocks(blocks: DataFrame) -> DataFrame:
+    """Adds to each distinct ``_block`` the ``next`` smaller one; the largest follows the smallest."""
+    folder = storage.shared_work_dir(blocks.sparkSession, "blocks")
+    blocks.repartitionByRange("_block").withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    blocks = blocks.sparkSession.read.parquet(folder)
+    down = Window.orderBy(F.desc("head"))
+    ranges = blocks.groupBy("_range").agg(F.max("_block").alias("head"))
+    ranges = ranges.select("_range", F.coalesce(F.lead("head").over(down), F.first("head").over(down)).alias("after"))
+    in_range = F.lead("_block").over(Window.partitionBy("_range").orderBy(F.desc("_block")))
+    return blocks.withColumn("_lead", in_range).join(ranges, "_range").select("_block", F.coalesce("_lead", "after").alias("next"))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Adds ``next_text`` and ``next_sketch`` of the document with the next smaller id; the first follows the last.
 
     Ids are ordered in blocks, and the last document of a block takes the head of the next
-    block that has documents. Equal ids follow in the order of a hash of their texts, and
+    block that has documents. Blocks are ordered in ranges, which Spark chooses and a small
+    table in the shared checkpoint folder keeps, so that widely spread ids, with a block for
+    each document, are never ordered in one task. Equal ids follow in the order of a hash of their texts, and
     rows without an id come last.
     """
     rank = F.coalesce("doc_id", F.lit(-(2**63)))
@@ -84,9 +99,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     narrow = docs.select("text", rank.alias("_rank"), F.xxhash64("text").alias("_tie")).withColumn("_block", F.floor(F.col("_rank") / BLOCK_IDS))
     heads = narrow.groupBy("_block").agg(F.max_by("text", F.struct("_rank", F.bitwise_not("_tie"))).alias("head_text"))
-    blocks = narrow.select("_block").distinct()
-    down = Window.orderBy(F.desc("_block"))
-    onward = blocks.select(F.col("_block").alias("of_block"), F.coalesce(F.lead("_block").over(down), F.first("_block").over(down)).alias("_block"))
+    onward = next_blocks(narrow.select("_block").distinct()).select(F.col("_block").alias("of_block"), F.col("next").alias("_block"))
     heads = with_sketch(heads.join(onward, "_block").select("of_block", "head_text"), F.col("head_text"), "head_sketch")
     joined = led.join(heads, (F.col("_block") == F.col("of_block")) & F.col("_tail"), "left")
     pick = lambda head, lead: F.when(F.col("_tail"), F.col(head)).otherwise(F.col(lead))

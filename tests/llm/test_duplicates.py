@@ -106,6 +106,13 @@ def test_large_files_are_compared_in_tiles(spark, monkeypatch):
     assert {r.node for r in components.components(links).collect()} == set(values) - {0}
 
 
+def test_groups_are_found_without_tables_on_the_driver(spark, documents):
+    docs = documents([(i, f"a text of some words {i % 3}") for i in range(9)])
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint")
+    for found in (simhash.keep_one_each(docs), simhash.close_links(simhash.fingerprints(docs)), components._stars(links)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(50)] + [(70, 60), (60, 70), (80, 80)]
     found = defaultdict(set)

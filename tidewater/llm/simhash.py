@@ -4,7 +4,8 @@ The 64 bits of a fingerprint are cut into ``max_bits + 3`` blocks. Two fingerpri
 differ in at most ``max_bits`` bits agree in at least three whole blocks, so each
 fingerprint is filed under every choice of three, and only fingerprints of one file are
 compared. Equal fingerprints are merged beforehand, and a file hands on links to one
-member of each cluster instead of all its pairs.
+member of each cluster instead of all its pairs. Joins sort and merge both sides, as
+tables that grow with the documents would fill the driver if they were broadcast.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def close_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     sizes = filed.groupBy("key").count().filter("count > 1")
     tiles = F.ceil(F.col("count") / TILE_ROWS)
     own = F.pmod(F.xxhash64("fp"), tiles)
-    met = filed.join(sizes, "key").withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))})
+    met = filed.join(sizes.hint("merge"), "key").withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))})
     met = met.select("fp", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     spread = met.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
@@ -119,9 +120,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     rows = spark.read.parquet(folder)
     distinct = rows.groupBy("fp").agg(F.min("doc_id").alias("least"))
     roots = components(close_links(distinct.select("fp"), max_bits))
-    rooted = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(rooted.join(smallest, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    rooted = distinct.join(roots.hint("merge"), distinct.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    grouped = rooted.select("fp", F.min("least").over(Window.partitionBy("root")).alias("component_id"))
+    return rows.join(grouped.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -132,7 +133,7 @@ def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     """
     groups = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
     gone = groups.groupBy("doc_id").agg(F.min("component_id").alias("first")).filter("first < doc_id").select("doc_id")
-    whole = docs.select("doc_id", F.struct("*").alias("doc")).join(gone, "doc_id", "left_anti")
+    whole = docs.select("doc_id", F.struct("*").alias("doc")).join(gone.hint("merge"), "doc_id", "left_anti")
     same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())).orderBy(F.xxhash64("doc.text"))
     return whole.withColumn("turn", F.row_number().over(same)).filter("turn = 1").select("doc.*")
 

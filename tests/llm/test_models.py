@@ -169,6 +169,14 @@ def test_shares_of_the_text_before():
     assert inside == pytest.approx([math.log10(0.005), math.log10(0.15), math.log10(0.5) - 400])
 
 
+def test_new_words_have_a_share_of_the_corpus(documents):
+    """Made-up words that no training text holds, some of them joined by white space of other kinds."""
+    new = " ".join(f"zq{n}xv{n * 7919}kw" for n in range(40))
+    rows = [(i, f"some plain words of text {i % 4}") for i in range(1, 60)] + [(100, new), (200, f"{new} \u00a0 \u00a0{new}")]
+    got = lm_scoring.score_texts(documents(rows), F.col("doc_id") < 100, vocabulary.tokenizer_path("byte_bpe_50k.json")).collect()
+    assert all(r.score >= r.base_score - 2 * r.n_tokens - 1e-6 for r in got if r.doc_id >= 100)
+
+
 def test_base_scores_and_gain(documents, monkeypatch):
     monkeypatch.setattr(lm_scoring, "HEAD_WORDS", 20)
     pick = random.Random(6)

@@ -84,10 +84,10 @@ def test_thresholds_follow_the_share_of_toxic_texts():
 
 def test_a_bounded_sample_keeps_the_counts_of_all_labels(spark, documents, monkeypatch):
     seen = []
-    monkeypatch.setattr(toxicity, "fit", lambda sample, totals=None: seen.append((len(sample), None if totals is None else totals.tolist())))
+    monkeypatch.setattr(toxicity, "fit", lambda rows, totals: seen.append((rows.count(), totals.tolist())))
     labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(100)], "doc_id bigint, toxic int")
-    toxicity.learn_toxicity(documents([(i, "a text") for i in range(100)]), labels, sample_rows=10)
-    assert seen == [(20, [90, 10])]
+    toxicity.learn_toxicity(documents([(i, "a text") for i in range(100)]), labels)
+    assert seen == [(100, [90, 10])]
 
 
 def small_model(counts):

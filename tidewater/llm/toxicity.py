@@ -5,10 +5,15 @@ that new endings of a known stem are recognised. Filters of several widths slide
 words, each keeps its strongest response, and a logistic layer turns these into a score.
 The threshold of each language is calibrated on rows kept out of the fitting; which
 language a text is in is told from its words, as a score depends on the text alone.
+
+All labelled texts take part. Spark counts their words, each task then trains on its own
+texts, and what the tasks changed is averaged.
 """
 
 from __future__ import annotations
 
+import copy
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,16 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.attention import keep_to_one_core
 from tidewater.llm.pretokens import span_hashes, text_chunks
+from tidewater.sources import storage
 
 SLOTS = 1 << 17
 SIZE = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 STEM_BYTES = 5
-#: Labelled rows of each class that the classifier is fitted and calibrated on, at most.
-SAMPLE_ROWS = 4000
-#: Passes over the sample, and gradient steps that a small sample gets at least.
+#: Labelled rows that are worth a training task of their own.
+TASK_ROWS = 4000
+#: Rows of each class from which on every fifth row only calibrates the thresholds.
+APART_ROWS = 100
+#: Levels a unit of the logits that thresholds are calibrated on.
+LEVELS = 256
+#: Passes over the texts, and gradient steps that few texts get at least.
 EPOCHS = 4
 LEAST_STEPS = 200
 BATCH_TEXTS = 64
@@ -72,6 +83,22 @@ class Classifier:
         at = np.stack([b + seen[b:e].argmax(axis=0) for b, e in spans])
         return np.maximum(seen[at, np.arange(seen.shape[1])] + self.biases, 0), at, padded
 
+    def tables(self) -> list[np.ndarray]:
+        """What gradients change, but for the bias."""
+        return [self.words, *self.filters, self.biases, self.out]
+
+    def numbers(self) -> np.ndarray:
+        """All that gradients change, in rows of ``SIZE`` numbers."""
+        return np.concatenate([*(t.reshape(-1, SIZE) for t in self.tables()), np.full((1, SIZE), self.bias, np.float32)])
+
+    def move(self, rows: np.ndarray, moves: np.ndarray) -> None:
+        """Adds ``moves`` to the given rows of ``numbers``."""
+        numbers = self.numbers()
+        numbers[rows] += moves
+        self.bias = float(numbers[-1, 0])
+        for table, part in zip(self.tables(), np.split(numbers, np.cumsum([t.size // SIZE for t in self.tables()]))):
+            table[:] = part.reshape(table.shape)
+
     def logits(self, slots: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The network's answer for each text, some texts at a time to bound its memory."""
         found, begins = [np.zeros(0)], np.append(0, ends[:-1])
@@ -90,65 +117,121 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def _odds(slots: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of several texts, and where each text's words end."""
+    return np.frombuffer(b"".join(words), np.int32).reshape(-1, 2), np.cumsum([len(w) // 8 for w in words])
+
+
+def _odds(bad: np.ndarray, good: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Log odds of a text with each slot being toxic, drawn towards 0 for slots of few texts."""
-    seen = np.unique(slots.astype(np.int64) * len(toxic) + owner)
-    slot, kind = seen // len(toxic), toxic[seen % len(toxic)]
-    bad, good = (np.bincount(slot[kind == k], minlength=SLOTS) for k in (1, 0))
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
+    odds = np.log((bad + 0.5) / (totals[1] + 1)) - np.log((good + 0.5) / (totals[0] + 1))
     return odds * (bad + good) / (bad + good + 5)
 
 
-def fit(texts: list[tuple[np.ndarray, int, str]], totals: np.ndarray | None = None, seed: int = 1) -> Classifier:
-    """Trains on (hashed words, label, language) rows of both classes.
+def _start(rows: DataFrame, totals: np.ndarray, rng: np.random.Generator) -> Classifier:
+    """An untrained classifier that knows how many texts of each class, and of each language, hold a word."""
 
-    Every fifth row of each class only calibrates the thresholds; where a class has fewer
-    than five, all rows calibrate them. ``totals`` are the numbers of clean and toxic rows
-    that the given ones stand for, by default their own: an error counts for as many.
-    """
-    rng = np.random.default_rng(seed)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, languages = np.zeros((2, 2 * SLOTS)), defaultdict(lambda: np.zeros(SLOTS))
+        for batch in batches:
+            (slots, ends), toxic = _joined(batch.column("words").to_pylist()), batch.column("toxic").to_numpy()
+            owner, names = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)), np.array(batch.column("lang").to_pylist())
+            for part in (0, 1):
+                seen = np.unique((slots[:, part] + part * SLOTS).astype(np.int64) * len(ends) + owner)
+                for kind in (0, 1):
+                    texts[kind] += np.bincount(seen[toxic[seen % len(ends)] == kind] // len(ends), minlength=2 * SLOTS)
+            for name in set(names.tolist()):
+                languages[name] += np.bincount(slots[(names == name)[owner], 1], minlength=SLOTS)
+        for kind, name, times in [(0, "", texts[0]), (1, "", texts[1]), *((2, name, times) for name, times in languages.items())]:
+            slot = np.flatnonzero(times) if kind < 2 else np.union1d(0, np.flatnonzero(times))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), kind, np.int32)), pa.array([name] * len(slot), pa.string()), pa.array(slot), pa.array(times[slot])], ["kind", "lang", "slot", "n"])
+
+    counted = rows.select("words", "toxic", "lang").mapInArrow(count, "kind int, lang string, slot bigint, n double")
+    found = counted.groupBy("kind", "lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    kind, slot, times = (found.column(name).to_numpy() for name in ("kind", "slot", "n"))
+    good, bad = (np.bincount(slot[kind == k], times[kind == k], 2 * SLOTS) for k in (0, 1))
     model = Classifier()
-    labels = np.array([t[1] for t in texts])
-    turn = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
-    learn, hold = np.flatnonzero(turn % 5 != 0), np.flatnonzero(turn % 5 == 0)
-    if len(set(labels[hold].tolist())) < 2:
-        hold = np.arange(len(texts))
-    join = lambda rows: (np.concatenate([texts[r][0] for r in rows]), np.cumsum([len(texts[r][0]) for r in rows]))
-    slots, ends = join(learn)
-    owner = np.repeat(np.arange(len(learn)), np.diff(ends, prepend=0))
     model.words[:] = rng.normal(0, 0.05, model.words.shape)
-    for part in (0, 1):
-        model.words[part * SLOTS : (part + 1) * SLOTS, 0] = _odds(slots[:, part], owner, labels[learn])
+    model.words[:, 0] = _odds(bad, good, totals)
     model.filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for f in model.filters:
         f[0, 0] = 0.5
     model.out[:] = 1 / len(model.out)
-    names = sorted({t[2] for t in texts})
-    counts = np.stack([np.bincount(slots[np.isin(owner, np.flatnonzero([texts[r][2] == name for r in learn])), 1], minlength=SLOTS) for name in names], axis=1)
+    names, place = np.unique(np.array(found.column("lang").to_pylist())[kind == 2], return_inverse=True)
+    counts = np.zeros((SLOTS, len(names)))
+    counts[slot[kind == 2], place] = times[kind == 2]
     model.languages = np.log((counts + 0.1) / (counts.sum(axis=0) + 0.1 * SLOTS)).astype(np.float32)
-    start = model.logits(slots, ends)
-    model.bias = -float(start[labels[learn] == 1].mean() + start[labels[learn] == 0].mean()) / 2
-    _descend(model, texts, labels, learn, rng)
-    slots, ends = join(hold)
-    model.thresholds = _calibrate(model.logits(slots, ends), model.language(slots, ends), labels[hold], len(names), np.bincount(labels, minlength=2) if totals is None else totals)
     return model
 
 
-def _descend(model: Classifier, texts: list, labels: np.ndarray, learn: np.ndarray, rng: np.random.Generator, rate: float = 0.01) -> None:
+def _train(rows: DataFrame, model: Classifier, totals: np.ndarray) -> None:
+    """Trains the model in tasks of their own, and moves each of its rows by the mean of the tasks that changed it."""
+    spark = rows.sparkSession
+    shared, weight = spark.sparkContext.broadcast(model), totals.sum() / 2 / totals
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_to_one_core()
+        model, rng, n = copy.deepcopy(shared.value), np.random.default_rng(1), 0
+        before, squares = model.numbers(), [np.full(t.shape, 0.1, np.float32) for t in model.tables()]
+        for batch in batches:
+            texts, labels = [_joined([w])[0] for w in batch.column("words").to_pylist()], batch.column("toxic").to_numpy()
+            if not texts:
+                continue
+            if not n:
+                start = model.logits(*_joined(batch.column("words").to_pylist()))
+                model.bias = -float(np.mean([start[labels == kind].mean() for kind in set(labels.tolist())]))
+            _descend(model, squares, texts, labels, weight, rng, EPOCHS if n else max(EPOCHS, LEAST_STEPS * BATCH_TEXTS // len(texts)))
+            n += len(texts)
+        moves = model.numbers() - before
+        changed = np.flatnonzero(moves.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(changed), pa.array(np.full(len(changed), n)), *(pa.array(m.astype(float)) for m in moves[changed].T)], ["row", "n", *names])
+
+    names = [f"m{k}" for k in range(SIZE)]
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + int(totals.sum()) // TASK_ROWS)
+    trained = rows.select("words", "toxic").coalesce(tasks).mapInArrow(train, f"row bigint, n bigint, {', '.join(f'{m} double' for m in names)}")
+    found = trained.groupBy("row").agg(*((F.sum(F.col(m) * F.col("n")) / F.sum("n")).alias(m) for m in names)).toArrow()
+    model.move(found.column("row").to_numpy(), np.stack([found.column(m).to_numpy() for m in names], axis=1).astype(np.float32))
+    shared.unpersist()
+
+
+def fit(rows: DataFrame, totals: np.ndarray) -> Classifier:
+    """Trains on rows of hashed ``words``, ``toxic``, ``lang`` and ``turn``, of which ``totals`` are clean and toxic.
+
+    Every fifth row only calibrates the thresholds; where a class has few rows, all rows
+    serve for both.
+    """
+    apart = totals.min() >= APART_ROWS
+    learn, hold = (rows.filter("turn > 0"), rows.filter("turn = 0")) if apart else (rows, rows)
+    learned = _totals(learn)
+    model = _start(learn, learned, np.random.default_rng(1))
+    _train(learn, model, learned)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots, ends = _joined(batch.column("words").to_pylist())
+            level = np.round(np.clip(shared.value.logits(slots, ends), -30, 30) * LEVELS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shared.value.language(slots, ends)), pa.array(level), batch.column("toxic")], ["lang", "level", "toxic"])
+
+    found = hold.select("words", "toxic").mapInArrow(answer, "lang bigint, level bigint, toxic int").groupBy("lang", "level", "toxic").count().orderBy("lang", "level", "toxic").toArrow()
+    language, level, toxic, times = (c.to_numpy() for c in found.columns)
+    model.thresholds = _calibrate(level / LEVELS, language, toxic, model.languages.shape[1], totals, times)
+    return model
+
+
+def _descend(model: Classifier, squares: list[np.ndarray], texts: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, rng: np.random.Generator, passes: int, rate: float = 0.01) -> None:
     """Adaptive gradient steps, in which both classes weigh the same; only the words where a filter responded most change."""
-    weight = len(learn) / 2 / np.bincount(labels[learn], minlength=2)
-    weights = [model.words, *model.filters, model.biases, model.out]
-    squares = [np.full(w.shape, 0.1, np.float32) for w in weights]
+    weights = model.tables()
 
     def step(which: int, gradient: np.ndarray, rows=slice(None)) -> None:
         squares[which][rows] += gradient**2
         weights[which][rows] -= rate * gradient / np.sqrt(squares[which][rows])
 
-    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH_TEXTS // len(learn))):
-        order = rng.permutation(learn)
+    for _ in range(passes):
+        order = rng.permutation(len(texts))
         for start in range(0, len(order), BATCH_TEXTS):
             rows = order[start : start + BATCH_TEXTS]
-            pooled, at, padded = model.pooled(np.concatenate([texts[r][0] for r in rows]), np.cumsum([len(texts[r][0]) for r in rows]))
+            pooled, at, padded = model.pooled(np.concatenate([texts[r] for r in rows]), np.cumsum([len(texts[r]) for r in rows]))
             error = (1 / (1 + np.exp(-np.clip(pooled @ model.out + model.bias, -30, 30))) - labels[rows]) * weight[labels[rows]] / len(rows)
             error = error.astype(np.float32)
             back = error[:, None] * model.out * (pooled > 0)
@@ -174,51 +257,56 @@ def _descend(model: Classifier, texts: list, labels: np.ndarray, learn: np.ndarr
             model.bias -= rate * float(error.sum())
 
 
-def _calibrate(logits: np.ndarray, language: np.ndarray, labels: np.ndarray, languages: int, totals: np.ndarray) -> np.ndarray:
+def _calibrate(logits: np.ndarray, language: np.ndarray, labels: np.ndarray, languages: int, totals: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
     """For each language the middle of the range of logits that makes fewest errors; all rows where it has one class.
 
-    The errors are those among ``totals`` clean and toxic rows, of which the given ones are a sample.
+    The errors are those among ``totals`` clean and toxic rows, for which the given ones stand; each occurs
+    as many ``times``.
     """
-    clean, toxic = totals / np.bincount(labels, minlength=2)
+    times = np.ones(len(labels)) if times is None else times
+    clean, toxic = totals / np.bincount(labels, times, minlength=2)
     found = np.zeros(languages)
     for name in range(languages):
         rows = np.flatnonzero(language == name)
         if len(set(labels[rows].tolist())) < 2:
             rows = np.arange(len(labels))
         order = rows[np.argsort(logits[rows])]
-        value, label = logits[order], labels[order]
-        errors = toxic * np.append(0, np.cumsum(label)) + clean * np.append(np.cumsum((1 - label)[::-1])[::-1], 0)
+        value, bad, good = logits[order], labels[order] * times[order], (1 - labels[order]) * times[order]
+        errors = toxic * np.append(0, np.cumsum(bad)) + clean * np.append(np.cumsum(good[::-1])[::-1], 0)
+        errors[1:-1][value[1:] == value[:-1]] = np.inf
         cuts = np.concatenate([[value[0] - 1], (value[1:] + value[:-1]) / 2, [value[-1] + 1]])
         found[name] = cuts[errors == errors.min()].mean()
     return found
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, sample_rows: int = SAMPLE_ROWS) -> Classifier | None:
+def _totals(rows: DataFrame) -> np.ndarray:
+    """Numbers of clean and toxic rows."""
+    found = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    return np.array([found.get(0, 0), found.get(1, 0)])
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> Classifier | None:
     """A classifier of ``text`` fitted to ``labels.toxic``; None unless both classes occur.
 
-    At most ``sample_rows`` labelled documents of each class are used, chosen by a hash of
-    their ids; ``learn`` is a condition on ``doc_id`` that they must meet. Thresholds suit
-    the numbers of both classes among all labelled documents. The sample's
-    hashed words, bounded in number by it, are collected for training.
+    All labelled documents are used; ``learn`` is a condition on ``doc_id`` that they must
+    meet. Their hashed words are staged in the shared checkpoint folder.
     """
-    known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    spark, folder = docs.sparkSession, storage.shared_work_dir(docs.sparkSession, "toxicity")
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = known if learn is None else known.filter(learn)
-    pick = lambda kind: known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    chosen = pick(1).unionAll(pick(0))
-    texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(F.broadcast(chosen), "doc_id")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = [hashed_words([t or ""])[0].astype(np.int32).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.binary()), batch.column(2), batch.column(3)], ["doc_id", "words", "lang", "toxic"])
-
-    rows = texts.select("doc_id", "text", "lang", F.col("toxic").cast("int").alias("toxic")).mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, words binary, lang string, toxic int").collect()
-    rows.sort(key=lambda r: (r.doc_id * 0x9E3779B1 % 2**32, r.doc_id, bytes(r.words)))
-    sample = [(np.frombuffer(r.words, np.int32).reshape(-1, 2), r.toxic, r.lang) for r in rows]
-    if len({s[1] for s in sample}) < 2:
-        return None
-    totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    return fit(sample, np.array([totals[0], totals[1]]))
+            slots = [hashed_words([t.as_py() or ""])[0].astype(np.int32).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.binary()), batch.column(2)], ["doc_id", "words", "lang"])
+
+    texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    words = texts.mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, words binary, lang string")
+    turn = F.pmod(F.xxhash64("doc_id", "words"), F.lit(5)).alias("turn")
+    words.join(known, "doc_id").select("words", "toxic", "lang", turn).write.option("compression", "zstd").parquet(folder)
+    rows = spark.read.parquet(folder)
+    totals = _totals(rows)
+    return fit(rows, totals) if totals.all() else None
 
 
 def score_texts(docs: DataFrame, model: Classifier | None, name: str = "score") -> DataFrame:

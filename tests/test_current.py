@@ -2,11 +2,12 @@ import random
 from bisect import bisect_right
 from collections import Counter
 
+from tidewater.operators import messages
 from tidewater.plans import word_queries
 from tidewater.sources import storage, topics
-from tidewater.streaming import current
+from tidewater.streaming import counts, current
 
-from .helpers import rows_of
+from .helpers import rows_of, topic_of
 
 
 def test_results_of_the_latest_runs(spark):
@@ -54,3 +55,26 @@ def test_lines_are_collected_once(spark, odd):
         current.start_collecting(topics.read_text_lines_stream(spark, source), sink, f"{sink}-checkpoint", current.text_lines).awaitTermination()
     counted = word_queries.count_words(current.collected(spark, sink, current.LINES))
     assert Counter(dict(rows_of(counted, "word", "count"))) == Counter(dict(rows_of(word_queries.word_count(spark, odd), "word", "count")))
+
+
+def _parses(df):
+    """How often a plan applies the patterns that messages are taken apart with."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(value")
+
+
+def test_streams_decode_each_message_once(spark, odd):
+    """What a stream keeps of its messages costs one parse, as the decoding itself does."""
+    read = lambda table: topics.read_topic(spark, topics.table_path(odd, table))
+    times, names = messages.time_messages(read("time_topic")), messages.name_messages(read("name_topic"))
+    of_times, of_names = _parses(times.select("seq", "usecs", "reason")), _parses(names.select("seq", "length", "reason"))
+    assert of_times and of_names
+    assert _parses(counts.minute_counts(read("time_topic"))) == of_times
+
+
+def test_minute_counts_keep_rejected_records(spark):
+    values = ['{"time":"2026-03-01T00:00:59.5Z"}', '{"time":"2026-03-01T00:00:01Z"}', '{"time":"1969-12-31T23:59:59Z"}', '{"time":"soon"}', '{"time":"late"}', None]
+    found = counts.minute_counts(topic_of(spark, values)).selectExpr("unix_seconds(minute) AS at", "messages", "seq", "reason", "status").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[2]) == [
+        (1772323200, 2, 1, None, "published"), (-60, 1, 2, None, "published"),
+        (None, None, 3, "bad_format", "quarantined"), (None, None, 4, "bad_format", "quarantined"), (None, None, 5, "null_value", "quarantined"),
+    ]

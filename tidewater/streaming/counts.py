@@ -30,22 +30,22 @@ def minute_counts(batch: DataFrame) -> DataFrame:
     can be read back from its output; rejected records are kept as quarantine rows.
     """
     classified = topics.one_per_seq(messages.time_messages(batch).select("seq", "usecs", "reason"))
-    # A one-minute tumbling event-time window over the payload time.
-    minute = F.window(clock.usecs_to_timestamp(F.col("usecs")), "1 minute").start
-    counted = (
-        classified.where(F.col("reason").isNull())
-        .groupBy(minute.alias("minute"))
+    # A one-minute tumbling event-time window over the payload time. Windows drop rows without a time, so
+    # rejected records are given one; a filter for them would be pushed into the parse and repeat it.
+    time = F.coalesce(clock.usecs_to_timestamp(F.col("usecs")), F.timestamp_micros(F.lit(0)))
+    rejected = F.col("reason").isNotNull()
+    grouped = (
+        classified.withColumn("window", F.window(time, "1 minute"))
+        .groupBy(F.when(~rejected, F.col("window.start")).alias("minute"), "reason", F.when(rejected, F.col("seq")).alias("rejected"))
         .agg(F.count(F.lit(1)).alias("messages"), F.max("seq").alias("seq"))
-        .select("minute", "messages", "seq", F.lit(None).cast("string").alias("reason"), F.lit(sinks.PUBLISHED).alias("status"))
     )
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        F.lit(None).cast("timestamp").alias("minute"),
-        F.lit(None).cast("long").alias("messages"),
+    return grouped.select(
+        "minute",
+        F.when(~rejected, F.col("messages")).alias("messages"),
         "seq",
         "reason",
-        F.lit(sinks.QUARANTINED).alias("status"),
+        F.when(rejected, F.lit(sinks.QUARANTINED)).otherwise(F.lit(sinks.PUBLISHED)).alias("status"),
     )
-    return counted.unionByName(rejected)
 
 
 def start_minute_count_stream(

@@ -69,6 +69,8 @@ def test_streams_decode_each_message_once(spark, odd):
     of_times, of_names = _parses(times.select("seq", "usecs", "reason")), _parses(names.select("seq", "length", "reason"))
     assert of_times and of_names
     assert _parses(counts.minute_counts(read("time_topic"))) == of_times
+    assert _parses(topics.one_per_seq(current.clock_times(read("time_topic")))) == of_times
+    assert _parses(topics.one_per_seq(current.name_times(read("name_topic")))) == of_names
 
 
 def test_minute_counts_keep_rejected_records(spark):

@@ -28,7 +28,8 @@ CLOCKS = StructType([StructField("seq", LongType()), StructField("usecs", LongTy
 
 def first_name_results(topic: DataFrame) -> DataFrame:
     """Decodable messages of a first-name result topic."""
-    return messages.firstname_messages(topic).where(F.col("firstname").isNotNull() & F.col("totalchars").isNotNull()).select(RESULTS.names)
+    decoded = messages.firstname_messages(topic).select(RESULTS.names)
+    return topics.one_per_seq_where(decoded, F.col("firstname").isNotNull() & F.col("totalchars").isNotNull())
 
 
 def text_lines(lines: DataFrame) -> DataFrame:
@@ -37,11 +38,13 @@ def text_lines(lines: DataFrame) -> DataFrame:
 
 def name_times(topic: DataFrame) -> DataFrame:
     """When each accepted name was created, in epoch microseconds, and the length of its first name."""
-    return messages.name_messages(topic).where(F.col("reason").isNull()).select("seq", F.unix_micros("msg_ts").alias("at"), "length")
+    decoded = messages.name_messages(topic).select("seq", F.unix_micros("msg_ts").alias("at"), "length", "reason")
+    return topics.one_per_seq_where(decoded, F.col("reason").isNull(), drop=("reason",))
 
 
 def clock_times(topic: DataFrame) -> DataFrame:
-    return messages.time_messages(topic).where(F.col("reason").isNull()).select(CLOCKS.names)
+    decoded = messages.time_messages(topic).select(*CLOCKS.names, "reason")
+    return topics.one_per_seq_where(decoded, F.col("reason").isNull(), drop=("reason",))
 
 
 def start_collecting(stream: DataFrame, sink_dir: str, checkpoint_dir: str, decode: Callable[[DataFrame], DataFrame], available_now: bool = True):

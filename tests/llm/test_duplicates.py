@@ -61,6 +61,15 @@ def test_passages_with_equal_hashes_stay(documents):
     assert {r.n_removed for r in passages.cut_repeats(documents([*enumerate(texts)])).collect()} == {0}
 
 
+def test_anchors_are_found_in_parts(monkeypatch):
+    raw = np.random.default_rng(5).integers(97, 100, 400).astype(np.uint8)
+    grams, least = passages.least_hashes(raw, 35)
+    assert least.tolist() == [grams[i : i + 35].min() for i in range(len(grams) - 34)]
+    assert len(set(grams.tolist())) == len({raw[i : i + passages.GRAM].tobytes() for i in range(len(grams))})
+    monkeypatch.setattr(passages, "CACHED", 7)
+    assert all(map(np.array_equal, passages.least_hashes(raw, 35), (grams, least)))
+
+
 def test_many_ranges_give_the_same_cuts(documents, monkeypatch):
     rows = [(i, f"{'q' * (i % 7)} this passage stands in all of the texts and is longer than fifty bytes {i}") for i in range(80)]
     cuts = lambda: sorted((r.doc_id, r.n_removed) for r in passages.cut_repeats(documents(rows)).collect())

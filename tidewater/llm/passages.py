@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.pretokens import alike, ragged, span_hashes
+from tidewater.llm.pretokens import alike, ragged
 from tidewater.sources import storage
 
 LENGTH = 50
@@ -41,6 +41,8 @@ BLOCK_BYTES = 1 << 20
 RANGES = 4096
 #: Anchors that the splitters are chosen from: so many for each range, and so many of one text at most.
 SAMPLED = 64
+#: Hashes looked at together.
+CACHED = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 ADDED = ("kept", "n_bytes", "n_removed", "n_spans")
 
@@ -62,23 +64,16 @@ class Block:
         self.doc = np.searchsorted(self.ends, self.start, side="right")
 
     def _find_runs(self) -> None:
-        grams = span_hashes(self.raw, np.arange(len(self.raw) - GRAM + 1), np.int64(GRAM))
-        grams = (grams ^ grams >> np.uint64(32)) * _MIX
-        grams ^= grams >> np.uint64(29)
-        least, width, span = grams, 1, LENGTH - GRAM + 1
-        while width < span:
-            step = min(width, span - width)
-            least = np.minimum(least[:-step], least[step:])
-            width += step
-        at = np.arange(len(least))
-        doc_end = self.ends[np.searchsorted(self.ends, at, side="right")]
-        inside = doc_end - at >= LENGTH
-        edge = np.append(True, (least[1:] != least[:-1]) | (doc_end[1:] != doc_end[:-1]))
+        span = LENGTH - GRAM + 1
+        grams, least = least_hashes(self.raw, span)
+        edge = np.append(True, least[1:] != least[:-1])
+        edge[self.ends[self.ends < len(least)]] = True
         first = np.flatnonzero(edge)
-        count = np.add.reduceat(inside, first, dtype=np.int64)
+        doc_end = self.ends[np.searchsorted(self.ends, first, side="right")]
+        count = np.clip(doc_end - LENGTH + 1 - first, 0, np.diff(first, append=len(least)))
         self.start, self.count = first[count > 0], count[count > 0]
         self.anchor = least[self.start]
-        self.place = self.start + (grams[self.start[:, None] + np.arange(span)] == self.anchor[:, None]).argmax(axis=1)
+        self.place = self.start + (np.lib.stride_tricks.sliding_window_view(grams, span)[self.start] == self.anchor[:, None]).argmax(axis=1)
 
     def choose(self, rows: np.ndarray) -> None:
         self.start, self.count, self.anchor, self.place, self.doc = (x[rows] for x in (self.start, self.count, self.anchor, self.place, self.doc))
@@ -100,6 +95,33 @@ class Block:
         return alike(self.raw, self.start, self.count + LENGTH - 1)
 
 
+def least_hashes(raw: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``GRAM`` bytes from each place on, and the smallest of each ``span`` hashes in a row.
+
+    Both are worked out in parts that stay in the processor's cache.
+    """
+    grams = np.empty(len(raw) - GRAM + 1, np.uint64)
+    least = np.empty(len(grams) - span + 1, np.uint64)
+    for begin in range(0, len(least), CACHED):
+        part = raw[begin : begin + CACHED + span + GRAM - 2]
+        eight = np.ndarray(len(part) - 7, "<u8", part, strides=(1,)).astype(np.uint64)
+        found = eight[:-8] * _MIX
+        found ^= found >> np.uint64(32)
+        found += eight[8:]
+        found *= _MIX
+        found ^= found >> np.uint64(32)
+        found *= _MIX
+        found ^= found >> np.uint64(29)
+        grams[begin : begin + len(found)] = found
+        width = 1
+        while width < span:
+            step = min(width, span - width)
+            found = np.minimum(found[:-step], found[step:])
+            width += step
+        least[begin : begin + len(found)] = found
+    return grams, least
+
+
 def bytes_at(raw: np.ndarray, places: np.ndarray, kind: str) -> np.ndarray:
     """What stands at some places of ``raw``, read as values of ``kind``, without an index for each byte."""
     size = np.dtype(kind).itemsize

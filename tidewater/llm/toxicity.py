@@ -303,7 +303,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     words = texts.mapInArrow(hashed, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, words binary, lang string")
     turn = F.pmod(F.xxhash64("doc_id", "words"), F.lit(5)).alias("turn")
-    words.join(known, "doc_id").select("words", "toxic", "lang", turn).write.option("compression", "zstd").parquet(folder)
+    # Labels may be as many as documents: they are merged with them, never sent through the driver.
+    words.join(known.hint("merge"), "doc_id").select("words", "toxic", "lang", turn).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
     totals = _totals(rows)
     return fit(rows, totals) if totals.all() else None

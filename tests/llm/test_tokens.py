@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,15 @@ def test_encoding_round_trip(documents):
     assert sorted((str(r.doc_id), r.decoded) for r in encoded.collect()) == sorted((str(i), t or "") for i, t in rows)
 
 
+def test_a_batch_is_decoded_a_few_rows_at_a_time():
+    held = vocabulary.load(vocabulary.tokenizer_path(FILES[0]))
+    texts = random_texts(1500)
+    ids, ends = pretokens.Encoder(held, bpe_codec.merge_by_scan).encode(texts)
+    tokens = pa.array([*(part.astype("<u4").tobytes() for part in np.split(ids, ends[:-1])), None], pa.binary())
+    parts = list(bpe_codec.decoded_texts(held, iter([tokens])))
+    assert max(map(len, parts)) <= 512 and [t for part in parts for t in part.to_pylist()] == [*texts, ""]
+
+
 def test_token_counts_of_odd_rows(documents):
     path = vocabulary.tokenizer_path(FILES[1])
     counts = token_counts.count_tokens(documents([(1, None), (1, "one two"), (None, ""), (2, "<|endoftext|>")], ", n_tokens int"), path)

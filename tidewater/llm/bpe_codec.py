@@ -118,13 +118,19 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     return docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).mapInArrow(encode, f"id {kind}, tokens binary").withColumnRenamed("id", id_column)
 
 
+def decoded_texts(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The text of each row's tokens, a few rows at a time, so that a task never holds the texts of a whole batch."""
+    for batch in batches:
+        for tokens in small_batches([batch]):
+            yield pa.array([decode(vocabulary, np.frombuffer(t or b"", "<u4")) for t in tokens.to_pylist()], pa.string())
+
+
 def decode_tokens(encoded: DataFrame, tokenizer: str, tokens_column: str = "tokens") -> DataFrame:
     """Adds ``decoded``, the text of each row's tokens; null tokens decode to an empty text."""
 
-    @F.pandas_udf("string")
-    def text_of(tokens):
-        vocabulary = vocabularies.load(tokenizer)
-        return tokens.map(lambda t: decode(vocabulary, np.frombuffer(t or b"", "<u4")))
+    @F.arrow_udf("string")
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decoded_texts(vocabularies.load(tokenizer), batches)
 
     return encoded.withColumn("decoded", text_of(encoded[tokens_column]))
 
